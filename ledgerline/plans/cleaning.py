@@ -109,7 +109,7 @@ def loan_applications(pages: DataFrame) -> DataFrame:
     """One row per application object of each page's earliest usable fetch, values as sent."""
     parsed = pages.withColumn("_apps", _parsed_body())
     usable = parsed.filter(F.coalesce(_usable(F.col("_apps")), F.lit(False)))
-    first = first_per_key(usable, ["page_url"], [F.col("fetched_at").asc_nulls_last()])
+    first = first_per_key(usable, ["page_url"], [F.col("fetched_at").asc_nulls_last()], ["fetched_at"])
     apps = first.select(F.explode("_apps").alias("_obj"))
     out = []
     for _, name, dtype in schemas.LOAN_FIELDS:

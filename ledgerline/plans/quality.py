@@ -75,7 +75,7 @@ def transaction_dedup(raw_txn: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     counted = raw_txn.withColumn("deliveries", F.count(F.lit(1)).over(Window.partitionBy("transaction_id")))
-    first = first_per_key(counted, ["transaction_id"], [F.col("received_at").asc_nulls_last()])
+    first = first_per_key(counted, ["transaction_id"], [F.col("received_at").asc_nulls_last()], ["received_at"])
     return clean_transactions(first)
 
 

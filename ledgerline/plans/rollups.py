@@ -123,7 +123,7 @@ def card_activity_summary(transactions: DataFrame) -> DataFrame:
     return transactions.groupBy("credit_card_no").agg(
         F.count(F.lit(1)).alias("transaction_count"),
         money_total().alias("total_value"),
-        F.avg("transaction_value").cast("double").alias("avg_value"),
+        F.try_divide(F.sum("transaction_value").cast("double"), F.count("transaction_value")).alias("avg_value"),
         F.min("transaction_date").alias("first_date"),
         F.max("transaction_date").alias("last_date"),
     )

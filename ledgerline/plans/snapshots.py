@@ -27,7 +27,7 @@ def merge_latest(stored: DataFrame | None, cleaned_rows: DataFrame, key: str, co
         merged = stored.select(*columns).withColumn("_stored", F.lit(1)).unionByName(incoming)
     ranked = merged.withColumn("_updated_at", C.iso_instant("last_updated"))
     order = [F.col("_updated_at").desc_nulls_last(), F.col("_stored").desc()]
-    return first_per_key(ranked, [key], order).select(*columns)
+    return first_per_key(ranked, [key], order, ["_updated_at", "_stored"]).select(*columns)
 
 
 def branch_snapshot(raw_branches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -72,7 +72,7 @@ def _matches(requests: DataFrame, customers: DataFrame) -> DataFrame:
 def _winners(pairs: DataFrame) -> DataFrame:
     """Per customer, the matching request with the latest ``requested_at`` (ties: larger id)."""
     order = [F.col("requested_at").desc_nulls_last(), F.col("request_id").desc()]
-    return first_per_key(pairs, ["ssn"], order).select("ssn", "request_id", "_zip")
+    return first_per_key(pairs, ["ssn"], order, ["requested_at", "request_id"]).select("ssn", "request_id", "_zip")
 
 
 def customer_zip_batch_update(customers: DataFrame, zip_requests: DataFrame) -> DataFrame:
