@@ -12,7 +12,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.plans import cleaning, loads, loans, previews, quality, reports, requests, rollups, snapshots
+from ledgerline.plans import (
+    cleaning,
+    estimates,
+    identity,
+    loads,
+    loans,
+    previews,
+    quality,
+    reports,
+    requests,
+    rollups,
+    snapshots,
+)
 from ledgerline.session import work_path
 from ledgerline.sources import feeds
 
@@ -312,3 +324,30 @@ def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.invalid_transaction_dates(_txn(spark, data_dir))
+
+
+# --- estimates, identities, model --------------------------------------------------------------
+
+
+def approx_distinct_cards_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_cards_by_branch(feeds.card_txn(spark, data_dir))
+
+
+def approx_distinct_cards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_distinct_cards_by_month(feeds.card_txn(spark, data_dir))
+
+
+def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_value_quantiles_by_type(_txn(spark, data_dir))
+
+
+def approx_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return estimates.approx_top_spenders(_txn(spark, data_dir))
+
+
+def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.shared_identity_groups(feeds.customer_feed(spark, data_dir))
+
+
+def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loans.loan_approval_model(_loans(spark, data_dir))
