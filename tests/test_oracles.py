@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerline import jobs
+from ledgerline.streaming import jobs as stream_jobs
 from tests.compare import SQL_DIR, same_multiset, spark_rows, sql_rows
 
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql"))
@@ -29,7 +30,8 @@ ORDERED = {
 
 
 def check(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, data_dir)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    df = job(spark, data_dir)
     cols, got = spark_rows(df)
     want_cols, want = sql_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text())
     assert cols == want_cols
