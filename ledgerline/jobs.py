@@ -19,11 +19,13 @@ from ledgerline.plans import (
     loads,
     loans,
     previews,
+    publishing,
     quality,
     reports,
     requests,
     rollups,
     snapshots,
+    summary,
 )
 from ledgerline.session import work_path
 from ledgerline.sources import feeds
@@ -351,3 +353,31 @@ def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_approval_model(_loans(spark, data_dir))
+
+
+def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summary.describe_numeric(_txn(spark, data_dir))
+
+
+# --- publishing --------------------------------------------------------------------------------
+
+EXAMPLE_DATABASE = "card_warehouse"
+
+
+def table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "table_csv_export")
+    customers = loads.customer_table(feeds.customer_feed(spark, data_dir))
+    return publishing.table_csv_export(spark, "customers", customers, f"{out}/customers")
+
+
+def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = work_path(spark, "warehouse_publish")
+    return publishing.warehouse_publish(
+        spark,
+        EXAMPLE_DATABASE,
+        feeds.branch_feed(spark, data_dir),
+        feeds.customer_feed(spark, data_dir),
+        feeds.card_txn(spark, data_dir),
+        feeds.loan_page(spark, data_dir),
+        f"{out}/tables",
+    )

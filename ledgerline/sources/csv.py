@@ -23,6 +23,9 @@ _OPTIONS = {
     "lineSep": "\n",
 }
 
+# A quoted empty field is read as this marker and turned back into '' (an unquoted one is null).
+_EMPTY_MARK = "\u0000empty\u0000"
+
 _READ_OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -30,7 +33,7 @@ _READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": _EMPTY_MARK,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
@@ -50,7 +53,10 @@ def export_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read an exported folder back with every column as text."""
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    raw = spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
+    return raw.select(
+        *[F.when(F.col(f"`{c}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{c}`")).alias(c) for c in columns]
+    )
 
 
 def round_trip_matches(spark: SparkSession, df: DataFrame, path: str) -> bool:
