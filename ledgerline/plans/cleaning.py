@@ -5,12 +5,14 @@ Columns a rule does not name pass through untouched, so extra fields in a feed s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions import columns as C
-from ledgerline.operators.dedup import first_per_key, latest_version
+from ledgerline.operators.dedup import distinct_transactions, first_per_key, latest_version
 
 
 def clean_branches(raw: DataFrame, pad_zip: bool = False) -> DataFrame:
@@ -45,17 +47,24 @@ def clean_customers(raw: DataFrame, area_code: str = "880", title_last_name: boo
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Add the ``YYYYMMDD`` key and the calendar date, type amounts as money and date parts as int."""
-    return raw.withColumns(
-        {
-            "transaction_value": C.money("transaction_value"),
-            "year": F.col("year").cast("int"),
-            "month": F.col("month").cast("int"),
-            "day": F.col("day").cast("int"),
-            "timeid": C.date_key("year", "month", "day"),
-            "transaction_date": C.calendar_date("year", "month", "day"),
-        }
-    ).select(*schemas.TRANSACTION_COLUMNS, *[c for c in raw.columns if c not in schemas.TRANSACTION_COLUMNS])
+    """Add the ``YYYYMMDD`` key and the calendar date, type amounts as money and date parts as int.
+
+    Works on any subset of the raw columns: a part is derived only when its inputs are present,
+    so callers can prune the scan to the columns they need.
+    """
+    cols = set(raw.columns)
+    derived = {}
+    if "transaction_value" in cols:
+        derived["transaction_value"] = C.money("transaction_value")
+    for part in ("year", "month", "day"):
+        if part in cols:
+            derived[part] = F.col(part).cast("int")
+    if {"year", "month", "day"} <= cols:
+        derived["timeid"] = C.date_key("year", "month", "day")
+        derived["transaction_date"] = C.calendar_date("year", "month", "day")
+    out = raw.withColumns(derived)
+    ordered = [c for c in schemas.TRANSACTION_COLUMNS if c in out.columns]
+    return out.select(*ordered, *[c for c in out.columns if c not in ordered])
 
 
 def current_branches(branch_feed: DataFrame) -> DataFrame:
@@ -120,8 +129,15 @@ def loan_applications(pages: DataFrame) -> DataFrame:
     return apps.select(*out)
 
 
-def distinct_clean_transactions(raw_txn: DataFrame) -> DataFrame:
-    """Distinct transactions (earliest delivery per id), cleaned as the transaction load does."""
-    from ledgerline.operators.dedup import distinct_transactions
+def distinct_clean_transactions(raw_txn: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Distinct transactions (earliest delivery per id), cleaned as the transaction load does.
 
+    ``columns`` names the raw columns the caller needs besides ``transaction_id`` and
+    ``received_at``; the scan and the de-duplication shuffle then carry only those, and ties
+    between deliveries with the same arrival time go to the smallest values of those columns.
+    """
+    if columns is not None:
+        wanted = set(columns)
+        keep = [c for c in raw_txn.columns if c in wanted and c not in ("transaction_id", "received_at")]
+        raw_txn = raw_txn.select("transaction_id", "received_at", *keep)
     return clean_transactions(distinct_transactions(raw_txn))
