@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-
-from pyspark.sql import functions as F
+from decimal import Decimal
 
 from ledgerline.functions import columns as C
 from ledgerline.plans import cleaning
@@ -56,9 +55,9 @@ def test_date_key_and_calendar_date(spark):
 
 def test_money_and_type_folding(spark):
     assert _one(spark, C.money("v"), [(92.66,), (0.125,), (-3.0,), (None,)], "v double") == [
-        __import__("decimal").Decimal("92.66"),
-        __import__("decimal").Decimal("0.13"),
-        __import__("decimal").Decimal("-3.00"),
+        Decimal("92.66"),
+        Decimal("0.13"),
+        Decimal("-3.00"),
         None,
     ]
     types = [("healthcare",), ("HEALTHCARE",), ("Healthcare",), (None,)]
