@@ -44,8 +44,16 @@ def new_version() -> str:
 
 
 def write_snapshot(spec: TableSpec, path: str) -> str:
-    """Write one snapshot folder; fails if the folder already exists."""
-    writer = spec.df.write.mode("errorifexists").format("parquet")
+    """Write one snapshot folder; fails if the folder already exists.
+
+    A partitioned table is rebalanced on its partition columns first: adaptive execution then
+    splits large partition values and merges small ones into files of the advisory size, instead
+    of every input split writing one small file per partition value it holds.
+    """
+    df = spec.df
+    if spec.partition_by:
+        df = df.hint("rebalance", *spec.partition_by)
+    writer = df.write.mode("errorifexists").format("parquet")
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.save(path)

@@ -24,13 +24,16 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAGE_SCHEMA = "page_url string, fetched_at timestamp, http_status int, body string"
 
 
-def _fetch(url: str, timeout: float) -> tuple[int, str]:
+def _fetch(url: str, timeout: float) -> tuple[int | None, str]:
+    """Status and body of one GET; a failed connection has no status and the error as body."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as reply:
             status = getattr(reply, "status", None) or 200
             return int(status), reply.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return int(err.code), err.read().decode("utf-8", errors="replace")
+    except (urllib.error.URLError, OSError) as err:
+        return None, f"fetch failed: {err}"
 
 
 def _fetcher(timeout: float):
@@ -41,7 +44,8 @@ def _fetcher(timeout: float):
                 when = dt.datetime.now(dt.timezone.utc)
                 status, body = _fetch(url, timeout)
                 out.append((url, when, status, body))
-            yield pd.DataFrame(out, columns=["page_url", "fetched_at", "http_status", "body"])
+            frame = pd.DataFrame(out, columns=["page_url", "fetched_at", "http_status", "body"])
+            yield frame.astype({"http_status": "Int32"})
 
     return fetch_pages
 
