@@ -41,6 +41,33 @@ EXAMPLE_ZIP, EXAMPLE_ZIP_MONTH, EXAMPLE_ZIP_YEAR = "1068", 12, 2021
 EXAMPLE_TYPE = "healthcare"
 EXAMPLE_STATE = "ca"
 
+# Raw transaction columns read by each family of jobs (besides id and arrival time).
+BILL_COLUMNS = ("credit_card_no", "transaction_type", "transaction_value", "year", "month", "day")
+STATEMENT_COLUMNS = (
+    "credit_card_no",
+    "branch_code",
+    "transaction_type",
+    "transaction_value",
+    "year",
+    "month",
+    "day",
+)
+CARD_DAY_COLUMNS = ("credit_card_no", "transaction_value", "year", "month", "day")
+TYPE_AMOUNT = ("transaction_type", "transaction_value")
+BRANCH_AMOUNT = ("branch_code", "transaction_value")
+TYPE_ONLY = ("transaction_type",)
+SSN_AMOUNT = ("cust_ssn", "transaction_value")
+MONTH_AMOUNT = ("month", "transaction_value")
+YEAR_MONTH_AMOUNT = ("year", "month", "transaction_value")
+BRANCH_TYPE_AMOUNT = ("branch_code", "transaction_type", "transaction_value")
+CARD_MONTH_AMOUNT = ("credit_card_no", "transaction_value", "year", "month")
+CARD_AMOUNT = ("credit_card_no", "transaction_value")
+BRANCH_MONTH_AMOUNT = ("branch_code", "transaction_value", "year", "month")
+TYPE_MONTH_AMOUNT = ("transaction_type", "transaction_value", "year", "month")
+CARD_BRANCH = ("credit_card_no", "branch_code")
+DATE_PARTS = ("year", "month", "day")
+NUMERIC_COLUMNS = ("cust_ssn", "branch_code", "transaction_value", "year", "month", "day")
+
 
 def _txn(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct cleaned transactions carrying only ``columns`` (all columns when none are named)."""
@@ -149,12 +176,12 @@ def customers_by_ssn_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.monthly_bill(_txn(spark, data_dir, "credit_card_no", "transaction_type", "transaction_value", "year", "month", "day"), EXAMPLE_CARD, EXAMPLE_MONTH, EXAMPLE_YEAR)
+    return requests.monthly_bill(_txn(spark, data_dir, *BILL_COLUMNS), EXAMPLE_CARD, EXAMPLE_MONTH, EXAMPLE_YEAR)
 
 
 def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.transactions_between_dates(
-        _txn(spark, data_dir, "credit_card_no", "branch_code", "transaction_type", "transaction_value", "year", "month", "day"),
+        _txn(spark, data_dir, *STATEMENT_COLUMNS),
         _customers(spark, data_dir),
         _branches(spark, data_dir),
         EXAMPLE_CARD,
@@ -165,16 +192,21 @@ def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transactions_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.transactions_by_zip(
-        _txn(spark, data_dir, "credit_card_no", "transaction_value", "year", "month", "day"), _customers(spark, data_dir), EXAMPLE_ZIP, EXAMPLE_ZIP_MONTH, EXAMPLE_ZIP_YEAR
+        _txn(spark, data_dir, *CARD_DAY_COLUMNS),
+        _customers(spark, data_dir),
+        EXAMPLE_ZIP,
+        EXAMPLE_ZIP_MONTH,
+        EXAMPLE_ZIP_YEAR,
     )
 
 
 def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.totals_by_type(_txn(spark, data_dir, "transaction_type", "transaction_value"), EXAMPLE_TYPE)
+    return requests.totals_by_type(_txn(spark, data_dir, *TYPE_AMOUNT), EXAMPLE_TYPE)
 
 
 def totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.totals_by_branch_state(_txn(spark, data_dir, "branch_code", "transaction_value"), _branches(spark, data_dir), EXAMPLE_STATE)
+    txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
+    return requests.totals_by_branch_state(txn, _branches(spark, data_dir), EXAMPLE_STATE)
 
 
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +221,7 @@ def loan_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.transaction_type_counts(_txn(spark, data_dir, "transaction_type"))
+    return reports.transaction_type_counts(_txn(spark, data_dir, *TYPE_ONLY))
 
 
 def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,31 +229,31 @@ def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_customers(_txn(spark, data_dir, "cust_ssn", "transaction_value"))
+    return reports.top_customers(_txn(spark, data_dir, *SSN_AMOUNT))
 
 
 def highest_spending_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.highest_spending_customer(_txn(spark, data_dir, "cust_ssn", "transaction_value"))
+    return reports.highest_spending_customer(_txn(spark, data_dir, *SSN_AMOUNT))
 
 
 def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_months(_txn(spark, data_dir, "month", "transaction_value"))
+    return reports.top_months(_txn(spark, data_dir, *MONTH_AMOUNT))
 
 
 def top_months_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_months_by_year(_txn(spark, data_dir, "year", "month", "transaction_value"))
+    return reports.top_months_by_year(_txn(spark, data_dir, *YEAR_MONTH_AMOUNT))
 
 
 def top_branches_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_branches(_txn(spark, data_dir, "branch_code", "transaction_type", "transaction_value"), "Healthcare")
+    return reports.top_branches(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), "Healthcare")
 
 
 def top_branches_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.top_branches(_txn(spark, data_dir, "branch_code", "transaction_type", "transaction_value"), None)
+    return reports.top_branches(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), None)
 
 
 def highest_branch_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.highest_branch_by_type(_txn(spark, data_dir, "branch_code", "transaction_type", "transaction_value"), "Healthcare")
+    return reports.highest_branch_by_type(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), "Healthcare")
 
 
 # --- loans -------------------------------------------------------------------------------------
@@ -260,43 +292,43 @@ def loan_duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.monthly_statements(_txn(spark, data_dir, "credit_card_no", "transaction_value", "year", "month", "day"))
+    return rollups.monthly_statements(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
 def totals_by_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.totals_by_type_all(_txn(spark, data_dir, "transaction_type", "transaction_value"))
+    return rollups.totals_by_type_all(_txn(spark, data_dir, *TYPE_AMOUNT))
 
 
 def totals_by_branch_state_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.totals_by_branch_state_all(_txn(spark, data_dir, "branch_code", "transaction_value"), _branches(spark, data_dir))
+    return requests.totals_by_branch_state_all(_txn(spark, data_dir, *BRANCH_AMOUNT), _branches(spark, data_dir))
 
 
 def state_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.state_type_totals(_txn(spark, data_dir, "branch_code", "transaction_type", "transaction_value"), _branches(spark, data_dir))
+    return rollups.state_type_totals(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), _branches(spark, data_dir))
 
 
 def zip_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.zip_month_totals(_txn(spark, data_dir, "credit_card_no", "transaction_value", "year", "month"), _customers(spark, data_dir))
+    return rollups.zip_month_totals(_txn(spark, data_dir, *CARD_MONTH_AMOUNT), _customers(spark, data_dir))
 
 
 def customer_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.customer_state_spend(_txn(spark, data_dir, "credit_card_no", "transaction_value"), _customers(spark, data_dir))
+    return rollups.customer_state_spend(_txn(spark, data_dir, *CARD_AMOUNT), _customers(spark, data_dir))
 
 
 def branch_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.branch_monthly_totals(_txn(spark, data_dir, "branch_code", "transaction_value", "year", "month"))
+    return rollups.branch_monthly_totals(_txn(spark, data_dir, *BRANCH_MONTH_AMOUNT))
 
 
 def type_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.type_month_trend(_txn(spark, data_dir, "transaction_type", "transaction_value", "year", "month"))
+    return rollups.type_month_trend(_txn(spark, data_dir, *TYPE_MONTH_AMOUNT))
 
 
 def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.card_activity_summary(_txn(spark, data_dir, "credit_card_no", "transaction_value", "year", "month", "day"))
+    return rollups.card_activity_summary(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.daily_totals(_txn(spark, data_dir, "credit_card_no", "transaction_value", "year", "month", "day"))
+    return rollups.daily_totals(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
 # --- feed checks -------------------------------------------------------------------------------
@@ -309,7 +341,9 @@ def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_transactions(
-        _txn(spark, data_dir, "credit_card_no", "branch_code"), feeds.customer_feed(spark, data_dir), feeds.branch_feed(spark, data_dir)
+        _txn(spark, data_dir, *CARD_BRANCH),
+        feeds.customer_feed(spark, data_dir),
+        feeds.branch_feed(spark, data_dir),
     )
 
 
@@ -326,7 +360,7 @@ def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.invalid_transaction_dates(_txn(spark, data_dir, "year", "month", "day"))
+    return quality.invalid_transaction_dates(_txn(spark, data_dir, *DATE_PARTS))
 
 
 # --- estimates, identities, model --------------------------------------------------------------
@@ -341,11 +375,11 @@ def approx_distinct_cards_by_month(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_value_quantiles_by_type(_txn(spark, data_dir, "transaction_type", "transaction_value"))
+    return estimates.approx_value_quantiles_by_type(_txn(spark, data_dir, *TYPE_AMOUNT))
 
 
 def approx_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return estimates.approx_top_spenders(_txn(spark, data_dir, "credit_card_no", "transaction_value"))
+    return estimates.approx_top_spenders(_txn(spark, data_dir, *CARD_AMOUNT))
 
 
 def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,7 +391,7 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summary.describe_numeric(_txn(spark, data_dir, "cust_ssn", "branch_code", "transaction_value", "year", "month", "day"))
+    return summary.describe_numeric(_txn(spark, data_dir, *NUMERIC_COLUMNS))
 
 
 # --- publishing --------------------------------------------------------------------------------

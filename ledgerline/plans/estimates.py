@@ -40,7 +40,10 @@ def approx_value_quantiles_by_type(transactions: DataFrame) -> DataFrame:
     probs = (0.25, 0.5, 0.75, 0.99)
     amounts = transactions.filter(
         F.col("transaction_type").isNotNull() & F.col("transaction_value").isNotNull()
-    ).select(C.fold_type("transaction_type").alias("transaction_type"), F.col("transaction_value").cast("double").alias("v"))
+    ).select(
+        C.fold_type("transaction_type").alias("transaction_type"),
+        F.col("transaction_value").cast("double").alias("v"),
+    )
     q = (
         amounts.groupBy("transaction_type")
         .agg(F.count(F.lit(1)).alias("n"), approx_quantiles("v", probs, QUANTILE_ACCURACY).alias("q"))

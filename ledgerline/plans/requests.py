@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -21,7 +21,7 @@ from ledgerline.operators.relational import equals_ignore_case, money_total, upd
 _FOUR_DIGITS = re.compile(r"^[0-9]{4}$")
 
 
-def _suffix_matches(ssn_last4: str) -> F.Column:
+def _suffix_matches(ssn_last4: str) -> Column:
     if not isinstance(ssn_last4, str) or not _FOUR_DIGITS.match(ssn_last4):
         return F.lit(False)
     return C.ssn_suffix("ssn") == F.lit(ssn_last4)
@@ -59,7 +59,9 @@ def monthly_bill(transactions: DataFrame, credit_card_no: str, month: int, year:
     """Line items of one card for one month; no total row, no order."""
     card = (credit_card_no or "").strip()
     return transactions.filter(
-        (F.col("credit_card_no") == F.lit(card)) & (F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month)))
+        (F.col("credit_card_no") == F.lit(card))
+        & (F.col("year") == F.lit(int(year)))
+        & (F.col("month") == F.lit(int(month)))
     ).select("transaction_id", "credit_card_no", "transaction_type", "transaction_value", "timeid")
 
 
@@ -106,7 +108,9 @@ def transactions_between_dates(
     )
 
 
-def transactions_by_zip(transactions: DataFrame, customers: DataFrame, zip_code: str, month: int, year: int) -> DataFrame:
+def transactions_by_zip(
+    transactions: DataFrame, customers: DataFrame, zip_code: str, month: int, year: int
+) -> DataFrame:
     """A month's transactions by customers living in a ZIP, latest day first."""
     wanted = C.normalize_zip(F.lit(zip_code))
     residents = customers.select("credit_card_no", C.normalize_zip("cust_zip").alias("cust_zip")).filter(
@@ -142,6 +146,14 @@ def branch_totals(transactions: DataFrame, extra_keys: tuple[str, ...] = ()) ->
     )
 
 
+def combined_totals() -> list[Column]:
+    """Count and total of pre-aggregated ``_n`` and ``_v`` partial totals."""
+    return [
+        F.sum("_n").cast("long").alias("transaction_count"),
+        F.sum("_v").cast(schemas.MONEY_SUM).alias("total_value"),
+    ]
+
+
 def totals_by_branch_state_all(transactions: DataFrame, branches: DataFrame) -> DataFrame:
     """Count and total of joined transactions for each (upper-cased) branch state."""
     states = branches.select("branch_code", F.upper("branch_state").alias("branch_state"))
@@ -150,7 +162,7 @@ def totals_by_branch_state_all(transactions: DataFrame, branches: DataFrame) ->
         .join(states, "branch_code", "inner")
         .filter(F.col("branch_state").isNotNull())
         .groupBy("branch_state")
-        .agg(F.sum("_n").cast("long").alias("transaction_count"), F.sum("_v").cast(schemas.MONEY_SUM).alias("total_value"))
+        .agg(*combined_totals())
     )
 
 
@@ -161,5 +173,5 @@ def totals_by_branch_state(transactions: DataFrame, branches: DataFrame, state:
         branch_totals(transactions)
         .join(states, "branch_code", "inner")
         .groupBy(F.lit(state.upper()).alias("branch_state"))
-        .agg(F.sum("_n").cast("long").alias("transaction_count"), F.sum("_v").cast(schemas.MONEY_SUM).alias("total_value"))
+        .agg(*combined_totals())
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import columns as C
 from ledgerline.operators.relational import money_total
-from ledgerline.plans.requests import branch_totals
+from ledgerline.plans.requests import branch_totals, combined_totals
 
 
 def monthly_statements(transactions: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def state_type_totals(transactions: DataFrame, branches: DataFrame) -> DataFrame
         per_branch.join(states, "branch_code", "inner")
         .filter(F.col("branch_state").isNotNull())
         .groupBy("branch_state", "transaction_type")
-        .agg(F.sum("_n").cast("long").alias("transaction_count"), F.sum("_v").cast(schemas.MONEY_SUM).alias("total_value"))
+        .agg(*combined_totals())
     )
 
 
@@ -72,7 +72,7 @@ def zip_month_totals(transactions: DataFrame, customers: DataFrame) -> DataFrame
     return (
         per_card.join(residents, "credit_card_no", "inner")
         .groupBy("cust_zip", "year", "month")
-        .agg(F.sum("_n").cast("long").alias("transaction_count"), F.sum("_v").cast(schemas.MONEY_SUM).alias("total_value"))
+        .agg(*combined_totals())
     )
 
 

@@ -84,7 +84,8 @@ def publish_tables(
     Returns the snapshot folder of each table.
     """
     version = new_version()
-    paths = {name: write_snapshot(spec, f"{root.rstrip('/')}/{check_name(name)}/{version}") for name, spec in tables.items()}
+    base = root.rstrip("/")
+    paths = {name: write_snapshot(spec, f"{base}/{check_name(name)}/{version}") for name, spec in tables.items()}
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}`")
     for name, path in paths.items():

@@ -149,7 +149,7 @@ class TransactionStreamProcessor:
             )
         typed = merged.select(
             *keys,
-            *[F.col(name).cast(rollup.types[name]) if name in rollup.types else F.col(name) for name in rollup.measures],
+            *[F.col(n).cast(rollup.types[n]) if n in rollup.types else F.col(n) for n in rollup.measures],
         )
         self._write(typed, log_path, batch_id)
 
