@@ -118,3 +118,11 @@ def full_refresh(
     for other in counts[1:]:
         out = out.unionByName(other)
     return out
+
+
+def load_loans_from_urls(spark: SparkSession, urls: DataFrame, pages_dir: str, root: str) -> DataFrame:
+    """Fetch loan pages on the executors, save them once, then load them as ``loan_load`` does."""
+    from ledgerline.sources.http import fetch_pages
+
+    fetch_pages(urls).write.mode("errorifexists").parquet(pages_dir)
+    return loan_load(spark, spark.read.parquet(pages_dir), root, quarantine_dir=f"{pages_dir}_quarantine")

@@ -34,12 +34,3 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def enable_adaptive(spark: SparkSession) -> None:
-    """Turn on adaptive execution: runtime join re-planning, skew splitting, partition coalescing."""
-    for key, value in (
-        ("spark.sql.adaptive.enabled", "true"),
-        ("spark.sql.adaptive.skewJoin.enabled", "true"),
-        ("spark.sql.adaptive.coalescePartitions.enabled", "true"),
-    ):
-        spark.conf.set(key, value)
