@@ -35,7 +35,6 @@ def warehouse_publish(
     """
     check_name(database)
     publish_tables(spark, load_specs(raw_branches, raw_customers, raw_txn, pages), root, database)
-    spark.catalog.setCurrentDatabase(database)
     names = sorted(t.name.lower() for t in spark.catalog.listTables(database) if not t.isTemporary)
     counts = [
         spark.table(f"`{database}`.`{name}`").agg(
@@ -46,5 +45,4 @@ def warehouse_publish(
     out = counts[0]
     for part in counts[1:]:
         out = out.unionByName(part)
-    spark.catalog.setCurrentDatabase("default")
     return out

@@ -87,7 +87,7 @@ def publish_tables(
     base = root.rstrip("/")
     paths = {name: write_snapshot(spec, f"{base}/{check_name(name)}/{version}") for name, spec in tables.items()}
     if database:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}`")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}` LOCATION '{base}/{database}.db'")
     for name, path in paths.items():
         point_table(spark, name, path, bool(tables[name].partition_by), database)
     return paths
