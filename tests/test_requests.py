@@ -18,6 +18,7 @@ T0 = dt.datetime(2023, 1, 1)
 
 
 def _txn(spark, rows):
+    """Made-up card transactions, all received at the same instant."""
     return clean_transactions(spark.createDataFrame([(*r, T0) for r in rows], RAW_TXN))
 
 
@@ -32,6 +33,7 @@ def _branches(spark, rows):
 
 
 def _customers(spark, rows):
+    """Made-up current customers: (ssn, card, state, zip) per row."""
     return current_customers(
         spark.createDataFrame(
             [

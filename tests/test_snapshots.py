@@ -22,6 +22,7 @@ CUSTOMER_SCHEMA = (
 
 
 def _customer(ssn, first, zip_code, updated, card="4000000000000001"):
+    """A made-up customer feed row for the tests."""
     return (ssn, first, None, "Doe", card, "1 Elm Way", None, "Town", "NY", "US", zip_code, 5550123, None, updated)
 
 
