@@ -3,7 +3,8 @@
 ``TransactionStreamProcessor`` runs inside ``foreachBatch``. For micro-batch N it
 
 1. keeps the earliest delivery of each transaction id within the batch,
-2. drops ids already written by batches before N (first arrival wins, whatever comes later),
+2. drops ids already written by batches before N (first arrival wins, whatever comes later);
+   only earlier rows inside the batch's id range are read, which Parquet statistics prune,
 3. writes those first arrivals to ``first_arrivals/batch_id=N`` (and their cleaned form to
    ``transactions/batch_id=N``),
 4. folds them into every running total: only the keys the batch touches are re-computed, from
@@ -107,8 +108,12 @@ class TransactionStreamProcessor:
         first = distinct_transactions(batch.select(*schemas.RAW_TRANSACTION.fieldNames()))
         seen = self._read(spark, self.path("first_arrivals"), before=batch_id)
         if seen is not None:
-            first = first.join(seen.select("transaction_id"), "transaction_id", "left_anti")
-        self._write(first, self.path("first_arrivals"), batch_id)
+            lo, hi = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
+            # Earlier batches are written sorted by id, so Parquet statistics skip every file
+            # and row group outside this batch's id range.
+            seen_ids = seen.select("transaction_id").filter(F.col("transaction_id").between(lo, hi))
+            first = first.join(seen_ids, "transaction_id", "left_anti")
+        self._write(first.sortWithinPartitions("transaction_id"), self.path("first_arrivals"), batch_id)
         new = spark.read.parquet(f"{self.path('first_arrivals')}/batch_id={batch_id}")
         cleaned = clean_transactions(new)
         if self.keep_cleaned:
