@@ -9,7 +9,8 @@
    ``transactions/batch_id=N``),
 4. folds them into every running total: only the keys the batch touches are re-computed, from
    their values before batch N, and written to ``rollups/<name>/batch_id=N``; the current value
-   of a key is its row with the largest batch id,
+   of a key is its row with the largest batch id. Every ``compact_every`` batches the whole
+   state is written instead and marked complete, so reads start at the latest complete batch,
 5. for daily branch totals, sends late rows to ``late/batch_id=N`` and records days that can no
    longer change in ``closed_days/batch_id=N``.
 
@@ -74,9 +75,11 @@ class TransactionStreamProcessor:
         rollups: Sequence[Rollup] = (),
         keep_cleaned: bool = False,
         daily_lateness_days: int | None = None,
+        compact_every: int = 16,
     ) -> None:
         self.root = root.rstrip("/")
         self.rollups = list(rollups)
+        self.compact_every = compact_every
         self.keep_cleaned = keep_cleaned
         self.lateness = daily_lateness_days
         if daily_lateness_days is not None:
@@ -138,7 +141,7 @@ class TransactionStreamProcessor:
             *[expr.alias(name) for name, (_, expr) in rollup.measures.items()]
         )
         log_path = self.path("rollups", rollup.name)
-        log = self._read(spark, log_path, before=batch_id)
+        log = self._log(spark, rollup.name, before=batch_id)
         if log is None:
             merged = batch_totals
         else:
@@ -152,11 +155,34 @@ class TransactionStreamProcessor:
                     for name, (kind, _) in rollup.measures.items()
                 ],
             )
+        compact = log is not None and batch_id % self.compact_every == 0
+        if compact:
+            # Write the whole state, so later reads can start from this batch.
+            state = self.current(log, keys)
+            touched_keys = batch_totals.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+            cond = [state[k].eqNullSafe(touched_keys[f"_touched_{k}"]) for k in keys]
+            untouched = state.join(touched_keys, cond, "left_anti")
+            merged = merged.unionByName(untouched.select(*keys, *rollup.measures))
         typed = merged.select(
             *keys,
             *[F.col(n).cast(rollup.types[n]) if n in rollup.types else F.col(n) for n in rollup.measures],
         )
         self._write(typed, log_path, batch_id)
+        if compact:
+            marker = spark.range(1).select(F.lit(batch_id).alias("complete_batch"))
+            self._write(marker, self.path("rollups", f"{rollup.name}__complete"), batch_id)
+
+    def _log(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
+        """A rollup's change log from its latest complete batch on (and before ``before``)."""
+        log = self._read(spark, self.path("rollups", name), before=before)
+        if log is None:
+            return None
+        marks = self._read(spark, self.path("rollups", f"{name}__complete"), before=before)
+        if marks is not None:
+            start = marks.agg(F.max("batch_id")).first()[0]
+            if start is not None:
+                log = log.filter(F.col("batch_id") >= start)
+        return log
 
     @staticmethod
     def current(log: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -194,8 +220,8 @@ class TransactionStreamProcessor:
         """Record days whose deadline the stream clock passed during this batch."""
         now = self._clock_micros(spark, batch_id, inclusive=True)
         then = self._clock_micros(spark, batch_id, inclusive=False)
-        log = self._read(spark, self.path("rollups", "daily_branch"))
-        days = self.current(log.filter(F.col("batch_id") <= batch_id), ["transaction_date", "branch_code"])
+        log = self._log(spark, "daily_branch", before=batch_id + 1)
+        days = self.current(log, ["transaction_date", "branch_code"])
         deadline = F.unix_date(F.date_add("transaction_date", self.lateness)).cast("long") * F.lit(DAY_MICROS)
         closing = deadline <= F.lit(now) if now is not None else F.lit(False)
         if then is not None:
@@ -227,7 +253,7 @@ class TransactionStreamProcessor:
     def totals(self, spark: SparkSession, rollup_name: str) -> DataFrame:
         """Current value of every key of a running total."""
         rollup = next(r for r in self.rollups if r.name == rollup_name)
-        log = self._read(spark, self.path("rollups", rollup_name))
+        log = self._log(spark, rollup_name)
         if log is None:
             raise FileNotFoundError(self.path("rollups", rollup_name))
         return self.current(log, rollup.keys).select(*rollup.keys, *rollup.measures)

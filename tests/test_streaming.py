@@ -48,6 +48,7 @@ def test_batches_and_restart_give_batch_answers(spark, odd_dir, scratch):
         rollups=[type_totals_rollup(), card_month_rollup(), state_totals_rollup(branches)],
         keep_cleaned=True,
         daily_lateness_days=4,
+        compact_every=2,
     )
     checkpoint = os.path.join(scratch, "ckpt")
     for f in files[:3]:
@@ -89,7 +90,7 @@ def test_batches_and_restart_give_batch_answers(spark, odd_dir, scratch):
 def test_replayed_batch_changes_nothing(spark, sf0001, scratch):
     raw = feeds.card_txn(spark, sf0001)
     first, second = raw.randomSplit([0.5, 0.5], seed=7)
-    proc = TransactionStreamProcessor(os.path.join(scratch, "state"), rollups=[type_totals_rollup()])
+    proc = TransactionStreamProcessor(os.path.join(scratch, "state"), rollups=[type_totals_rollup()], compact_every=2)
     proc.process(first, 0)
     proc.process(second, 1)
     before = proc.totals(spark, "type_totals").collect()
