@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from ledgerline import jobs
+from ledgerline.plans import building_blocks
 from ledgerline.streaming import jobs as stream_jobs
 from tests.compare import SQL_DIR, same_multiset, spark_rows, sql_rows
 
@@ -26,11 +27,13 @@ ORDERED = {
     "top_months_by_year",
     "top_branches_by_type",
     "top_branches_all_types",
+    "sort_descending",
+    "sort_mixed",
 }
 
 
 def check(spark, data_dir, name):
-    job = getattr(jobs, name, None) or getattr(stream_jobs, name)
+    job = getattr(jobs, name, None) or getattr(stream_jobs, name, None) or getattr(building_blocks, name)
     df = job(spark, data_dir)
     cols, got = spark_rows(df)
     want_cols, want = sql_rows(data_dir, (SQL_DIR / f"{name}.sql").read_text())
