@@ -75,11 +75,11 @@ def date_key(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Colu
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The calendar date of the parts; null when a part is null or the date does not exist."""
     y, m, d = (_col(x).cast("int") for x in (year, month, day))
-    valid = y.between(1, 9999) & m.between(1, 12) & d.between(1, 31)
-    return F.when(
-        valid,
-        F.try_to_date(F.format_string("%04d%02d%02d", y, m, d), "yyyyMMdd"),
-    )
+    # Checked arithmetically (no text round trip): the month's last day bounds the day. The
+    # conjunction stops at the first false test, so make_date only sees valid years and months.
+    month_days = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
+    valid = y.between(1, 9999) & m.between(1, 12) & (d >= 1) & (d <= month_days)
+    return F.when(valid, F.make_date(y, m, d))
 
 
 def money(c: ColumnOrName) -> Column:
