@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.plans import cleaning
 from ledgerline.sources import csv as csv_sink
-from ledgerline.sources.catalog import TableSpec, publish_tables
+from ledgerline.sources.catalog import TableSpec, publish_tables, qualified_name
 
 TRANSACTION_PARTITIONS = ("year", "month")
 
@@ -61,7 +61,7 @@ def load_specs(
 
 def _publish_one(spark: SparkSession, name: str, spec: TableSpec, root: str, csv_dir: str | None) -> DataFrame:
     publish_tables(spark, {name: spec}, root)
-    table = spark.table(name)
+    table = spark.table(qualified_name(spark, name))
     if csv_dir:
         ordered = table.select(*spec.df.columns)
         csv_sink.export_csv(ordered, csv_dir)
@@ -111,7 +111,7 @@ def full_refresh(
     specs = load_specs(raw_branches, raw_customers, raw_txn, pages)
     publish_tables(spark, specs, root)
     counts = [
-        spark.table(name).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        spark.table(qualified_name(spark, name)).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
         for name in specs
     ]
     out = counts[0]

@@ -26,9 +26,15 @@ def check_name(name: str) -> str:
     return name
 
 
-def _qualified(database: str | None, table: str) -> str:
+def qualified_name(spark: SparkSession, table: str, database: str | None = None) -> str:
+    """``database.table`` (the current database when none is given).
+
+    A qualified name always means the catalog table, even when a temporary view of the same
+    one-part name exists in the session.
+    """
     check_name(table)
-    return f"`{check_name(database)}`.`{table}`" if database else f"`{table}`"
+    db = database or spark.catalog.currentDatabase()
+    return f"`{db}`.`{table}`"
 
 
 @dataclass
@@ -62,15 +68,15 @@ def write_snapshot(spec: TableSpec, path: str) -> str:
 
 def point_table(spark: SparkSession, name: str, path: str, partitioned: bool, database: str | None = None) -> None:
     """Create or repoint catalog table ``name`` at snapshot folder ``path``."""
-    qname = _qualified(database, name)
-    exists = spark.catalog.tableExists(name, database) if database else spark.catalog.tableExists(name)
+    qname = qualified_name(spark, name, database)
+    exists = spark.catalog.tableExists(name, database or spark.catalog.currentDatabase())
     if exists:
         spark.sql(f"ALTER TABLE {qname} SET LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE {qname} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {qname} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(qname.replace("`", ""))
+    spark.catalog.refreshTable(qname)
 
 
 def publish_tables(
@@ -103,7 +109,7 @@ def publish_table(
 ) -> DataFrame:
     """Publish one table and return it as read back from the catalog."""
     publish_tables(spark, {name: TableSpec(df, tuple(partition_by))}, root, database)
-    return spark.table(_qualified(database, name))
+    return spark.table(qualified_name(spark, name, database))
 
 
 def register_views(tables: Mapping[str, DataFrame], global_views: bool = False) -> None:

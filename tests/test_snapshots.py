@@ -127,3 +127,18 @@ def test_csv_round_trip_keeps_awkward_text(spark, scratch):
     assert back == {"1": ("a,b", ' "quoted" ', "line\nbreak"), "2": ("", None, "  both  "), "3": (None, "", "plain")}
     with open(next(os.path.join(path, f) for f in os.listdir(path) if f.endswith(".csv"))) as fh:
         assert fh.readline().strip() == "id,a,b,c"
+
+
+def test_publishing_ignores_temporary_views_of_the_same_name(spark, sf0001):
+    from ledgerline import jobs
+    from ledgerline.sources.catalog import register_views
+
+    register_views({"branches": spark.range(1), "transactions": spark.range(1)})
+    try:
+        loaded = jobs.branch_load(spark, sf0001)
+        assert loaded.count() == feeds.branch_feed(spark, sf0001).count()
+        again = jobs.branch_load(spark, sf0001)
+        assert "branch_phone" in again.columns
+    finally:
+        spark.catalog.dropTempView("branches")
+        spark.catalog.dropTempView("transactions")
