@@ -62,12 +62,3 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
         .orderBy(F.desc(count_col), F.asc(col))
     )
 
-
-def segment_counts(df: DataFrame, status_col: str = "application_status") -> list[Column]:
-    """Aggregates counting approved (``'Y'``) and rejected (``'N'``) rows; other statuses ignored."""
-    del df
-    s = F.col(status_col)
-    return [
-        F.count_if(s == "Y").cast("long").alias("approved"),
-        F.count_if(s == "N").cast("long").alias("rejected"),
-    ]

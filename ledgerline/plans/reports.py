@@ -9,27 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.relational import equals_ignore_case, money_total, share_pct, top_k
+from ledgerline.operators.relational import equals_ignore_case, money_total, share_pct, top_k, value_counts
 
 
 def transaction_type_counts(transactions: DataFrame) -> DataFrame:
     """Transactions per type exactly as stored, largest first."""
-    return (
-        transactions.filter(F.col("transaction_type").isNotNull())
-        .groupBy("transaction_type")
-        .agg(F.count(F.lit(1)).alias("transaction_count"))
-        .orderBy(F.desc("transaction_count"), F.asc("transaction_type"))
-    )
+    return value_counts(transactions, "transaction_type", "transaction_count")
 
 
 def customers_per_state(customers: DataFrame) -> DataFrame:
     """Current customers per state of residence, largest first."""
-    return (
-        customers.filter(F.col("cust_state").isNotNull())
-        .groupBy("cust_state")
-        .agg(F.count(F.lit(1)).alias("customer_count"))
-        .orderBy(F.desc("customer_count"), F.asc("cust_state"))
-    )
+    return value_counts(customers, "cust_state", "customer_count")
 
 
 def top_customers(transactions: DataFrame, k: int = 10) -> DataFrame:
