@@ -110,3 +110,18 @@ def test_stream_jobs_equal_batch_jobs(spark, sf0001):
 
     _same(stream_jobs.stream_totals_by_type(spark, sf0001), jobs.totals_by_type_all(spark, sf0001))
     _same(stream_jobs.stream_state_totals(spark, sf0001), jobs.totals_by_branch_state_all(spark, sf0001))
+
+
+def test_lateness_boundary_is_exact(spark):
+    import datetime as dt
+
+    from pyspark.sql import Row
+
+    utc = dt.timezone.utc
+    rows = [
+        Row(transaction_date=dt.date(2022, 1, 1), received_at=dt.datetime(2022, 1, 4, 23, 59, 59, 999999, tzinfo=utc)),
+        Row(transaction_date=dt.date(2022, 1, 1), received_at=dt.datetime(2022, 1, 5, 0, 0, 0, tzinfo=utc)),
+        Row(transaction_date=None, received_at=dt.datetime(2022, 1, 1, tzinfo=utc)),
+    ]
+    df = spark.createDataFrame(rows, "transaction_date date, received_at timestamp")
+    assert [r[0] for r in df.select(late_flag(days=4)).collect()] == [False, True, True]
