@@ -74,12 +74,14 @@ def _txn(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.distinct_clean_transactions(feeds.card_txn(spark, data_dir), columns or None)
 
 
-def _customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.current_customers(feeds.customer_feed(spark, data_dir))
+def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current customers carrying only ``columns`` besides the SSN (all when none are named)."""
+    return cleaning.current_customers(feeds.customer_feed(spark, data_dir), columns or None)
 
 
-def _branches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.current_branches(feeds.branch_feed(spark, data_dir))
+def _branches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Current branches carrying only ``columns`` besides the code (all when none are named)."""
+    return cleaning.current_branches(feeds.branch_feed(spark, data_dir), columns or None)
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +155,8 @@ def customer_zip_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.zip_change_rejects(_customers(spark, data_dir), feeds.zip_change(spark, data_dir))
+    customers = _customers(spark, data_dir, "first_name")
+    return snapshots.zip_change_rejects(customers, feeds.zip_change(spark, data_dir))
 
 
 def customer_zip_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,8 +185,8 @@ def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.transactions_between_dates(
         _txn(spark, data_dir, *STATEMENT_COLUMNS),
-        _customers(spark, data_dir),
-        _branches(spark, data_dir),
+        _customers(spark, data_dir, "credit_card_no"),
+        _branches(spark, data_dir, "branch_name"),
         EXAMPLE_CARD,
         EXAMPLE_START,
         EXAMPLE_END,
@@ -193,7 +196,7 @@ def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.transactions_by_zip(
         _txn(spark, data_dir, *CARD_DAY_COLUMNS),
-        _customers(spark, data_dir),
+        _customers(spark, data_dir, "credit_card_no", "cust_zip"),
         EXAMPLE_ZIP,
         EXAMPLE_ZIP_MONTH,
         EXAMPLE_ZIP_YEAR,
@@ -206,7 +209,7 @@ def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
     txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
-    return requests.totals_by_branch_state(txn, _branches(spark, data_dir), EXAMPLE_STATE)
+    return requests.totals_by_branch_state(txn, _branches(spark, data_dir, "branch_state"), EXAMPLE_STATE)
 
 
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -225,7 +228,7 @@ def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.customers_per_state(_customers(spark, data_dir))
+    return reports.customers_per_state(_customers(spark, data_dir, "cust_state"))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,19 +303,23 @@ def totals_by_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_by_branch_state_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.totals_by_branch_state_all(_txn(spark, data_dir, *BRANCH_AMOUNT), _branches(spark, data_dir))
+    txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
+    return requests.totals_by_branch_state_all(txn, _branches(spark, data_dir, "branch_state"))
 
 
 def state_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.state_type_totals(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), _branches(spark, data_dir))
+    txn = _txn(spark, data_dir, *BRANCH_TYPE_AMOUNT)
+    return rollups.state_type_totals(txn, _branches(spark, data_dir, "branch_state"))
 
 
 def zip_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.zip_month_totals(_txn(spark, data_dir, *CARD_MONTH_AMOUNT), _customers(spark, data_dir))
+    txn = _txn(spark, data_dir, *CARD_MONTH_AMOUNT)
+    return rollups.zip_month_totals(txn, _customers(spark, data_dir, "credit_card_no", "cust_zip"))
 
 
 def customer_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rollups.customer_state_spend(_txn(spark, data_dir, *CARD_AMOUNT), _customers(spark, data_dir))
+    txn = _txn(spark, data_dir, *CARD_AMOUNT)
+    return rollups.customer_state_spend(txn, _customers(spark, data_dir, "credit_card_no", "cust_state"))
 
 
 def branch_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,7 +363,7 @@ def transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.shared_card_report(_customers(spark, data_dir), feeds.card_txn(spark, data_dir))
+    return quality.shared_card_report(_customers(spark, data_dir, "credit_card_no"), feeds.card_txn(spark, data_dir))
 
 
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:

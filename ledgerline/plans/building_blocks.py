@@ -57,7 +57,7 @@ def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     expose_views(
         {
             "transactions": _distinct(spark, data_dir, "branch_code", "transaction_value"),
-            "branches": cleaning.current_branches(feeds.branch_feed(spark, data_dir)),
+            "branches": cleaning.current_branches(feeds.branch_feed(spark, data_dir), ["branch_state"]),
         }
     )
     return run_sql(spark, TOTALS_BY_BRANCH_STATE_SQL, {"state": EXAMPLE_STATE})
@@ -68,7 +68,8 @@ def parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned name columns of every customer row."""
-    return loads.customer_table(feeds.customer_feed(spark, data_dir)).select("ssn", "first_name", "middle_name", "last_name")
+    customers = loads.customer_table(feeds.customer_feed(spark, data_dir))
+    return customers.select("ssn", "first_name", "middle_name", "last_name")
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,8 @@ def lower_case(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def format_phone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.branch_feed(spark, data_dir).select("branch_code", C.format_phone("branch_phone").alias("branch_phone"))
+    branches = feeds.branch_feed(spark, data_dir)
+    return branches.select("branch_code", C.format_phone("branch_phone").alias("branch_phone"))
 
 
 def format_local_phone(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +166,7 @@ def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions with their card holders; unknown cards drop, shared cards repeat."""
     txn = _distinct(spark, data_dir, "credit_card_no", "transaction_value")
-    holders = cleaning.current_customers(feeds.customer_feed(spark, data_dir)).select("credit_card_no", "ssn", "cust_state")
+    holders = cleaning.current_customers(feeds.customer_feed(spark, data_dir), ["credit_card_no", "cust_state"])
     return txn.join(holders, "credit_card_no", "inner").select(
         "transaction_id", "credit_card_no", "transaction_value", "ssn", "cust_state"
     )
@@ -173,7 +175,7 @@ def join_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_branches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions with their branch; unknown branches drop."""
     txn = _distinct(spark, data_dir, "branch_code", "transaction_value")
-    named = cleaning.current_branches(feeds.branch_feed(spark, data_dir)).select("branch_code", "branch_name", "branch_state")
+    named = cleaning.current_branches(feeds.branch_feed(spark, data_dir), ["branch_name", "branch_state"])
     return txn.join(named, "branch_code", "inner").select(
         "transaction_id", "branch_code", "transaction_value", "branch_name", "branch_state"
     )
@@ -182,8 +184,8 @@ def join_branches(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct transactions joined to both card holders and branches."""
     txn = _distinct(spark, data_dir, "credit_card_no", "branch_code", "transaction_value")
-    holders = cleaning.current_customers(feeds.customer_feed(spark, data_dir)).select("credit_card_no", "ssn")
-    named = cleaning.current_branches(feeds.branch_feed(spark, data_dir)).select("branch_code", "branch_name")
+    holders = cleaning.current_customers(feeds.customer_feed(spark, data_dir), ["credit_card_no"])
+    named = cleaning.current_branches(feeds.branch_feed(spark, data_dir), ["branch_name"])
     return (
         txn.join(holders, "credit_card_no", "inner")
         .join(named, "branch_code", "inner")

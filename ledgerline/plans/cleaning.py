@@ -18,32 +18,40 @@ from ledgerline.operators.dedup import distinct_transactions, first_per_key, lat
 def clean_branches(raw: DataFrame, pad_zip: bool = False) -> DataFrame:
     """Format the branch phone and turn the ZIP into text, ``'99999'`` when missing.
 
-    ``pad_zip`` restores a leading zero lost by a four-digit ZIP.
+    ``pad_zip`` restores a leading zero lost by a four-digit ZIP. Works on any subset of the
+    raw columns: only the columns present are cleaned.
     """
-    zip_text = F.col("branch_zip").cast("string")
-    if pad_zip:
-        zip_text = F.when(F.length(zip_text) < 5, F.lpad(zip_text, 5, "0")).otherwise(zip_text)
-    return raw.withColumns(
-        {
-            "branch_phone": C.format_phone("branch_phone"),
-            "branch_zip": F.coalesce(zip_text, F.lit("99999")),
-        }
-    )
+    cols = set(raw.columns)
+    derived = {}
+    if "branch_phone" in cols:
+        derived["branch_phone"] = C.format_phone("branch_phone")
+    if "branch_zip" in cols:
+        zip_text = F.col("branch_zip").cast("string")
+        if pad_zip:
+            zip_text = F.when(F.length(zip_text) < 5, F.lpad(zip_text, 5, "0")).otherwise(zip_text)
+        derived["branch_zip"] = F.coalesce(zip_text, F.lit("99999"))
+    return raw.withColumns(derived)
 
 
 def clean_customers(raw: DataFrame, area_code: str = "880", title_last_name: bool = False) -> DataFrame:
-    """Normalise name case, merge street and apartment, format the phone, drop the address parts."""
-    cleaned = raw.withColumns(
-        {
-            "first_name": C.title_case("first_name"),
-            "middle_name": C.lower_case("middle_name"),
-            "full_street_address": C.full_address("street_name", "apt_no"),
-            "cust_phone": C.format_local_phone("cust_phone", area_code),
-        }
-    )
-    if title_last_name:
-        cleaned = cleaned.withColumn("last_name", C.title_case("last_name"))
-    return cleaned.drop("street_name", "apt_no")
+    """Normalise name case, merge street and apartment, format the phone, drop the address parts.
+
+    Works on any subset of the raw columns: a cleaned column is derived only when its inputs
+    are present.
+    """
+    cols = set(raw.columns)
+    derived = {}
+    if "first_name" in cols:
+        derived["first_name"] = C.title_case("first_name")
+    if "middle_name" in cols:
+        derived["middle_name"] = C.lower_case("middle_name")
+    if {"street_name", "apt_no"} <= cols:
+        derived["full_street_address"] = C.full_address("street_name", "apt_no")
+    if "cust_phone" in cols:
+        derived["cust_phone"] = C.format_local_phone("cust_phone", area_code)
+    if title_last_name and "last_name" in cols:
+        derived["last_name"] = C.title_case("last_name")
+    return raw.withColumns(derived).drop("street_name", "apt_no")
 
 
 def clean_transactions(raw: DataFrame) -> DataFrame:
@@ -67,14 +75,50 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     return out.select(*ordered, *[c for c in out.columns if c not in ordered])
 
 
-def current_branches(branch_feed: DataFrame) -> DataFrame:
-    """One cleaned row per branch code: the latest version in the feed."""
-    return clean_branches(latest_version(branch_feed, "branch_code"))
+# Raw customer columns each cleaned customer column is made from.
+CUSTOMER_SOURCES = {
+    "first_name": ("first_name",),
+    "middle_name": ("middle_name",),
+    "last_name": ("last_name",),
+    "credit_card_no": ("credit_card_no",),
+    "cust_city": ("cust_city",),
+    "cust_state": ("cust_state",),
+    "cust_country": ("cust_country",),
+    "cust_zip": ("cust_zip",),
+    "cust_phone": ("cust_phone",),
+    "cust_email": ("cust_email",),
+    "full_street_address": ("street_name", "apt_no"),
+}
+
 
+def _keep(feed: DataFrame, key: str, wanted: set[str]) -> DataFrame:
+    keep = [c for c in feed.columns if c in wanted or c in (key, "last_updated")]
+    return feed.select(*keep)
 
-def current_customers(customer_feed: DataFrame) -> DataFrame:
-    """One cleaned row per SSN: the latest version in the feed."""
-    return clean_customers(latest_version(customer_feed, "ssn")).select(*schemas.CUSTOMER_COLUMNS)
+
+def current_branches(branch_feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One cleaned row per branch code: the latest version in the feed.
+
+    With ``columns``, only those branch columns are read, and ties between versions updated at
+    the same instant go to the smallest values of those columns.
+    """
+    if columns is not None:
+        branch_feed = _keep(branch_feed, "branch_code", set(columns))
+    current = clean_branches(latest_version(branch_feed, "branch_code"))
+    return current.select(*[c for c in schemas.BRANCH_COLUMNS if c in current.columns])
+
+
+def current_customers(customer_feed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One cleaned row per SSN: the latest version in the feed.
+
+    With ``columns`` (cleaned column names), only the raw columns they are made from are read,
+    and ties between versions updated at the same instant go to the smallest of those values.
+    """
+    if columns is not None:
+        wanted = {raw for c in columns for raw in CUSTOMER_SOURCES.get(c, (c,))}
+        customer_feed = _keep(customer_feed, "ssn", wanted)
+    current = clean_customers(latest_version(customer_feed, "ssn"))
+    return current.select(*[c for c in schemas.CUSTOMER_COLUMNS if c in current.columns])
 
 
 # --- loan pages -------------------------------------------------------------------------------

@@ -111,7 +111,9 @@ def full_refresh(
     specs = load_specs(raw_branches, raw_customers, raw_txn, pages)
     publish_tables(spark, specs, root)
     counts = [
-        spark.table(qualified_name(spark, name)).select(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
+        spark.table(qualified_name(spark, name)).select(
+            F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")
+        )
         for name in specs
     ]
     out = counts[0]

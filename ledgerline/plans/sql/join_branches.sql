@@ -3,12 +3,8 @@ WITH txn AS (
     FROM (SELECT transaction_id, received_at, branch_code, transaction_value, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, branch_code NULLS FIRST, transaction_value NULLS FIRST) AS rn FROM card_txn)
     WHERE rn = 1
 ), br AS (
-    SELECT branch_code, branch_name, branch_street, branch_city, branch_state,
-           coalesce(CAST(branch_zip AS VARCHAR), '99999') AS branch_zip,
-           '(' || substr(branch_phone, 1, 3) || ')' || substr(branch_phone, 4, 3) || '-' || substr(branch_phone, 7, 4) AS branch_phone,
-           last_updated
-    FROM (SELECT *, row_number() OVER (PARTITION BY branch_code ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, branch_name NULLS FIRST, branch_street NULLS FIRST,
-        branch_city NULLS FIRST, branch_state NULLS FIRST, branch_zip NULLS FIRST, branch_phone NULLS FIRST, last_updated NULLS FIRST) AS rn FROM branch_feed)
+    SELECT branch_code, branch_name, branch_state
+    FROM (SELECT branch_code, branch_name, branch_state, last_updated, row_number() OVER (PARTITION BY branch_code ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, branch_name NULLS FIRST, branch_state NULLS FIRST, last_updated NULLS FIRST) AS rn FROM branch_feed)
     WHERE rn = 1
 )
 SELECT t.transaction_id, t.branch_code, t.transaction_value, b.branch_name, b.branch_state

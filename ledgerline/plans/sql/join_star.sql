@@ -3,22 +3,12 @@ WITH txn AS (
     FROM (SELECT transaction_id, received_at, credit_card_no, branch_code, transaction_value, row_number() OVER (PARTITION BY transaction_id ORDER BY received_at, credit_card_no NULLS FIRST, branch_code NULLS FIRST, transaction_value NULLS FIRST) AS rn FROM card_txn)
     WHERE rn = 1
 ), cust AS (
-    SELECT ssn,
-           array_to_string(list_transform(string_split(first_name, ' '), lambda w: upper(w[1:1]) || lower(w[2:])), ' ') AS first_name,
-           lower(middle_name) AS middle_name, last_name, credit_card_no, cust_city, cust_state, cust_country, cust_zip,
-           '(880)' || substr(CAST(cust_phone AS VARCHAR), 1, 3) || '-' || substr(CAST(cust_phone AS VARCHAR), 4, 4) AS cust_phone,
-           cust_email, last_updated, concat_ws(', ', street_name, apt_no) AS full_street_address
-    FROM (SELECT *, row_number() OVER (PARTITION BY ssn ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, first_name NULLS FIRST, middle_name NULLS FIRST,
-        last_name NULLS FIRST, credit_card_no NULLS FIRST, street_name NULLS FIRST, apt_no NULLS FIRST, cust_city NULLS FIRST, cust_state NULLS FIRST,
-        cust_country NULLS FIRST, cust_zip NULLS FIRST, cust_phone NULLS FIRST, cust_email NULLS FIRST, last_updated NULLS FIRST) AS rn FROM customer_feed)
+    SELECT ssn, credit_card_no
+    FROM (SELECT ssn, credit_card_no, last_updated, row_number() OVER (PARTITION BY ssn ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, credit_card_no NULLS FIRST, last_updated NULLS FIRST) AS rn FROM customer_feed)
     WHERE rn = 1
 ), br AS (
-    SELECT branch_code, branch_name, branch_street, branch_city, branch_state,
-           coalesce(CAST(branch_zip AS VARCHAR), '99999') AS branch_zip,
-           '(' || substr(branch_phone, 1, 3) || ')' || substr(branch_phone, 4, 3) || '-' || substr(branch_phone, 7, 4) AS branch_phone,
-           last_updated
-    FROM (SELECT *, row_number() OVER (PARTITION BY branch_code ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, branch_name NULLS FIRST, branch_street NULLS FIRST,
-        branch_city NULLS FIRST, branch_state NULLS FIRST, branch_zip NULLS FIRST, branch_phone NULLS FIRST, last_updated NULLS FIRST) AS rn FROM branch_feed)
+    SELECT branch_code, branch_name
+    FROM (SELECT branch_code, branch_name, last_updated, row_number() OVER (PARTITION BY branch_code ORDER BY CAST(last_updated AS TIMESTAMPTZ) DESC, branch_name NULLS FIRST, last_updated NULLS FIRST) AS rn FROM branch_feed)
     WHERE rn = 1
 )
 SELECT t.transaction_id, t.credit_card_no, c.ssn, t.branch_code, b.branch_name, t.transaction_value

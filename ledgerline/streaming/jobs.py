@@ -102,7 +102,7 @@ def stream_card_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    branches = current_branches(feeds.branch_feed(spark, data_dir))
+    branches = current_branches(feeds.branch_feed(spark, data_dir), ["branch_state"])
     processor = _run(spark, data_dir, "stream_state_totals", rollups=[state_totals_rollup(branches)])
     return processor.totals(spark, "state_totals")
 
