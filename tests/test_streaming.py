@@ -125,3 +125,27 @@ def test_lateness_boundary_is_exact(spark):
     ]
     df = spark.createDataFrame(rows, "transaction_date date, received_at timestamp")
     assert [r[0] for r in df.select(late_flag(days=4)).collect()] == [False, True, True]
+
+
+def test_batch_failing_midway_is_replayed_exactly(spark, sf0001, scratch):
+    raw = feeds.card_txn(spark, sf0001)
+    first, second = raw.randomSplit([0.5, 0.5], seed=11)
+    rollup = type_totals_rollup()
+    proc = TransactionStreamProcessor(os.path.join(scratch, "state"), rollups=[rollup])
+    proc.process(first, 0)
+    original = rollup.prepare
+
+    def crash(df):
+        raise RuntimeError("executor lost")
+
+    # The batch writes its first arrivals, then fails before its running totals are updated.
+    rollup.prepare = crash
+    try:
+        proc.process(second, 1)
+    except RuntimeError:
+        pass
+    rollup.prepare = original
+    proc.process(second, 1)
+    txn = cleaning.distinct_clean_transactions(raw)
+    _same(proc.totals(spark, "type_totals"), rollups.totals_by_type_all(txn))
+    assert proc.table(spark, "first_arrivals").count() == raw.select("transaction_id").distinct().count()
