@@ -5,7 +5,7 @@ into at most ``buckets`` equal-width buckets and counts them with one partial-th
 aggregation, so a task ships at most ``buckets`` counts per interval and nothing scales with the
 rows. The driver reads those counts, keeps the bucket holding the rank, and narrows the
 interval; when a bucket is one unit wide its value is the answer. A 64-bit range needs at most
-six passes at 2048 buckets.
+five passes at 16384 buckets, and a range below 2.7e8 (cents of amounts, SSNs) two.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def order_statistics(
     columns: Mapping[str, Column],
     ranks: Mapping[str, Sequence[int]],
     bounds: Mapping[str, tuple[int, int]],
-    buckets: int = 2048,
+    buckets: int = 16384,
     max_passes: int = 16,
 ) -> dict[tuple[str, int], int]:
     """Values of the given 1-based ``ranks`` among the non-null integer values of each column.
