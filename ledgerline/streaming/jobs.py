@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import columns as C
 from ledgerline.plans.cleaning import current_branches
-from ledgerline.session import work_path
+from ledgerline.session import checkpoint_root, work_path
 from ledgerline.sources import feeds
 from ledgerline.streaming.incremental import Rollup, TransactionStreamProcessor
 from ledgerline.streaming.sources import transaction_file_stream
@@ -55,9 +55,15 @@ def card_month_rollup() -> Rollup:
 
 
 def state_totals_rollup(branches: DataFrame) -> Rollup:
-    """Running totals per upper-cased branch state; ``branches`` is a static current snapshot."""
-    states = branches.select("branch_code", F.upper("branch_state").alias("branch_state")).filter(
-        F.col("branch_state").isNotNull()
+    """Running totals per upper-cased branch state; ``branches`` is a static current snapshot.
+
+    The snapshot is computed once and checkpointed, so micro-batches do not recompute it.
+    """
+    checkpoint_root(branches.sparkSession)
+    states = (
+        branches.select("branch_code", F.upper("branch_state").alias("branch_state"))
+        .filter(F.col("branch_state").isNotNull())
+        .checkpoint(eager=True)
     )
 
     def prepare(df: DataFrame) -> DataFrame:
