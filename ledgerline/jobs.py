@@ -92,21 +92,25 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned branch feed (every row), published as table ``branches`` with a CSV copy."""
     out = work_path(spark, "branch_load")
     return loads.branch_load(spark, feeds.branch_feed(spark, data_dir), f"{out}/tables", f"{out}/csv")
 
 
 def customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned customer feed (every row), published as table ``customers`` with a CSV copy."""
     out = work_path(spark, "customer_load")
     return loads.customer_load(spark, feeds.customer_feed(spark, data_dir), f"{out}/tables", f"{out}/csv")
 
 
 def transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned card transactions (every row), published by year and month with a CSV copy."""
     out = work_path(spark, "transaction_load")
     return loads.transaction_load(spark, feeds.card_txn(spark, data_dir), f"{out}/tables", f"{out}/csv")
 
 
 def loan_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications from the usable fetched pages, published with a CSV copy and quarantine."""
     out = work_path(spark, "loan_load")
     return loads.loan_load(
         spark, feeds.loan_page(spark, data_dir), f"{out}/tables", f"{out}/csv", f"{out}/quarantine"
@@ -114,10 +118,12 @@ def loan_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loan_page_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetched loan pages that cannot be loaded, with the reason."""
     return cleaning.loan_page_quarantine(feeds.loan_page(spark, data_dir))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All four loads published together (or none), with rows per table."""
     out = work_path(spark, "full_refresh")
     return loads.full_refresh(
         spark,
@@ -134,18 +140,21 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per branch, merged from the feed by latest update."""
     out = work_path(spark, "branch_snapshot")
     merged = snapshots.branch_snapshot(feeds.branch_feed(spark, data_dir))
     return snapshots.publish_snapshot(spark, "branch_snapshot", merged, f"{out}/tables")
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per customer, merged from the feed by latest update."""
     out = work_path(spark, "customer_snapshot")
     merged = snapshots.customer_snapshot(feeds.customer_feed(spark, data_dir))
     return snapshots.publish_snapshot(spark, "customer_snapshot", merged, f"{out}/tables")
 
 
 def customer_zip_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers with queued ZIP changes applied, saved as a new snapshot."""
     out = work_path(spark, "customer_zip_batch_update")
     customers = _customers(spark, data_dir)
     requests_df = feeds.zip_change(spark, data_dir)
@@ -155,11 +164,13 @@ def customer_zip_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP change requests that change no customer, with the reason."""
     customers = _customers(spark, data_dir, "first_name")
     return snapshots.zip_change_rejects(customers, feeds.zip_change(spark, data_dir))
 
 
 def customer_zip_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The example customer's records after a ZIP change, read back from the saved snapshot."""
     out = work_path(spark, "customer_zip_update")
     customers = _customers(spark, data_dir)
     updated = requests.apply_zip_update(customers, EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4, EXAMPLE_NEW_ZIP)
@@ -171,18 +182,22 @@ def customer_zip_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account details of customers matching a first name and SSN suffix."""
     return requests.customer_account_lookup(_customers(spark, data_dir), EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4)
 
 
 def customers_by_ssn_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose SSN ends in four given digits."""
     return requests.customers_by_ssn_suffix(_customers(spark, data_dir), EXAMPLE_SSN_LAST4)
 
 
 def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items of one card for one month."""
     return requests.monthly_bill(_txn(spark, data_dir, *BILL_COLUMNS), EXAMPLE_CARD, EXAMPLE_MONTH, EXAMPLE_YEAR)
 
 
 def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One card's transactions between two dates with branch names, in statement order."""
     return requests.transactions_between_dates(
         _txn(spark, data_dir, *STATEMENT_COLUMNS),
         _customers(spark, data_dir, "credit_card_no"),
@@ -194,6 +209,7 @@ def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A month's transactions by residents of one ZIP code, latest day first."""
     return requests.transactions_by_zip(
         _txn(spark, data_dir, *CARD_DAY_COLUMNS),
         _customers(spark, data_dir, "credit_card_no", "cust_zip"),
@@ -204,19 +220,23 @@ def transactions_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of one transaction type."""
     return requests.totals_by_type(_txn(spark, data_dir, *TYPE_AMOUNT), EXAMPLE_TYPE)
 
 
 def totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of transactions processed by one state's branches."""
     txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
     return requests.totals_by_branch_state(txn, _branches(spark, data_dir, "branch_state"), EXAMPLE_STATE)
 
 
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first transactions by number, cleaned."""
     return previews.transaction_preview(feeds.card_txn(spark, data_dir))
 
 
 def loan_tail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last loan applications by id."""
     return loans.loan_tail(_loans(spark, data_dir))
 
 
@@ -224,38 +244,47 @@ def loan_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions per stored type, largest first."""
     return reports.transaction_type_counts(_txn(spark, data_dir, *TYPE_ONLY))
 
 
 def customers_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current customers per state, largest first."""
     return reports.customers_per_state(_customers(spark, data_dir, "cust_state"))
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten SSNs with the highest spend."""
     return reports.top_customers(_txn(spark, data_dir, *SSN_AMOUNT))
 
 
 def highest_spending_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SSN with the highest spend."""
     return reports.highest_spending_customer(_txn(spark, data_dir, *SSN_AMOUNT))
 
 
 def top_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three month numbers with the largest totals, across years."""
     return reports.top_months(_txn(spark, data_dir, *MONTH_AMOUNT))
 
 
 def top_months_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three year-months with the largest totals."""
     return reports.top_months_by_year(_txn(spark, data_dir, *YEAR_MONTH_AMOUNT))
 
 
 def top_branches_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten branches with the most healthcare value, with shares."""
     return reports.top_branches(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), "Healthcare")
 
 
 def top_branches_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten branches with the most value of any type, with shares."""
     return reports.top_branches(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), None)
 
 
 def highest_branch_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branch with the most healthcare value."""
     return reports.highest_branch_by_type(_txn(spark, data_dir, *BRANCH_TYPE_AMOUNT), "Healthcare")
 
 
@@ -263,31 +292,38 @@ def highest_branch_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def self_employed_approval_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval counts and rate of self-employed applicants."""
     return loans.self_employed_approval_rate(_loans(spark, data_dir))
 
 
 def married_male_rejection_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejection counts and rate of married male applicants."""
     return loans.married_male_rejection_rate(_loans(spark, data_dir))
 
 
 def loan_segment_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval counts and rates of an example applicant segment."""
     conditions = [("education", "Graduate"), ("property_area", "Urban")]
     return loans.loan_segment_rate(_loans(spark, data_dir), conditions)
 
 
 def loan_rates_by_attribute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate for every value of every applicant attribute."""
     return loans.loan_rates_by_attribute(_loans(spark, data_dir))
 
 
 def loan_segment_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate for every gender, marital status and self-employment mix."""
     return loans.loan_segment_matrix(_loans(spark, data_dir))
 
 
 def loan_attribute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications per value of each attribute, most frequent first."""
     return loans.loan_attribute_counts(_loans(spark, data_dir))
 
 
 def loan_duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application ids loaded more than once, with copies and versions."""
     return loans.loan_duplicate_applications(_loans(spark, data_dir))
 
 
@@ -295,46 +331,56 @@ def loan_duplicate_applications(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def monthly_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, total and first and last day for every card and month."""
     return rollups.monthly_statements(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
 def totals_by_type_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total for every (case-folded) transaction type."""
     return rollups.totals_by_type_all(_txn(spark, data_dir, *TYPE_AMOUNT))
 
 
 def totals_by_branch_state_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total for the branches of every state."""
     txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
     return requests.totals_by_branch_state_all(txn, _branches(spark, data_dir, "branch_state"))
 
 
 def state_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total for every branch state and transaction type."""
     txn = _txn(spark, data_dir, *BRANCH_TYPE_AMOUNT)
     return rollups.state_type_totals(txn, _branches(spark, data_dir, "branch_state"))
 
 
 def zip_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals of each ZIP code's residents per month."""
     txn = _txn(spark, data_dir, *CARD_MONTH_AMOUNT)
     return rollups.zip_month_totals(txn, _customers(spark, data_dir, "credit_card_no", "cust_zip"))
 
 
 def customer_state_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend of customers by state of residence."""
     txn = _txn(spark, data_dir, *CARD_AMOUNT)
     return rollups.customer_state_spend(txn, _customers(spark, data_dir, "credit_card_no", "cust_state"))
 
 
 def branch_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of every branch per month."""
     return rollups.branch_monthly_totals(_txn(spark, data_dir, *BRANCH_MONTH_AMOUNT))
 
 
 def type_month_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per type with the change from the month before."""
     return rollups.type_month_trend(_txn(spark, data_dir, *TYPE_MONTH_AMOUNT))
 
 
 def card_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per card: count, total, mean and first and last dates."""
     return rollups.card_activity_summary(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: count, total and distinct cards."""
     return rollups.daily_totals(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
@@ -342,11 +388,13 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, distinct keys and exact repeats of each raw feed."""
     names = ("branch_feed", "customer_feed", "card_txn", "loan_page", "zip_change")
     return quality.feed_quality_summary({n: feeds.read_feed(spark, data_dir, n) for n in names})
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose card or branch is unknown."""
     return quality.orphan_transactions(
         _txn(spark, data_dir, *CARD_BRANCH),
         feeds.customer_feed(spark, data_dir),
@@ -355,18 +403,22 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_transaction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transaction ids delivered more than once, with versions and arrival times."""
     return quality.duplicate_transaction_report(feeds.card_txn(spark, data_dir))
 
 
 def transaction_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned row per transaction (first delivery) with its delivery count."""
     return quality.transaction_dedup(feeds.card_txn(spark, data_dir))
 
 
 def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards held by several current customers, with their transactions."""
     return quality.shared_card_report(_customers(spark, data_dir, "credit_card_no"), feeds.card_txn(spark, data_dir))
 
 
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with a missing or impossible date."""
     return quality.invalid_transaction_dates(_txn(spark, data_dir, *DATE_PARTS))
 
 
@@ -374,30 +426,37 @@ def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_cards_by_branch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards per branch."""
     return estimates.approx_distinct_cards_by_branch(feeds.card_txn(spark, data_dir))
 
 
 def approx_distinct_cards_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active cards per month."""
     return estimates.approx_distinct_cards_by_month(feeds.card_txn(spark, data_dir))
 
 
 def approx_value_quantiles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact counts and estimated amount quantiles per type."""
     return estimates.approx_value_quantiles_by_type(_txn(spark, data_dir, *TYPE_AMOUNT))
 
 
 def approx_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that may hold one per mille of all spend, from a bounded sketch."""
     return estimates.approx_top_spenders(_txn(spark, data_dir, *CARD_AMOUNT))
 
 
 def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every SSN's group of records linked through shared cards."""
     return identity.shared_identity_groups(feeds.customer_feed(spark, data_dir))
 
 
 def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval predictions for held-out applications from a trained classifier."""
     return loans.loan_approval_model(_loans(spark, data_dir))
 
 
 def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
     return summary.describe_numeric(_txn(spark, data_dir, *NUMERIC_COLUMNS))
 
 
@@ -407,12 +466,14 @@ EXAMPLE_DATABASE = "card_warehouse"
 
 
 def table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer table exported as CSV, with whether it reads back identically."""
     out = work_path(spark, "table_csv_export")
     customers = loads.customer_table(feeds.customer_feed(spark, data_dir))
     return publishing.table_csv_export(spark, "customers", customers, f"{out}/customers")
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four cleaned tables published into a catalog database, listed with counts."""
     out = work_path(spark, "warehouse_publish")
     return publishing.warehouse_publish(
         spark,
