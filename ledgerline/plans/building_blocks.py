@@ -85,40 +85,49 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_to_string(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer phone numbers as text."""
     return feeds.customer_feed(spark, data_dir).select("ssn", C.cast_to_string("cust_phone").alias("cust_phone"))
 
 
 def default_if_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch ZIPs as text, ``'99999'`` when missing."""
     return feeds.branch_feed(spark, data_dir).select("branch_code", C.default_if_null("branch_zip").alias("branch_zip"))
 
 
 def title_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer first names in title case."""
     return feeds.customer_feed(spark, data_dir).select("ssn", C.title_case("first_name").alias("first_name"))
 
 
 def lower_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer middle names in lower case."""
     return feeds.customer_feed(spark, data_dir).select("ssn", C.lower_case("middle_name").alias("middle_name"))
 
 
 def format_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch phones as ``(XXX)XXX-XXXX``."""
     branches = feeds.branch_feed(spark, data_dir)
     return branches.select("branch_code", C.format_phone("branch_phone").alias("branch_phone"))
 
 
 def format_local_phone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer phones as ``(880)XXX-XXXX``."""
     return feeds.customer_feed(spark, data_dir).select("ssn", C.format_local_phone("cust_phone").alias("cust_phone"))
 
 
 def full_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street and apartment merged for every customer row."""
     feed = feeds.customer_feed(spark, data_dir)
     return feed.select("ssn", C.full_address("street_name", "apt_no").alias("full_street_address"))
 
 
 def date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``YYYYMMDD`` key of every transaction row."""
     return feeds.card_txn(spark, data_dir).select("transaction_id", C.date_key("year", "month", "day").alias("timeid"))
 
 
 def parse_date_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar date of every transaction row; null when impossible."""
     raw = feeds.card_txn(spark, data_dir)
     return raw.select("transaction_id", C.calendar_date("year", "month", "day").alias("transaction_date"))
 
@@ -239,16 +248,20 @@ def sort_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_branches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned branch table, without publishing."""
     return loads.branch_table(feeds.branch_feed(spark, data_dir))
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned customer table, without publishing."""
     return loads.customer_table(feeds.customer_feed(spark, data_dir))
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transaction table, without publishing."""
     return loads.transaction_table(feeds.card_txn(spark, data_dir))
 
 
 def load_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loan applications parsed from the fetched pages, without publishing."""
     return loads.loan_table(feeds.loan_page(spark, data_dir))

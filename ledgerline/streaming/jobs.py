@@ -88,36 +88,43 @@ def _run(spark: SparkSession, data_dir: str, name: str, **kwargs) -> Transaction
 
 
 def transaction_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned transaction table built from the stream: first arrival of every id."""
     processor = _run(spark, data_dir, "transaction_incremental_load", keep_cleaned=True)
     return processor.table(spark, "transactions").select(*schemas.TRANSACTION_COLUMNS)
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction once, as first delivered, from the stream."""
     processor = _run(spark, data_dir, "stream_dedup_transactions")
     return processor.table(spark, "first_arrivals").select(*schemas.RAW_TRANSACTION.fieldNames())
 
 
 def stream_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and total per transaction type from the stream."""
     processor = _run(spark, data_dir, "stream_totals_by_type", rollups=[type_totals_rollup()])
     return processor.totals(spark, "type_totals")
 
 
 def stream_card_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running statement totals per card and month from the stream."""
     processor = _run(spark, data_dir, "stream_card_month_totals", rollups=[card_month_rollup()])
     return processor.totals(spark, "card_month")
 
 
 def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count and total per branch state from the stream."""
     branches = current_branches(feeds.branch_feed(spark, data_dir), ["branch_state"])
     processor = _run(spark, data_dir, "stream_state_totals", rollups=[state_totals_rollup(branches)])
     return processor.totals(spark, "state_totals")
 
 
 def stream_daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time totals per day and branch from the stream (days close after four days)."""
     processor = _run(spark, data_dir, "stream_daily_branch_totals", daily_lateness_days=LATENESS_DAYS)
     return processor.totals(spark, "daily_branch")
 
 
 def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that arrived too late for the daily totals."""
     processor = _run(spark, data_dir, "stream_late_transactions", daily_lateness_days=LATENESS_DAYS)
     return processor.table(spark, "late")
