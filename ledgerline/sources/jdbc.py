@@ -45,7 +45,8 @@ def jdbc_scan(
     )
 
 
-def _multiset_equal(a: DataFrame, b: DataFrame) -> bool:
+def multiset_equal(a: DataFrame, b: DataFrame) -> bool:
+    """True when both hold the same rows (as text, nulls equal) the same number of times."""
     cols = a.columns
     text = [F.col(f"`{c}`").cast("string").alias(c) for c in cols]
     left = a.select(*text).groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
@@ -63,5 +64,5 @@ def database_export(
     for name, df in tables.items():
         jdbc_overwrite(df, url, name, properties)
         back = jdbc_scan(spark, url, name, properties).select(*df.columns)
-        rows.append((name, df.count(), back.count(), _multiset_equal(df, back)))
+        rows.append((name, df.count(), back.count(), multiset_equal(df, back)))
     return spark.createDataFrame(rows, "table_name string, rows_written long, rows_read_back long, identical boolean")

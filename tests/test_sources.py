@@ -59,3 +59,13 @@ def test_loans_from_urls(spark, sf0001, scratch):
     )
     assert sorted(loaded.collect()) == sorted(apps)
     assert loaded.filter(F.col("application_id").isNull()).count() == 0
+
+
+def test_copy_check_counts_repeats_nulls_and_empty_text(spark):
+    from ledgerline.sources.jdbc import multiset_equal
+
+    schema = "id long, name string"
+    a = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (3, "")], schema)
+    assert multiset_equal(a, spark.createDataFrame([(3, ""), (2, None), (1, "x"), (1, "x")], schema))
+    assert not multiset_equal(a, spark.createDataFrame([(1, "x"), (2, None), (3, "")], schema))
+    assert not multiset_equal(a, spark.createDataFrame([(1, "x"), (1, "x"), (2, ""), (3, "")], schema))
