@@ -1,8 +1,9 @@
 """The four loads: raw feed in, cleaned table published (with a CSV copy where asked) out.
 
-Branch, customer and loan loads are narrow projections; the transaction load writes its table
-partitioned by year and month so that month-bounded requests prune to the folders they need.
-None of them shuffles: each task cleans and writes its own split of the feed.
+Branch and customer loads are narrow projections: each task cleans and writes its own split.
+The loan load shuffles once, by page URL, to keep each page's earliest usable fetch. The
+transaction load writes its table partitioned by year and month, so month-bounded requests
+prune to the folders they need; one rebalancing shuffle sizes those files.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.plans import cleaning
 from ledgerline.sources import csv as csv_sink
-from ledgerline.sources.http import fetch_pages
 from ledgerline.sources.catalog import TableSpec, publish_tables, qualified_name
+from ledgerline.sources.http import fetch_pages
 
 TRANSACTION_PARTITIONS = ("year", "month")
 
@@ -24,20 +25,24 @@ def _keep_extra(df: DataFrame, declared: list[str]) -> list[str]:
 
 
 def branch_table(raw_branches: DataFrame, pad_zip: bool = False) -> DataFrame:
+    """Every branch feed row, cleaned; extra feed columns follow the declared ones."""
     cleaned = cleaning.clean_branches(raw_branches, pad_zip=pad_zip)
     return cleaned.select(*_keep_extra(cleaned, schemas.BRANCH_COLUMNS))
 
 
 def customer_table(raw_customers: DataFrame, area_code: str = "880", title_last_name: bool = False) -> DataFrame:
+    """Every customer feed row, cleaned; extra feed columns follow the declared ones."""
     cleaned = cleaning.clean_customers(raw_customers, area_code=area_code, title_last_name=title_last_name)
     return cleaned.select(*_keep_extra(cleaned, schemas.CUSTOMER_COLUMNS))
 
 
 def transaction_table(raw_txn: DataFrame) -> DataFrame:
+    """Every transaction row, cleaned (repeats kept)."""
     return cleaning.clean_transactions(raw_txn)
 
 
 def loan_table(pages: DataFrame) -> DataFrame:
+    """Loan applications of each page's earliest usable fetch, values as sent."""
     return cleaning.loan_applications(pages)
 
 
