@@ -1,4 +1,7 @@
-"""Cleaning rules of the four loads, as narrow projections (no shuffle).
+"""Cleaning rules of the four loads, and the current-version snapshots built on them.
+
+The cleaning rules are narrow projections and never shuffle; the snapshots and the loan
+page parser keep one row per key with a single shuffle on that key.
 
 Columns a rule does not name pass through untouched, so extra fields in a feed survive.
 """
