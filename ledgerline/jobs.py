@@ -457,7 +457,7 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
-    return summary.describe_numeric(_txn(spark, data_dir, *NUMERIC_COLUMNS))
+    return summary.transaction_value_summary(_txn(spark, data_dir, *NUMERIC_COLUMNS))
 
 
 # --- publishing --------------------------------------------------------------------------------

@@ -53,3 +53,16 @@ def test_order_statistics_with_repeats_and_wide_range(spark):
     got = order_statistics(df, {"v": df["v"]}, {"v": ranks}, {"v": (min(vals), max(vals))}, buckets=16)
     s = sorted(vals)
     assert got == {("v", r): s[r - 1] for r in ranks}
+
+
+def test_describe_any_decimal_and_integer_columns(spark):
+    from decimal import Decimal
+
+    # Made-up measurements with three decimals and a plain count.
+    rows = [(Decimal("1.001"), 1), (Decimal("2.002"), 2), (Decimal("3.003"), 3), (Decimal("4.004"), None)]
+    df = spark.createDataFrame(rows, "weight decimal(10,3), n int")
+    got = {r.column_name: r for r in describe_numeric(df).collect()}
+    assert _close(got["weight"].q1, 1.75175) and _close(got["weight"].median, 2.5025) and _close(got["weight"].max, 4.004)
+    assert got["n"]["count"] == 3 and _close(got["n"].median, 2.0)
+    with pytest.raises(TypeError):
+        describe_numeric(spark.createDataFrame([(1.5,)], "x double"), ["x"])
