@@ -62,3 +62,19 @@ def value_counts(df: DataFrame, col: str, count_col: str = "count") -> DataFrame
         .orderBy(F.desc(count_col), F.asc(col))
     )
 
+
+
+def first_rows(df: DataFrame, n: int, order: Sequence[Column]) -> DataFrame:
+    """The first n rows by ``order``; a table has no row order of its own, so one is required."""
+    return df.orderBy(*order).limit(n)
+
+
+def last_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+    """The last n rows by the ascending keys ``order_by``, returned in ascending order."""
+    reverse = [F.col(k).desc_nulls_first() for k in order_by]
+    return df.orderBy(*reverse).limit(n).orderBy(*[F.col(k).asc_nulls_first() for k in order_by])
+
+
+def arg_max(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The ``key`` with the largest ``value`` and that value; ties go to the smallest key."""
+    return df.orderBy(F.desc(value), F.asc(key)).limit(1).select(key, value)

@@ -21,9 +21,13 @@ FEED_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` with ``schema``; ``fmt`` is ``parquet`` or ``json`` (JSON Lines)."""
-    reader = spark.read.schema(schema)
+def read_table(spark: SparkSession, path: str, schema: StructType | None, fmt: str = "parquet") -> DataFrame:
+    """Read ``path`` with ``schema``; ``fmt`` is ``parquet`` or ``json`` (JSON Lines).
+
+    ``schema=None`` infers the schema, which costs an extra pass over JSON input; declared
+    schemas are the default everywhere in the jobs.
+    """
+    reader = spark.read.schema(schema) if schema is not None else spark.read
     if fmt == "json":
         reader = reader.option("mode", "PERMISSIVE")
     return reader.format(fmt).load(path)

@@ -144,3 +144,13 @@ def test_loan_rates(spark):
     assert loans.loan_tail(df, 2).select("application_id").collect() == [("LP5",), ("LP6",)]
     with pytest.raises(ValueError):
         loans.loan_segment_rate(df, [("nonsense", "x")])
+
+
+def test_row_helpers(spark):
+    from ledgerline.operators.relational import arg_max, first_rows, last_rows
+
+    df = spark.createDataFrame([(i, i % 3) for i in range(10)], "id long, v long")
+    assert [r.id for r in first_rows(df, 3, [F.asc("id")]).collect()] == [0, 1, 2]
+    assert [r.id for r in last_rows(df, 2, ["id"]).collect()] == [8, 9]
+    assert [(r.v, r.id) for r in last_rows(df, 2, ["v", "id"]).collect()] == [(2, 5), (2, 8)]
+    assert arg_max(df, "id", "v").first() == (2, 2)
