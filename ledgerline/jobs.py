@@ -160,7 +160,7 @@ def customer_zip_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
     requests_df = feeds.zip_change(spark, data_dir)
     snapshots.zip_change_rejects(customers, requests_df).write.parquet(f"{out}/rejects")
     updated = snapshots.customer_zip_batch_update(customers, requests_df)
-    return snapshots.publish_snapshot(spark, "customers_zip_updated", updated, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, "customer_snapshot", updated, f"{out}/tables")
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +174,7 @@ def customer_zip_update(spark: SparkSession, data_dir: str) -> DataFrame:
     out = work_path(spark, "customer_zip_update")
     customers = _customers(spark, data_dir)
     updated = requests.apply_zip_update(customers, EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4, EXAMPLE_NEW_ZIP)
-    saved = snapshots.publish_snapshot(spark, "customers_zip_changed", updated, f"{out}/tables")
+    saved = snapshots.publish_snapshot(spark, "customer_snapshot", updated, f"{out}/tables")
     return requests.customer_account_lookup(saved, EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4)
 
 
