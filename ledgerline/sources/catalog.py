@@ -69,7 +69,7 @@ def write_snapshot(spec: TableSpec, path: str) -> str:
 def point_table(spark: SparkSession, name: str, path: str, partitioned: bool, database: str | None = None) -> None:
     """Create or repoint catalog table ``name`` at snapshot folder ``path``."""
     qname = qualified_name(spark, name, database)
-    exists = spark.catalog.tableExists(name, database or spark.catalog.currentDatabase())
+    exists = spark.catalog.tableExists(f"{database or spark.catalog.currentDatabase()}.{name}")
     if exists:
         spark.sql(f"ALTER TABLE {qname} SET LOCATION '{path}'")
     else:
