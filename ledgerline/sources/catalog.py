@@ -70,9 +70,14 @@ def point_table(spark: SparkSession, name: str, path: str, partitioned: bool, da
     """Create or repoint catalog table ``name`` at snapshot folder ``path``."""
     qname = qualified_name(spark, name, database)
     exists = spark.catalog.tableExists(f"{database or spark.catalog.currentDatabase()}.{name}")
-    if exists:
+    if exists and not partitioned:
         spark.sql(f"ALTER TABLE {qname} SET LOCATION '{path}'")
     else:
+        # A partitioned table keeps its old partitions registered at their old paths when only
+        # its location moves, so it is re-created instead. Both are external tables: dropping
+        # one removes catalog entries only, never files.
+        if exists:
+            spark.sql(f"DROP TABLE {qname}")
         spark.sql(f"CREATE TABLE {qname} USING parquet LOCATION '{path}'")
     if partitioned:
         spark.sql(f"ALTER TABLE {qname} RECOVER PARTITIONS")

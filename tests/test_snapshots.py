@@ -142,3 +142,15 @@ def test_publishing_ignores_temporary_views_of_the_same_name(spark, sf0001):
     finally:
         spark.catalog.dropTempView("branches")
         spark.catalog.dropTempView("transactions")
+
+
+def test_republished_partitioned_table_shows_only_the_new_version(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    old = spark.createDataFrame([(1, 2020, 1), (2, 2020, 2), (3, 2021, 5)], "id long, year int, month int")
+    new = spark.createDataFrame([(7, 2020, 1), (8, 2022, 3)], "id long, year int, month int")
+    publish_tables(spark, {"part_test": TableSpec(old, ("year", "month"))}, root)
+    publish_tables(spark, {"part_test": TableSpec(new, ("year", "month"))}, root)
+    assert sorted(r.id for r in spark.table("part_test").collect()) == [7, 8]
+    # The first version's files are untouched.
+    first = sorted(os.listdir(os.path.join(root, "part_test")))[0]
+    assert spark.read.parquet(os.path.join(root, "part_test", first)).count() == 3
