@@ -107,7 +107,7 @@ def find_contamination(
     Null texts have no words. An item without an id still makes words hit, but is not counted. Repeated
     items count once. Repeated documents and null ids stay; empty tables are fine; other columns are
     ignored. A benchmark larger than ``block_bytes`` is looked for in several passes, which are joined
-    by id and text.
+    by id and text; ``passages`` then lists what each pass found, so its ranges may overlap.
     """
     blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
     if len(blocks) == 1:

@@ -56,7 +56,7 @@ def train(texts: list[bytes | None], toxic: list[int], steps: int = 300, rate: f
                 document.append(d)
     labels, share = np.array(toxic, float), sum(toxic) / max(1, len(toxic))
     if not word or not 0 < share < 1:
-        return Model(math.log((share + 1e-3) / (1 - share + 1e-3)), {})
+        return Model(math.log(share / (1 - share)) if 0 < share < 1 else 30.0 if share else -30.0, {})
     s, w, d = np.array(of_sentence), np.array(word), np.array(document)
     theta = np.zeros(len(words) + 1)
     theta[-1] = math.log(share / (len(d) / len(texts)))
