@@ -66,11 +66,17 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[i
 
 
 def pack_documents(
-    docs: DataFrame, lengths: Sequence[int] = LENGTHS, id_col: str = "doc_id", text_col: str = "text", marks: int = 1
+    docs: DataFrame,
+    lengths: Sequence[int] = LENGTHS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    marks: int = 1,
+    size_col: str | None = None,
 ) -> DataFrame:
-    """A place in a training sequence for every byte of every text, for models that read UTF-8 bytes.
+    """A place in a training sequence for every position of every text.
 
-    Each text is followed by ``marks`` end positions. A text longer than the largest length is cut into
+    Positions are UTF-8 bytes, for models that read bytes. For other models, ``size_col`` names a column
+    with the number of tokens of each text. Each text is followed by ``marks`` end positions. A text longer than the largest length is cut into
     pieces of that length and a rest. Returns ``id_col, piece, start, length, sequence_id, offset,
     sequence_length``: ``piece`` counts from 0, ``start`` is the piece's first position in its text, and
     ``offset`` its place in the sequence.
@@ -80,7 +86,8 @@ def pack_documents(
     other columns are ignored. Pieces are dealt out by hash, and each task packs its own.
     """
     longest = max(lengths)
-    total = (F.coalesce(F.octet_length(docs[text_col]), F.lit(0)) + marks).cast("long")
+    size = F.octet_length(docs[text_col]) if size_col is None else docs[size_col]
+    total = (F.coalesce(size, F.lit(0)) + marks).cast("long")
     sized = docs.select(docs[id_col], total.alias("total")).where("total > 0")
     pieces = sized.withColumn("piece", F.explode(F.sequence(F.lit(0), F.floor((F.col("total") - 1) / longest).cast("int"))))
     start = F.col("piece").cast("long") * longest

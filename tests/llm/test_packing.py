@@ -31,3 +31,4 @@ def test_every_position_has_one_place(make_docs, odd_rows):
     assert sum(r.length for r in placed) > 0.95 * room
     assert pack_documents(make_docs([])).count() == 0
     assert pack_documents(make_docs([(1, None), (2, "ab")]), marks=0).count() == 1
+    assert {r.length for r in pack_documents(make_docs([(1, "abc")]), size_col="n_words").collect()} == {5}
