@@ -18,6 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark import TaskContext
@@ -33,7 +34,7 @@ from ledgerline.session import work_path
 END = b"\n"
 END_HASH = np.uint64(xxhash.xxh64_intdigest(END))
 #: Bytes of text in a block, and behind each share of the questions.
-BLOCK_BYTES, SHARE_BYTES = 8 << 20, 24 << 20
+BLOCK_BYTES, SHARE_BYTES = 6 << 20, 10 << 20
 #: One training document in this many is held out to learn the weights.
 HELD_OUT_PART = 10
 #: Steps in which the logarithms of the estimates are counted for learning, and the mark of a zero.
@@ -94,6 +95,7 @@ class Block:
     def __init__(self, learns: list[bool], body: bytes):
         words = zstandard.decompress(body).split(b" ")
         tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+        del words
         ends = tokens == END_HASH
         self.document = np.cumsum(ends) - ends
         self.learns = np.array(learns, bool)
@@ -142,12 +144,13 @@ def _answer(asked: DataFrame) -> DataFrame:
     """The totals of the words and pairs that each block asked for; once per share, also its number of distinct ones and their sum."""
 
     def add_up(table: pa.Table) -> pa.Table:
-        keys, counts = table.column("keys").to_pylist(), table.column("counts").to_pylist()
-        lengths = [len(k) // 8 for k in keys]
-        _, place = np.unique(np.frombuffer(b"".join(keys), np.uint64), return_inverse=True)
-        totals = np.bincount(place, np.frombuffer(b"".join(counts), np.uint32)).astype(np.uint64)
+        lengths = pc.binary_length(table.column("keys")).to_numpy() // 8
         cuts = np.cumsum([0, *lengths]).tolist()
-        rest = [0] * (len(keys) - 1)
+        keys, counts = (b"".join(table.column(c).to_pylist()) for c in ("keys", "counts"))
+        _, place = np.unique(np.frombuffer(keys, np.uint64), return_inverse=True)
+        totals = np.bincount(place, np.frombuffer(counts, np.uint32)).astype(np.uint64)
+        del keys, counts
+        rest = [0] * (len(lengths) - 1)
         columns = {
             "share": table.column("share"),
             "block": table.column("block"),
