@@ -2,14 +2,18 @@
 
     python -m ledgerline full_refresh /data/feeds
     python -m ledgerline top_customers /data/feeds --out /data/reports/top_customers
+    python -m ledgerline monthly_bill /data/feeds --set credit_card_no=4210653310061055 month=3 year=2022
 
+``--set`` gives the job's own parameters. ``--format json`` reads the feeds from JSON Lines.
 Without ``--out`` the first rows are printed; with it the whole result is written as Parquet.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -28,6 +32,18 @@ def available_jobs() -> dict:
     return found
 
 
+def parameters(job: Callable, settings: list[str]) -> dict[str, object]:
+    """``name=value`` settings as arguments of ``job``, with the types of its defaults."""
+    allowed = {k: p for k, p in inspect.signature(job).parameters.items() if p.default is not inspect.Parameter.empty}
+    found = {}
+    for setting in settings:
+        name, equals, value = setting.partition("=")
+        if not equals or name not in allowed:
+            raise ValueError(f"not a parameter of {job.__name__}: {setting!r}; it has {', '.join(allowed) or 'none'}")
+        found[name] = int(value) if isinstance(allowed[name].default, int) else value
+    return found
+
+
 def main(argv: list[str] | None = None) -> int:
     registry = available_jobs()
     parser = argparse.ArgumentParser(prog="ledgerline", description="Run one ledgerline job.")
@@ -35,9 +51,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir", help="folder holding <feed>.parquet for each raw feed")
     parser.add_argument("--out", help="write the result here as Parquet instead of printing it")
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
+    parser.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="parameters of the job")
+    parser.add_argument("--format", choices=("parquet", "json"), default="parquet", help="format of the feeds")
     args = parser.parse_args(argv)
+    given = parameters(registry[args.job], args.set)
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.data_dir)
+    spark.conf.set("ledgerline.feed.format", args.format)
+    result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -7,7 +7,12 @@ pushed-down filters; JSON Lines is accepted for feeds delivered as text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerline import schemas
@@ -27,20 +32,51 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None, fmt: s
     ``schema=None`` infers the schema, which costs an extra pass over JSON input; declared
     schemas are the default everywhere in the jobs.
     """
+    if fmt == "json" and schema is not None:
+        rows = json_rows(spark, path, schema)
+        complain = F.raise_error(F.concat(F.lit("not a record of the feed: "), F.col("line")))
+        return rows.filter(F.when(F.col("bad"), complain.cast("boolean")).otherwise(True)).select("record.*")
     reader = spark.read.schema(schema) if schema is not None else spark.read
-    if fmt == "json":
-        reader = reader.option("mode", "PERMISSIVE")
     return reader.format(fmt).load(path)
 
 
-def feed_path(data_dir: str, name: str) -> str:
-    """Location of feed ``name`` in a folder holding one ``<name>.parquet`` per feed."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def _has_key(name: str) -> Callable[[Column], Column]:
+    """Whether a map entry has the key ``name``, ignoring case."""
+    return lambda entry: F.lower(entry["key"]) == name.lower()
+
+
+def json_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Every line of a JSON Lines feed as ``line``, ``record`` and whether it is ``bad``.
+
+    Keys match the schema's names ignoring case. A line is bad if it isn't a JSON object, has none of
+    the names, or holds a value that doesn't fit its column's type; blank lines are left out.
+    """
+    lines = spark.read.text(path).filter("trim(value) != ''").select(F.col("value").alias("line"))
+    fields = F.map_entries(F.from_json("line", "map<string,string>"))
+    lines = lines.withColumn("fields", fields)
+    texts = {
+        f.name: F.try_element_at(F.filter("fields", _has_key(f.name)), F.lit(1))["value"]
+        for f in schema.fields
+    }
+    values = {f.name: texts[f.name].try_cast(f.dataType) for f in schema.fields}
+    misfits = [texts[n].isNotNull() & values[n].isNull() for n in texts]
+    known = F.exists("fields", lambda e: F.lower(e["key"]).isin([n.lower() for n in texts]))
+    bad = ~F.coalesce(known, F.lit(False)) | reduce(or_, misfits)
+    return lines.select("line", F.struct(*[v.alias(n) for n, v in values.items()]).alias("record"), bad.alias("bad"))
+
+
+def feed_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Location of feed ``name`` in a folder holding one ``<name>.parquet`` or ``<name>.json`` per feed."""
+    return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The raw feed ``name`` from ``data_dir`` with its declared schema."""
-    return read_table(spark, feed_path(data_dir, name), FEED_SCHEMAS[name])
+    """The raw feed ``name`` from ``data_dir`` with its declared schema.
+
+    Feeds are Parquet, unless the setting ``ledgerline.feed.format`` says ``json``.
+    """
+    fmt = spark.conf.get("ledgerline.feed.format", "parquet")
+    return read_table(spark, feed_path(data_dir, name, fmt), FEED_SCHEMAS[name], fmt)
 
 
 def branch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
