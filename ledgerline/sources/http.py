@@ -50,6 +50,6 @@ def _fetcher(timeout: float):
     return fetch_pages
 
 
-def fetch_pages(urls: DataFrame, timeout: float = 30.0) -> DataFrame:
-    """GET every ``page_url`` of ``urls``; one row per fetch in the loan-page layout."""
-    return urls.select("page_url").mapInPandas(_fetcher(timeout), PAGE_SCHEMA)
+def fetch_pages(urls: DataFrame, timeout: float = 30.0, parallel: int = 16) -> DataFrame:
+    """GET every ``page_url`` of ``urls``, dealt out to ``parallel`` tasks; one row per fetch in the loan-page layout."""
+    return urls.select("page_url").repartition(parallel).mapInPandas(_fetcher(timeout), PAGE_SCHEMA)
