@@ -14,8 +14,8 @@ from ledgerline.schemas import MONEY
 
 ColumnOrName = Column | str
 
-# Pattern of the feeds' ISO-8601 timestamps, with milliseconds and a UTC offset.
-ISO_OFFSET_PATTERN = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
+# The end of an ISO-8601 time that says its offset from UTC.
+ISO_OFFSET = r"[T ][0-9:.]+ ?(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 
 def _col(c: ColumnOrName) -> Column:
@@ -74,7 +74,7 @@ def date_key(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Colu
 
 def calendar_date(year: ColumnOrName, month: ColumnOrName, day: ColumnOrName) -> Column:
     """The calendar date of the parts; null when a part is null or the date does not exist."""
-    y, m, d = (_col(x).cast("int") for x in (year, month, day))
+    y, m, d = (_col(x).try_cast("int") for x in (year, month, day))
     # Checked arithmetically (no text round trip): the month's last day bounds the day. The
     # conjunction stops at the first false test, so make_date only sees valid years and months.
     month_days = F.dayofmonth(F.last_day(F.make_date(y, m, F.lit(1))))
@@ -89,7 +89,7 @@ def money(c: ColumnOrName) -> Column:
 
 def iso_instant(c: ColumnOrName) -> Column:
     """ISO-8601 text with an offset, read as an instant; null when it does not parse."""
-    return F.try_to_timestamp(_col(c), F.lit(ISO_OFFSET_PATTERN))
+    return F.when(_col(c).rlike(ISO_OFFSET), _col(c).try_cast("timestamp"))
 
 
 def fold_type(c: ColumnOrName) -> Column:

@@ -4,14 +4,17 @@
 job reads the whole feeds it needs, so its work grows with them, and returns a DataFrame; jobs
 that publish write their tables under the session's shared checkpoint folder first.
 
-Parameterised requests run with the example parameters below; call the functions in
-``ledgerline.plans`` directly for other values.
+Requests take their parameters as keyword arguments, which default to the examples below. The snapshot
+and ZIP jobs take ``stored``, the name of a catalog table that they build on and publish again; without
+it they start from the feed alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ledgerline.functions.columns import calendar_date
 from ledgerline.plans import (
     cleaning,
     estimates,
@@ -29,6 +32,7 @@ from ledgerline.plans import (
 )
 from ledgerline.session import work_path
 from ledgerline.sources import feeds
+from ledgerline.sources.catalog import check_name, qualified_name
 
 # Example parameters of the requests.
 EXAMPLE_FIRST_NAME = "norulsel"
@@ -74,6 +78,24 @@ def _txn(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.distinct_clean_transactions(feeds.card_txn(spark, data_dir), columns or None)
 
 
+def _txn_matching(spark: SparkSession, data_dir: str, condition: Column, *columns: str) -> DataFrame:
+    """Distinct cleaned transactions of which some delivery meets ``condition``.
+
+    The condition is pushed into a scan that finds their ids, and only deliveries of those are
+    de-duplicated. The chosen delivery itself may fail the condition, so callers filter again.
+    """
+    raw = feeds.card_txn(spark, data_dir)
+    ids = raw.filter(condition).select("transaction_id").distinct()
+    return cleaning.distinct_clean_transactions(raw.join(ids, "transaction_id", "left_semi"), columns or None)
+
+
+def _stored(spark: SparkSession, table: str | None) -> DataFrame | None:
+    """The stored snapshot ``table``, if it is named and exists."""
+    if not table or not spark.catalog.tableExists(f"{spark.catalog.currentDatabase()}.{check_name(table)}"):
+        return None
+    return spark.table(qualified_name(spark, table))
+
+
 def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current customers carrying only ``columns`` besides the SSN (all when none are named)."""
     return cleaning.current_customers(feeds.customer_feed(spark, data_dir), columns or None)
@@ -139,28 +161,28 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- snapshots ---------------------------------------------------------------------------------
 
 
-def branch_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def branch_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per branch, merged from the feed by latest update."""
     out = work_path(spark, "branch_snapshot")
-    merged = snapshots.branch_snapshot(feeds.branch_feed(spark, data_dir))
-    return snapshots.publish_snapshot(spark, "branch_snapshot", merged, f"{out}/tables")
+    merged = snapshots.branch_snapshot(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
+    return snapshots.publish_snapshot(spark, stored or "branch_snapshot", merged, f"{out}/tables")
 
 
-def customer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per customer, merged from the feed by latest update."""
     out = work_path(spark, "customer_snapshot")
-    merged = snapshots.customer_snapshot(feeds.customer_feed(spark, data_dir))
-    return snapshots.publish_snapshot(spark, "customer_snapshot", merged, f"{out}/tables")
+    merged = snapshots.customer_snapshot(feeds.customer_feed(spark, data_dir), _stored(spark, stored))
+    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", merged, f"{out}/tables")
 
 
-def customer_zip_batch_update(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_zip_batch_update(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Current customers with queued ZIP changes applied, saved as a new snapshot."""
     out = work_path(spark, "customer_zip_batch_update")
-    customers = _customers(spark, data_dir)
+    customers = _stored(spark, stored) or _customers(spark, data_dir)
     requests_df = feeds.zip_change(spark, data_dir)
     snapshots.zip_change_rejects(customers, requests_df).write.parquet(f"{out}/rejects")
     updated = snapshots.customer_zip_batch_update(customers, requests_df)
-    return snapshots.publish_snapshot(spark, "customer_snapshot", updated, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, f"{out}/tables")
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,65 +191,93 @@ def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.zip_change_rejects(customers, feeds.zip_change(spark, data_dir))
 
 
-def customer_zip_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The example customer's records after a ZIP change, read back from the saved snapshot."""
+def customer_zip_update(
+    spark: SparkSession,
+    data_dir: str,
+    first_name: str = EXAMPLE_FIRST_NAME,
+    ssn_last4: str = EXAMPLE_SSN_LAST4,
+    new_zip: str = EXAMPLE_NEW_ZIP,
+    stored: str | None = None,
+) -> DataFrame:
+    """A customer's records after a ZIP change, read back from the saved snapshot."""
     out = work_path(spark, "customer_zip_update")
-    customers = _customers(spark, data_dir)
-    updated = requests.apply_zip_update(customers, EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4, EXAMPLE_NEW_ZIP)
-    saved = snapshots.publish_snapshot(spark, "customer_snapshot", updated, f"{out}/tables")
-    return requests.customer_account_lookup(saved, EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4)
+    customers = _stored(spark, stored) or _customers(spark, data_dir)
+    updated = requests.apply_zip_update(customers, first_name, ssn_last4, new_zip)
+    saved = snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, f"{out}/tables")
+    return requests.customer_account_lookup(saved, first_name, ssn_last4)
 
 
 # --- requests ----------------------------------------------------------------------------------
 
 
-def customer_account_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_account_lookup(
+    spark: SparkSession, data_dir: str, first_name: str = EXAMPLE_FIRST_NAME, ssn_last4: str = EXAMPLE_SSN_LAST4
+) -> DataFrame:
     """Account details of customers matching a first name and SSN suffix."""
-    return requests.customer_account_lookup(_customers(spark, data_dir), EXAMPLE_FIRST_NAME, EXAMPLE_SSN_LAST4)
+    return requests.customer_account_lookup(_customers(spark, data_dir), first_name, ssn_last4)
 
 
-def customers_by_ssn_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
+def customers_by_ssn_suffix(spark: SparkSession, data_dir: str, ssn_last4: str = EXAMPLE_SSN_LAST4) -> DataFrame:
     """Customers whose SSN ends in four given digits."""
-    return requests.customers_by_ssn_suffix(_customers(spark, data_dir), EXAMPLE_SSN_LAST4)
+    return requests.customers_by_ssn_suffix(_customers(spark, data_dir), ssn_last4)
 
 
-def monthly_bill(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_bill(
+    spark: SparkSession,
+    data_dir: str,
+    credit_card_no: str = EXAMPLE_CARD,
+    month: int = EXAMPLE_MONTH,
+    year: int = EXAMPLE_YEAR,
+) -> DataFrame:
     """Line items of one card for one month."""
-    return requests.monthly_bill(_txn(spark, data_dir, *BILL_COLUMNS), EXAMPLE_CARD, EXAMPLE_MONTH, EXAMPLE_YEAR)
+    wanted = (F.col("credit_card_no") == credit_card_no.strip()) & (F.col("year") == year) & (F.col("month") == month)
+    return requests.monthly_bill(_txn_matching(spark, data_dir, wanted, *BILL_COLUMNS), credit_card_no, month, year)
 
 
-def transactions_between_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_between_dates(
+    spark: SparkSession,
+    data_dir: str,
+    credit_card_no: str = EXAMPLE_CARD,
+    start: str = EXAMPLE_START,
+    end: str = EXAMPLE_END,
+) -> DataFrame:
     """One card's transactions between two dates with branch names, in statement order."""
     return requests.transactions_between_dates(
-        _txn(spark, data_dir, *STATEMENT_COLUMNS),
+        _txn_matching(spark, data_dir, F.col("credit_card_no") == credit_card_no.strip(), *STATEMENT_COLUMNS),
         _customers(spark, data_dir, "credit_card_no"),
         _branches(spark, data_dir, "branch_name"),
-        EXAMPLE_CARD,
-        EXAMPLE_START,
-        EXAMPLE_END,
+        credit_card_no,
+        start,
+        end,
     )
 
 
-def transactions_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+def transactions_by_zip(
+    spark: SparkSession,
+    data_dir: str,
+    zip_code: str = EXAMPLE_ZIP,
+    month: int = EXAMPLE_ZIP_MONTH,
+    year: int = EXAMPLE_ZIP_YEAR,
+) -> DataFrame:
     """A month's transactions by residents of one ZIP code, latest day first."""
     return requests.transactions_by_zip(
-        _txn(spark, data_dir, *CARD_DAY_COLUMNS),
+        _txn_matching(spark, data_dir, (F.col("year") == year) & (F.col("month") == month), *CARD_DAY_COLUMNS),
         _customers(spark, data_dir, "credit_card_no", "cust_zip"),
-        EXAMPLE_ZIP,
-        EXAMPLE_ZIP_MONTH,
-        EXAMPLE_ZIP_YEAR,
+        zip_code,
+        month,
+        year,
     )
 
 
-def totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_by_type(spark: SparkSession, data_dir: str, transaction_type: str = EXAMPLE_TYPE) -> DataFrame:
     """Count and total of one transaction type."""
-    return requests.totals_by_type(_txn(spark, data_dir, *TYPE_AMOUNT), EXAMPLE_TYPE)
+    return requests.totals_by_type(_txn(spark, data_dir, *TYPE_AMOUNT), transaction_type)
 
 
-def totals_by_branch_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def totals_by_branch_state(spark: SparkSession, data_dir: str, state: str = EXAMPLE_STATE) -> DataFrame:
     """Count and total of transactions processed by one state's branches."""
     txn = _txn(spark, data_dir, *BRANCH_AMOUNT)
-    return requests.totals_by_branch_state(txn, _branches(spark, data_dir, "branch_state"), EXAMPLE_STATE)
+    return requests.totals_by_branch_state(txn, _branches(spark, data_dir, "branch_state"), state)
 
 
 def transaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,7 +469,8 @@ def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with a missing or impossible date."""
-    return quality.invalid_transaction_dates(_txn(spark, data_dir, *DATE_PARTS))
+    invalid = calendar_date(*DATE_PARTS).isNull()
+    return quality.invalid_transaction_dates(_txn_matching(spark, data_dir, invalid, *DATE_PARTS))
 
 
 # --- estimates, identities, model --------------------------------------------------------------

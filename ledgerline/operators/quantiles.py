@@ -24,6 +24,12 @@ def interpolation_ranks(n: int, probability: float) -> tuple[int, int, float]:
     return lo + 1, math.ceil(h) + 1, h - lo
 
 
+def _bucket(name: str, low: int, high: int, width: int) -> Column:
+    """The bucket of a value between ``low`` and ``high``, in integers throughout."""
+    value = f"`{name}`" if high - low < 1 << 62 else f"cast(`{name}` as decimal(20,0))"  # no overflow
+    return F.expr(f"({value} - ({low})) div {width}")
+
+
 def order_statistics(
     df: DataFrame,
     columns: Mapping[str, Column],
@@ -49,8 +55,7 @@ def order_statistics(
         cells = []
         for i, (name, lo, hi) in enumerate(intervals):
             w = widths[(name, lo, hi)]
-            c = F.col(name)
-            bucket = F.when(c.between(lo, hi), F.floor((c - F.lit(lo)) / F.lit(w)))
+            bucket = F.when(F.col(name).between(lo, hi), _bucket(name, lo, hi, w))
             cells.append(F.struct(F.lit(i).alias("iv"), bucket.cast("long").alias("bucket")))
         counts = (
             values.select(F.explode(F.array(*cells)).alias("cell"))

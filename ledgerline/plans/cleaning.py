@@ -69,7 +69,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         derived["transaction_value"] = C.money("transaction_value")
     for part in ("year", "month", "day"):
         if part in cols:
-            derived[part] = F.col(part).cast("int")
+            derived[part] = F.col(part).try_cast("int")
     if {"year", "month", "day"} <= cols:
         derived["timeid"] = C.date_key("year", "month", "day")
         derived["transaction_date"] = C.calendar_date("year", "month", "day")
@@ -126,11 +126,19 @@ def current_customers(customer_feed: DataFrame, columns: Sequence[str] | None =
 
 # --- loan pages -------------------------------------------------------------------------------
 
-_PAGE_SCHEMA = "array<map<string,string>>"
+# Standard JSON only.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _parsed_body() -> Column:
-    return F.from_json(F.col("body"), _PAGE_SCHEMA)
+    """The objects of a body that is one JSON array, and nothing after it; else null.
+
+    Spark's parser ignores what follows the first value. Inside a further array, that is an error or
+    one more element.
+    """
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT)
+    return F.when(F.size(parsed) == 1, parsed[0])
 
 
 def _usable(parsed: Column) -> Column:
@@ -171,7 +179,8 @@ def loan_applications(pages: DataFrame) -> DataFrame:
     for _, name, dtype in schemas.LOAN_FIELDS:
         value = _field(F.col("_obj"), name.lower())
         if dtype.typeName() == "integer":
-            value = value.try_cast("int")
+            number = value.try_cast("double")  # a whole number may be sent as 1.0
+            value = F.when(number == F.floor(number), number.try_cast("int"))
         out.append(value.alias(name))
     return apps.select(*out)
 

@@ -2,30 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from ledgerline.plans.cleaning import distinct_clean_transactions
 
 
-def smallest_ids(raw_txn: DataFrame, n: int) -> DataFrame:
-    """The n smallest distinct transaction ids.
-
-    ``dense_rank() <= n`` over a global order plans as a partial ``WindowGroupLimit`` in every
-    task, so at most n distinct ids per task (with their repeats) reach the single final task.
-    """
-    ranked = raw_txn.select("transaction_id").withColumn(
-        "_r", F.dense_rank().over(Window.orderBy("transaction_id"))
-    )
-    return ranked.filter(F.col("_r") <= n).select("transaction_id").distinct()
-
-
 def transaction_preview(raw_txn: DataFrame, n: int = 5) -> DataFrame:
     """The n distinct transactions with the smallest ids, cleaned, in id order.
 
-    Only the deliveries of those n ids are de-duplicated: the id list holds at most n rows, so
-    broadcasting it to the scan is bounded whatever the table size.
+    Each task keeps its own n smallest ids, and only the deliveries of the final n are de-duplicated.
     """
-    ids = F.broadcast(smallest_ids(raw_txn, n))
+    ids = raw_txn.select("transaction_id").distinct().orderBy("transaction_id").limit(n)
     subset = raw_txn.join(ids, "transaction_id", "left_semi")
     return distinct_clean_transactions(subset).orderBy("transaction_id")

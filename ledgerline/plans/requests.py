@@ -71,7 +71,7 @@ def parse_bound(value: str | dt.date) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    text = str(value).strip()
+    text = str(value)
     for fmt, pattern in (("%Y%m%d", r"[0-9]{8}"), ("%Y-%m-%d", r"[0-9]{4}-[0-9]{2}-[0-9]{2}")):
         if re.fullmatch(pattern, text):
             return dt.datetime.strptime(text, fmt).date()

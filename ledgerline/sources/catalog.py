@@ -70,12 +70,12 @@ def point_table(spark: SparkSession, name: str, path: str, partitioned: bool, da
     """Create or repoint catalog table ``name`` at snapshot folder ``path``."""
     qname = qualified_name(spark, name, database)
     exists = spark.catalog.tableExists(f"{database or spark.catalog.currentDatabase()}.{name}")
-    if exists and not partitioned:
+    if exists and not partitioned and spark.table(qname).schema == spark.read.parquet(path).schema:
         spark.sql(f"ALTER TABLE {qname} SET LOCATION '{path}'")
     else:
         # A partitioned table keeps its old partitions registered at their old paths when only
         # its location moves, so it is re-created instead. Both are external tables: dropping
-        # one removes catalog entries only, never files.
+        # one removes catalog entries only, never files. The same goes for a table with new columns.
         if exists:
             spark.sql(f"DROP TABLE {qname}")
         spark.sql(f"CREATE TABLE {qname} USING parquet LOCATION '{path}'")
@@ -84,23 +84,41 @@ def point_table(spark: SparkSession, name: str, path: str, partitioned: bool, da
     spark.catalog.refreshTable(qname)
 
 
+def _described(spark: SparkSession, name: str, database: str | None) -> tuple[str, bool] | None:
+    """Where an existing table's files are and whether it is partitioned; None if there is no such table."""
+    if not spark.catalog.tableExists(f"{database or spark.catalog.currentDatabase()}.{name}"):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified_name(spark, name, database)}").collect()
+    told = {r.col_name: r.data_type for r in rows}
+    return told["Location"], "# Partition Information" in told
+
+
 def publish_tables(
     spark: SparkSession,
     tables: Mapping[str, TableSpec],
     root: str,
     database: str | None = None,
 ) -> dict[str, str]:
-    """Write every table as a new snapshot under ``root``, then repoint all of them.
+    """Write every table as a new snapshot under ``root``, then repoint all of them, or none.
 
-    Returns the snapshot folder of each table.
+    If one can't be repointed, all go back to where they were. Returns the snapshot folder of each table.
     """
     version = new_version()
     base = root.rstrip("/")
     paths = {name: write_snapshot(spec, f"{base}/{check_name(name)}/{version}") for name, spec in tables.items()}
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{check_name(database)}` LOCATION '{base}/{database}.db'")
-    for name, path in paths.items():
-        point_table(spark, name, path, bool(tables[name].partition_by), database)
+    before = {name: _described(spark, name, database) for name in paths}
+    try:
+        for name, path in paths.items():
+            point_table(spark, name, path, bool(tables[name].partition_by), database)
+    except Exception:
+        for name, old in before.items():
+            if old:
+                point_table(spark, name, *old, database)
+            else:
+                spark.sql(f"DROP TABLE IF EXISTS {qualified_name(spark, name, database)}")
+        raise
     return paths
 
 

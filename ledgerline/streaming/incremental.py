@@ -94,8 +94,10 @@ class TransactionStreamProcessor:
     def _read(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
         try:
             df = spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        except AnalysisException as e:
+            if e.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # nothing written yet
+                return None
+            raise
         if before is not None:
             df = df.filter(F.col("batch_id") < before)
         return df

@@ -1,7 +1,8 @@
 """Streaming jobs of ``(spark, data_dir)``: stream ``card_txn`` to the end, return the result.
 
-Each run uses a fresh state folder under the session's shared checkpoint folder. The same
-processors run continuously with ``TransactionStreamProcessor.start(..., available_now=False)``.
+A run with ``state_dir`` resumes from the progress and state saved in that folder, and reads only files
+that arrived since. Without it, each run starts afresh under the session's shared checkpoint folder. The
+same processors run continuously with ``TransactionStreamProcessor.start(..., available_now=False)``.
 """
 
 from __future__ import annotations
@@ -15,9 +16,11 @@ from ledgerline.plans.cleaning import current_branches
 from ledgerline.session import checkpoint_root, work_path
 from ledgerline.sources import feeds
 from ledgerline.streaming.incremental import Rollup, TransactionStreamProcessor
-from ledgerline.streaming.sources import transaction_file_stream
+from ledgerline.streaming.sources import feed_stream
 
 LATENESS_DAYS = 4
+#: Files read by one batch, which bounds the work after a backlog.
+FILES_PER_BATCH = 200
 MONEY_SUM = schemas.MONEY_SUM.simpleString()
 
 
@@ -81,50 +84,52 @@ def state_totals_rollup(branches: DataFrame) -> Rollup:
     )
 
 
-def _run(spark: SparkSession, data_dir: str, name: str, **kwargs) -> TransactionStreamProcessor:
-    processor = TransactionStreamProcessor(work_path(spark, name), **kwargs)
-    processor.run_available(transaction_file_stream(spark, data_dir, "card_txn.parquet"))
+def _run(
+    spark: SparkSession, data_dir: str, name: str, state_dir: str | None, **kwargs
+) -> TransactionStreamProcessor:
+    processor = TransactionStreamProcessor(state_dir or work_path(spark, name), **kwargs)
+    processor.run_available(feed_stream(spark, data_dir, FILES_PER_BATCH))
     return processor
 
 
-def transaction_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_incremental_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """The cleaned transaction table built from the stream: first arrival of every id."""
-    processor = _run(spark, data_dir, "transaction_incremental_load", keep_cleaned=True)
+    processor = _run(spark, data_dir, "transaction_incremental_load", state_dir, keep_cleaned=True)
     return processor.table(spark, "transactions").select(*schemas.TRANSACTION_COLUMNS)
 
 
-def stream_dedup_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every transaction once, as first delivered, from the stream."""
-    processor = _run(spark, data_dir, "stream_dedup_transactions")
+    processor = _run(spark, data_dir, "stream_dedup_transactions", state_dir)
     return processor.table(spark, "first_arrivals").select(*schemas.RAW_TRANSACTION.fieldNames())
 
 
-def stream_totals_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_totals_by_type(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running count and total per transaction type from the stream."""
-    processor = _run(spark, data_dir, "stream_totals_by_type", rollups=[type_totals_rollup()])
+    processor = _run(spark, data_dir, "stream_totals_by_type", state_dir, rollups=[type_totals_rollup()])
     return processor.totals(spark, "type_totals")
 
 
-def stream_card_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_card_month_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running statement totals per card and month from the stream."""
-    processor = _run(spark, data_dir, "stream_card_month_totals", rollups=[card_month_rollup()])
+    processor = _run(spark, data_dir, "stream_card_month_totals", state_dir, rollups=[card_month_rollup()])
     return processor.totals(spark, "card_month")
 
 
-def stream_state_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running count and total per branch state from the stream."""
     branches = current_branches(feeds.branch_feed(spark, data_dir), ["branch_state"])
-    processor = _run(spark, data_dir, "stream_state_totals", rollups=[state_totals_rollup(branches)])
+    processor = _run(spark, data_dir, "stream_state_totals", state_dir, rollups=[state_totals_rollup(branches)])
     return processor.totals(spark, "state_totals")
 
 
-def stream_daily_branch_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_branch_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """On-time totals per day and branch from the stream (days close after four days)."""
-    processor = _run(spark, data_dir, "stream_daily_branch_totals", daily_lateness_days=LATENESS_DAYS)
+    processor = _run(spark, data_dir, "stream_daily_branch_totals", state_dir, daily_lateness_days=LATENESS_DAYS)
     return processor.totals(spark, "daily_branch")
 
 
-def stream_late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Transactions that arrived too late for the daily totals."""
-    processor = _run(spark, data_dir, "stream_late_transactions", daily_lateness_days=LATENESS_DAYS)
+    processor = _run(spark, data_dir, "stream_late_transactions", state_dir, daily_lateness_days=LATENESS_DAYS)
     return processor.table(spark, "late")

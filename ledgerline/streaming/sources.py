@@ -7,6 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.schemas import RAW_TRANSACTION
 
 
+def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The ``card_txn`` feed of ``data_dir`` as a stream, be it one file or a folder that gains part files."""
+    name = "card_txn.parquet"
+    files = spark.read.schema(RAW_TRANSACTION).parquet(f"{data_dir}/{name}").inputFiles()
+    if files and f"/{name}/" not in files[0]:
+        return transaction_file_stream(spark, data_dir, name, max_files_per_trigger)
+    return transaction_file_stream(spark, f"{data_dir}/{name}", max_files_per_trigger=max_files_per_trigger)
+
+
 def transaction_file_stream(
     spark: SparkSession,
     folder: str,
