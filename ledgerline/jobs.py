@@ -168,6 +168,13 @@ def branch_snapshot(spark: SparkSession, data_dir: str, stored: str | None = Non
     return snapshots.publish_snapshot(spark, stored or "branch_snapshot", merged, f"{out}/tables")
 
 
+def branch_snapshot_history(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
+    """Every version of each branch with the period in which it was current, published as a table."""
+    out = work_path(spark, "branch_snapshot_history")
+    merged = snapshots.branch_history(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
+    return snapshots.publish_snapshot(spark, stored or "branch_snapshot_history", merged, f"{out}/tables")
+
+
 def customer_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per customer, merged from the feed by latest update."""
     out = work_path(spark, "customer_snapshot")
@@ -467,6 +474,11 @@ def shared_card_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.shared_card_report(_customers(spark, data_dir, "credit_card_no"), feeds.card_txn(spark, data_dir))
 
 
+def card_spend_anomalies(spark: SparkSession, data_dir: str, factor: int = 10, history: int = 30) -> DataFrame:
+    """Days on which a card spends a multiple of its usual daily spend."""
+    return quality.card_spend_anomalies(_txn(spark, data_dir, *CARD_DAY_COLUMNS), factor, history)
+
+
 def invalid_transaction_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions with a missing or impossible date."""
     invalid = calendar_date(*DATE_PARTS).isNull()

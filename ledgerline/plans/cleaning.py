@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import columns as C
 from ledgerline.operators.dedup import distinct_transactions, first_per_key, latest_version
+from ledgerline.sources.feeds import STRICT_JSON
 
 
 def clean_branches(raw: DataFrame, pad_zip: bool = False) -> DataFrame:
@@ -126,10 +127,6 @@ def current_customers(customer_feed: DataFrame, columns: Sequence[str] | None =
 
 # --- loan pages -------------------------------------------------------------------------------
 
-# Standard JSON only.
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
-
 def _parsed_body() -> Column:
     """The objects of a body that is one JSON array, and nothing after it; else null.
 
@@ -137,7 +134,7 @@ def _parsed_body() -> Column:
     one more element.
     """
     wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    parsed = F.from_json(wrapped, "array<array<map<string,string>>>", _STRICT)
+    parsed = F.from_json(wrapped, "array<array<map<string,string>>>", STRICT_JSON)
     return F.when(F.size(parsed) == 1, parsed[0])
 
 

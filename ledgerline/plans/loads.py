@@ -8,12 +8,17 @@ prune to the folders they need; one rebalancing shuffle sizes those files.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.plans import cleaning
 from ledgerline.sources import csv as csv_sink
+from ledgerline.sources import feeds
 from ledgerline.sources.catalog import TableSpec, publish_tables, qualified_name
 from ledgerline.sources.http import fetch_pages
 
@@ -132,3 +137,24 @@ def load_loans_from_urls(spark: SparkSession, urls: DataFrame, pages_dir: str, r
     """Fetch loan pages on the executors, save them once, then load them as ``loan_load`` does."""
     fetch_pages(urls).write.mode("errorifexists").parquet(pages_dir)
     return loan_load(spark, spark.read.parquet(pages_dir), root, quarantine_dir=f"{pages_dir}_quarantine")
+
+
+def json_feed_load(spark: SparkSession, feed_paths: Mapping[str, str], out: str) -> DataFrame:
+    """Load feeds from JSON Lines into ``<out>/<feed>.parquet``, with bad lines kept under ``<out>/rejected``.
+
+    ``feed_paths`` gives the files of each feed. The folder ``out`` can then serve as the data folder of all
+    jobs. Returns ``feed, lines, loaded_rows, loaded_values, rejected_lines``; values are those not null.
+    """
+    reports = []
+    for feed, path in feed_paths.items():
+        schema = feeds.FEED_SCHEMAS[feed]
+        rows = feeds.json_rows(spark, path, schema)
+        rows.filter("not bad").select("record.*").write.parquet(f"{out}/{feed}.parquet")
+        rows.filter("bad").select("line").write.text(f"{out}/rejected/feed={feed}")
+        loaded = spark.read.schema(schema).parquet(f"{out}/{feed}.parquet")
+        values = reduce(add, [F.count(c) for c in loaded.columns])
+        rejected = spark.read.text(f"{out}/rejected/feed={feed}").agg(F.count("value").alias("rejected_lines"))
+        counted = loaded.agg(F.count(F.lit(1)).alias("loaded_rows"), values.alias("loaded_values"))
+        lines = spark.read.text(path).filter("trim(value) != ''").agg(F.count("value").alias("lines"))
+        reports.append(lines.join(counted).join(rejected).select(F.lit(feed).alias("feed"), "*"))  # one row each
+    return reduce(DataFrame.unionByName, reports)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import columns as C
 from ledgerline.operators.dedup import first_per_key
+from ledgerline.operators.relational import money_total
 from ledgerline.plans.cleaning import clean_transactions
 
 
@@ -104,3 +106,27 @@ def invalid_transaction_dates(transactions: DataFrame) -> DataFrame:
         F.col("day").cast("int").alias("day"),
         F.when(missing, F.lit("missing_part")).otherwise(F.lit("impossible_date")).alias("reason"),
     )
+
+
+def card_spend_anomalies(transactions: DataFrame, factor: int = 10, history: int = 30) -> DataFrame:
+    """Days on which a card spends over ``factor`` times the exact median of its last ``history`` spending days.
+
+    Only positive amounts count. A card's first spending day has no median and is never listed. Amounts are
+    summed per card and day first, so a busy card brings one row per day to its window.
+    """
+    daily = (
+        transactions.filter((F.col("transaction_value") > 0) & F.col("transaction_date").isNotNull())
+        .groupBy("credit_card_no", "transaction_date")
+        .agg(money_total().alias("spend"))
+    )
+    before = Window.partitionBy("credit_card_no").orderBy("transaction_date").rowsBetween(-history, -1)
+    n = F.size("_past")
+    middle = [F.try_element_at("_past", F.floor((n + k) / 2).cast("int")) for k in (1, 2)]
+    median = ((middle[0] + middle[1]) * F.lit(Decimal("0.5"))).cast("decimal(29,3)")
+    return (
+        daily.withColumn("_past", F.array_sort(F.collect_list("spend").over(before)))
+        .filter(n > 0)
+        .withColumn("trailing_median", median)
+        .filter(F.col("spend") > F.col("trailing_median") * F.lit(factor))
+        .select("credit_card_no", "transaction_date", "spend", "trailing_median", n.alias("history_days"))
+    )

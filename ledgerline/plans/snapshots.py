@@ -9,7 +9,7 @@ feed in several batches therefore gives the same snapshot as one run over all of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -40,6 +40,26 @@ def customer_snapshot(raw_customers: DataFrame, stored: DataFrame | None = None)
     return merge_latest(stored, cleaning.clean_customers(raw_customers), "ssn", schemas.CUSTOMER_COLUMNS)
 
 
+def branch_history(raw_branches: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Every version of each branch with the period in which it was current.
+
+    A version is a branch code and the instant of its ``last_updated``. Versions of the ``stored`` history
+    stay, and one that arrives late takes its place between them, so the order of merges doesn't matter.
+    """
+    cleaned = cleaning.clean_branches(raw_branches).select(*schemas.BRANCH_COLUMNS)
+    merged = cleaned.withColumns({"valid_from": C.iso_instant("last_updated"), "_stored": F.lit(0)})
+    if stored is not None:
+        known = stored.select(*schemas.BRANCH_COLUMNS, "valid_from").withColumn("_stored", F.lit(1))
+        merged = known.unionByName(merged)
+    versions = first_per_key(merged, ["branch_code", "valid_from"], [F.col("_stored").desc()], ["_stored"])
+    later = F.lead("valid_from").over(Window.partitionBy("branch_code").orderBy(F.asc_nulls_first("valid_from")))
+    return (
+        versions.select(*schemas.BRANCH_COLUMNS, "valid_from")
+        .withColumn("valid_to", later)
+        .withColumn("is_current", F.col("valid_to").isNull())
+    )
+
+
 def publish_snapshot(spark: SparkSession, name: str, snapshot: DataFrame, root: str) -> DataFrame:
     """Write the snapshot as a new version of table ``name`` and return it read back."""
     return publish_table(spark, name, snapshot, root)

@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 
 from ledgerline import schemas
 
+#: Parser options that accept standard JSON only.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 FEED_SCHEMAS: dict[str, StructType] = {
     "branch_feed": schemas.RAW_BRANCH,
     "customer_feed": schemas.RAW_CUSTOMER,
@@ -52,7 +55,9 @@ def json_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     the names, or holds a value that doesn't fit its column's type; blank lines are left out.
     """
     lines = spark.read.text(path).filter("trim(value) != ''").select(F.col("value").alias("line"))
-    fields = F.map_entries(F.from_json("line", "map<string,string>"))
+    # Inside an array, anything after the object is an error or one more element.
+    parsed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<map<string,string>>", STRICT_JSON)
+    fields = F.when(F.size(parsed) == 1, F.map_entries(parsed[0]))
     lines = lines.withColumn("fields", fields)
     texts = {
         f.name: F.try_element_at(F.filter("fields", _has_key(f.name)), F.lit(1))["value"]
