@@ -116,10 +116,12 @@ def count_tokens(
     counts as empty: 0 bytes, 0 tokens. Repeated rows and null ids stay; an empty table gives an
     empty result; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.load(model_path))
+    vocabulary = Vocabulary.load(model_path)
+    parts = (vocabulary.ranks, vocabulary.characters, vocabulary.by_word)
+    shared = docs.sparkSession.sparkContext.broadcast(parts)
 
     def measure():
-        counts = WordCounts(shared.value)
+        counts = WordCounts(Vocabulary(*shared.value))
 
         def of_text(text: str | None) -> tuple[int, int, bool]:
             tokens = counts.of_text(text or "")

@@ -106,14 +106,19 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     sentences to blame, in characters of the text. A text without words, null or not, scores 0. Repeated
     rows and null ids stay; an empty table gives an empty result; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights))
 
-    def of_text(text: bytes | None) -> tuple:
-        chance, offending = score(text, shared.value)
-        return chance, int(chance >= 0.5), [{"start": a, "end": b, "score": p} for a, b, p in offending]
+    def measure():
+        known = Model(*shared.value)
+
+        def of_text(text: bytes | None) -> tuple:
+            chance, offending = score(text, known)
+            return chance, int(chance >= 0.5), [{"start": a, "end": b, "score": p} for a, b, p in offending]
+
+        return of_text
 
     span = StructType([StructField("start", LongType()), StructField("end", LongType()), StructField("score", DoubleType())])
     fields = StructType(
         [StructField("score", DoubleType()), StructField("predicted", IntegerType()), StructField("offending", ArrayType(span))]
     )
-    return per_text(docs, [id_col], text_col, lambda: of_text, fields, raw=True)
+    return per_text(docs, [id_col], text_col, measure, fields, raw=True)
