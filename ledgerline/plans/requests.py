@@ -2,7 +2,7 @@
 
 Parameters are bound as literal values in column expressions, never pasted into SQL text, so
 a quote or ``OR`` in a name matches literally. ``transactions`` arguments are distinct, cleaned
-transactions (see ``ledgerline.plans.tables``); ``customers`` and ``branches`` are the current
+transactions (see ``ledgerline.plans.cleaning``); ``customers`` and ``branches`` are the current
 snapshots, one row per SSN and per branch code.
 """
 
