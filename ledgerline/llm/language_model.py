@@ -38,7 +38,7 @@ BLOCK_BYTES, SHARE_BYTES = 6 << 20, 10 << 20
 #: One training document in this many is held out to learn the weights.
 HELD_OUT_PART = 10
 #: Steps in which the logarithms of the estimates are counted for learning, and the mark of a zero.
-STEP, ZERO = 0.05, -(1 << 20)
+STEP, ZERO = 0.2, -(1 << 20)
 ROUNDS = 60
 
 
@@ -89,13 +89,18 @@ def _gather(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return rows.mapInArrow(run, f"block long, tuning boolean, ids array<{id_type}>, learns array<boolean>, body binary")
 
 
+def hashes(words: list[bytes]) -> np.ndarray:
+    """The 64-bit hash of each word."""
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
 class Block:
     """The tokens of a block: their documents, and their places among its distinct words and pairs."""
 
     def __init__(self, learns: list[bool], body: bytes):
-        words = zstandard.decompress(body).split(b" ")
-        tokens = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-        del words
+        texts = zstandard.decompress(body).split(END)[:-1]
+        tokens = np.concatenate([hashes([*text.split(), END]) for text in texts])
+        del texts
         ends = tokens == END_HASH
         self.document = np.cumsum(ends) - ends
         self.learns = np.array(learns, bool)
