@@ -11,6 +11,9 @@ it they start from the feed alone.
 
 from __future__ import annotations
 
+import os
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from ledgerline.functions.columns import calendar_date
 from ledgerline.plans import (
     cleaning,
     estimates,
+    extracts,
     identity,
     loads,
     loans,
@@ -27,12 +31,13 @@ from ledgerline.plans import (
     reports,
     requests,
     rollups,
+    segments,
     snapshots,
     summary,
 )
 from ledgerline.session import work_path
 from ledgerline.sources import feeds
-from ledgerline.sources.catalog import check_name, qualified_name
+from ledgerline.sources.catalog import check_name, publish_table, qualified_name
 
 # Example parameters of the requests.
 EXAMPLE_FIRST_NAME = "norulsel"
@@ -57,6 +62,7 @@ STATEMENT_COLUMNS = (
     "day",
 )
 CARD_DAY_COLUMNS = ("credit_card_no", "transaction_value", "year", "month", "day")
+BRANCH_DAY_COLUMNS = ("branch_code", "transaction_value", "year", "month", "day")
 TYPE_AMOUNT = ("transaction_type", "transaction_value")
 BRANCH_AMOUNT = ("branch_code", "transaction_value")
 TYPE_ONLY = ("transaction_type",)
@@ -158,6 +164,13 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def loan_service_refresh(spark: SparkSession, data_dir: str, attempts: int = 5) -> DataFrame:
+    """Every page known from earlier fetches fetched again by its URL, and the loan table replaced."""
+    out = work_path(spark, "loan_service_refresh")
+    urls = feeds.loan_page(spark, data_dir).select("page_url")
+    return loads.loan_service_refresh(spark, urls, loads.ask_by_url(attempts), out, f"{out}/tables")
+
+
 # --- snapshots ---------------------------------------------------------------------------------
 
 
@@ -441,6 +454,13 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.daily_totals(_txn(spark, data_dir, *CARD_DAY_COLUMNS))
 
 
+def daily_branch_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily branch totals corrected by late transactions, published as a table."""
+    out = work_path(spark, "daily_branch_restatement")
+    totals = rollups.restated_daily_totals(_txn(spark, data_dir, *BRANCH_DAY_COLUMNS))
+    return publish_table(spark, "daily_branch_totals", totals, f"{out}/tables")
+
+
 # --- feed checks -------------------------------------------------------------------------------
 
 
@@ -518,6 +538,17 @@ def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_approval_model(_loans(spark, data_dir))
 
 
+def loan_approval_model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approval rate and model score of each month's applications, under a model of the first months."""
+    out = work_path(spark, "loan_approval_model_drift")
+    return loans.loan_approval_model_drift(_loans(spark, data_dir), feeds.loan_submission(spark, data_dir), out)
+
+
+def card_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Every card's segment of similar spending."""
+    return segments.card_segments(_txn(spark, data_dir, *CARD_AMOUNT), work_path(spark, "card_segments"), k)
+
+
 def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
     return summary.transaction_value_summary(_txn(spark, data_dir, *NUMERIC_COLUMNS))
@@ -535,6 +566,29 @@ def table_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return publishing.table_csv_export(spark, "customers", customers, f"{out}/customers")
 
 
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind every chart, computed from newly published tables and published as one table."""
+    return publishing.dashboard_refresh(
+        spark,
+        feeds.customer_feed(spark, data_dir),
+        feeds.card_txn(spark, data_dir),
+        feeds.loan_page(spark, data_dir),
+        f"{work_path(spark, 'dashboard_refresh')}/tables",
+    )
+
+
+def analyst_extract(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """Transactions and customers published with tokens in place of social security and card numbers.
+
+    Without ``secret``, it is taken from the environment variable ``LEDGERLINE_TOKEN_SECRET``, which keeps
+    it out of the command line. If that is unset too, the run draws its own, and its tokens fit no other run.
+    """
+    secret = secret or os.environ.get("LEDGERLINE_TOKEN_SECRET") or secrets.token_hex(32)
+    customers = _customers(spark, data_dir, "credit_card_no", "cust_state")
+    root = f"{work_path(spark, 'analyst_extract')}/tables"
+    return extracts.analyst_extract(spark, _txn(spark, data_dir), customers, secret, root)
+
+
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cleaned tables published into a catalog database, listed with counts."""
     out = work_path(spark, "warehouse_publish")

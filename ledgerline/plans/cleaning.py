@@ -138,13 +138,13 @@ def _parsed_body() -> Column:
     return F.when(F.size(parsed) == 1, parsed[0])
 
 
-def _usable(parsed: Column) -> Column:
-    """Status 200 and a body that is a JSON array whose every element is an object."""
-    return (
-        (F.col("http_status") == 200)
-        & parsed.isNotNull()
-        & F.forall(parsed, lambda x: x.isNotNull())
-    )
+def page_applications() -> Column:
+    """The application objects of a usable fetch; null for any other.
+
+    A fetch is usable if its status is 200 and its body a JSON array whose every element is an object.
+    """
+    parsed = _parsed_body()
+    return F.when((F.col("http_status") == 200) & F.forall(parsed, lambda x: x.isNotNull()), parsed)
 
 
 def _field(obj: Column, name: str) -> Column:
@@ -155,8 +155,7 @@ def _field(obj: Column, name: str) -> Column:
 
 def loan_page_quarantine(pages: DataFrame) -> DataFrame:
     """Fetched pages that cannot be loaded: ``'status'`` for a non-200 reply, else ``'malformed'``."""
-    parsed = _parsed_body()
-    return pages.filter(~F.coalesce(_usable(parsed), F.lit(False))).select(
+    return pages.filter(page_applications().isNull()).select(
         "page_url",
         "fetched_at",
         "http_status",
@@ -168,8 +167,7 @@ def loan_page_quarantine(pages: DataFrame) -> DataFrame:
 
 def loan_applications(pages: DataFrame) -> DataFrame:
     """One row per application object of each page's earliest usable fetch, values as sent."""
-    parsed = pages.withColumn("_apps", _parsed_body())
-    usable = parsed.filter(F.coalesce(_usable(F.col("_apps")), F.lit(False)))
+    usable = pages.withColumn("_apps", page_applications()).filter(F.col("_apps").isNotNull())
     first = first_per_key(usable, ["page_url"], [F.col("fetched_at").asc_nulls_last()], ["fetched_at"])
     apps = first.select(F.explode("_apps").alias("_obj"))
     out = []

@@ -8,7 +8,7 @@ prune to the folders they need; one rebalancing shuffle sizes those files.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import reduce
 from operator import add
 
@@ -139,6 +139,44 @@ def load_loans_from_urls(spark: SparkSession, urls: DataFrame, pages_dir: str, r
     return loan_load(spark, spark.read.parquet(pages_dir), root, quarantine_dir=f"{pages_dir}_quarantine")
 
 
+def ask_by_url(attempts: int) -> Callable[[DataFrame, int], DataFrame]:
+    """Fetch pages from their own URLs, up to ``attempts`` times each."""
+    return lambda pages, attempt: fetch_pages(pages.filter(F.lit(attempt <= attempts)))
+
+
+def loan_service_refresh(
+    spark: SparkSession, urls: DataFrame, ask: Callable[[DataFrame, int], DataFrame], work: str, root: str
+) -> DataFrame:
+    """Fetch every ``page_url``, ask again for those without a usable answer, and replace ``loans``.
+
+    ``ask`` takes the pages still wanted and the number of the attempt, from 1, and returns their answers
+    in the loan-page layout; a page that it returns no answer for is given up. All pages of an attempt
+    are fetched in parallel, and their answers are written once under ``work`` before they are parsed.
+    Returns ``page_url, attempts, outcome, applications`` for every page; ``outcome`` is ``loaded`` or
+    ``failed``.
+    """
+    urls = urls.select("page_url").distinct()
+    wanted, attempt = urls, 1
+    while True:
+        ask(wanted, attempt).write.parquet(f"{work}/answers/attempt={attempt}")
+        answers = spark.read.schema(schemas.RAW_LOAN_PAGE).parquet(f"{work}/answers/attempt={attempt}")
+        if answers.isEmpty():
+            break
+        wanted = answers.filter(cleaning.page_applications().isNull()).select("page_url")
+        attempt += 1
+    answers = spark.read.schema(schemas.RAW_LOAN_PAGE).parquet(f"{work}/answers")
+    loan_load(spark, answers, root, quarantine_dir=f"{work}/quarantine")
+    asked = answers.withColumn("_found", cleaning.page_applications()).groupBy("page_url").agg(
+        F.count(F.lit(1)).alias("_attempts"), F.max(F.when(F.col("_found").isNotNull(), F.size("_found"))).alias("_loaded")
+    )
+    return urls.join(asked, "page_url", "left").select(
+        "page_url",
+        F.coalesce("_attempts", F.lit(0)).cast("int").alias("attempts"),
+        F.when(F.col("_loaded").isNotNull(), "loaded").otherwise("failed").alias("outcome"),
+        F.coalesce("_loaded", F.lit(0)).cast("long").alias("applications"),
+    )
+
+
 def json_feed_load(spark: SparkSession, feed_paths: Mapping[str, str], out: str) -> DataFrame:
     """Load feeds from JSON Lines into ``<out>/<feed>.parquet``, with bad lines kept under ``<out>/rejected``.
 

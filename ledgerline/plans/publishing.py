@@ -1,13 +1,17 @@
-"""Publishing the cleaned tables: CSV exports that read back identically, and a catalog database."""
+"""Publishing the cleaned tables: CSV exports that read back identically, a catalog database, and the dashboard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
+from ledgerline.plans import cleaning, loans, reports
 from ledgerline.plans.loads import load_specs
 from ledgerline.sources import csv as csv_sink
-from ledgerline.sources.catalog import check_name, publish_tables
+from ledgerline.sources.catalog import check_name, publish_table, publish_tables, qualified_name
 
 
 def table_csv_export(spark: SparkSession, table_name: str, table: DataFrame, folder: str) -> DataFrame:
@@ -46,3 +50,66 @@ def warehouse_publish(
     for part in counts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def _report_rows(
+    report: str, rows: DataFrame, order: list[Column], label: str, measure: str, share: str | None = None
+) -> DataFrame:
+    """A report's rows in the layout of the dashboard table; reports have few rows, one per bar of a chart."""
+    return rows.select(
+        F.lit(report).alias("report"),
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
+        F.col(label).cast("string").alias("label"),
+        F.col(measure).cast(schemas.MONEY_SUM).alias("measure"),
+        (F.col(share) if share else F.lit(None)).cast("double").alias("share_pct"),
+    )
+
+
+def _rate_rows(report: str, rates: DataFrame, outcomes: tuple[str, str]) -> DataFrame:
+    """The two outcomes of a loan rate, in the given order, as rows of the dashboard table."""
+    rows = [
+        F.struct(
+            F.lit(place).alias("position"),
+            F.lit(outcome.title()).alias("label"),
+            F.col(outcome).cast(schemas.MONEY_SUM).alias("measure"),
+            F.col(f"{outcome}_pct").alias("share_pct"),
+        )
+        for place, outcome in enumerate(outcomes, 1)
+    ]
+    return rates.select(F.lit(report).alias("report"), F.inline(F.array(*rows)))
+
+
+def dashboard_refresh(
+    spark: SparkSession, raw_customers: DataFrame, raw_txn: DataFrame, pages: DataFrame, root: str
+) -> DataFrame:
+    """Publish customers, transactions and loans, then the figures of every chart as table ``dashboard``.
+
+    The figures come from the published tables. Each report picks the columns that it picks when run by
+    itself, so both choose alike among deliveries that arrived at the same time.
+    """
+    publish_tables(spark, load_specs(raw_customers=raw_customers, raw_txn=raw_txn, pages=pages), root)
+    stored = spark.table(qualified_name(spark, "transactions")).select(*schemas.TRANSACTION_COLUMNS)
+    customers = cleaning.current_customers(spark.table(qualified_name(spark, "customers")), ["cust_state"])
+    loan_rows = spark.table(qualified_name(spark, "loans"))
+
+    def transactions(*columns: str) -> DataFrame:
+        return cleaning.distinct_clean_transactions(stored, columns)
+
+    types = reports.transaction_type_counts(transactions("transaction_type"))
+    states = reports.customers_per_state(customers)
+    spenders = reports.top_customers(transactions("cust_ssn", "transaction_value"))
+    months = reports.top_months(transactions("month", "transaction_value"))
+    branches = reports.top_branches(transactions("branch_code", "transaction_type", "transaction_value"))
+    by_count = [F.desc("transaction_count"), F.asc("transaction_type")]
+    by_people = [F.desc("customer_count"), F.asc("cust_state")]
+    rank = [F.asc("rank")]
+    parts = [
+        _report_rows("transaction_type_counts", types, by_count, "transaction_type", "transaction_count"),
+        _report_rows("customers_per_state", states, by_people, "cust_state", "customer_count"),
+        _report_rows("top_customers", spenders, rank, "cust_ssn", "total_value"),
+        _report_rows("top_months", months, rank, "month", "total_value"),
+        _report_rows("top_branches_by_type", branches, rank, "branch_code", "total_value", "share_pct"),
+        _rate_rows("self_employed_approval_rate", loans.self_employed_approval_rate(loan_rows), ("approved", "rejected")),
+        _rate_rows("married_male_rejection_rate", loans.married_male_rejection_rate(loan_rows), ("rejected", "approved")),
+    ]
+    return publish_table(spark, "dashboard", reduce(DataFrame.unionByName, parts).coalesce(1), root)

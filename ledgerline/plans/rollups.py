@@ -15,6 +15,7 @@ from ledgerline import schemas
 from ledgerline.functions import columns as C
 from ledgerline.operators.relational import money_total
 from ledgerline.plans.requests import branch_totals, combined_totals
+from ledgerline.streaming.incremental import late_flag
 
 
 def monthly_statements(transactions: DataFrame) -> DataFrame:
@@ -140,3 +141,25 @@ def daily_totals(transactions: DataFrame) -> DataFrame:
             F.count_distinct("credit_card_no").alias("cards"),
         )
     )
+
+
+def restated_daily_totals(transactions: DataFrame, lateness_days: int = 4) -> DataFrame:
+    """Totals per day and branch as first closed, what arrived too late for them, and both together.
+
+    A transaction is late as in the daily stream totals. Transactions without a date or branch have no
+    day to correct and are left out.
+    """
+    late = late_flag(days=lateness_days)
+    value = F.col("transaction_value")
+    return (
+        transactions.filter(F.col("transaction_date").isNotNull() & F.col("branch_code").isNotNull())
+        .groupBy("transaction_date", "branch_code")
+        .agg(
+            F.count_if(~late).alias("closed_count"),
+            F.sum(F.when(~late, value)).cast(schemas.MONEY_SUM).alias("closed_value"),
+            F.count_if(late).alias("late_count"),
+            F.sum(F.when(late, value)).cast(schemas.MONEY_SUM).alias("late_value"),
+            F.count(F.lit(1)).alias("corrected_count"),
+            money_total().alias("corrected_value"),
+        )
+    )

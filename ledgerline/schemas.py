@@ -76,6 +76,12 @@ RAW_ZIP_CHANGE = _struct(
     ("requested_at", TimestampType()),
 )
 
+RAW_LOAN_SUBMISSION = _struct(
+    ("submission_id", LongType()),
+    ("application_id", StringType()),
+    ("submitted_at", TimestampType()),
+)
+
 BRANCH = _struct(
     ("branch_code", LongType()),
     ("branch_name", StringType()),

@@ -26,6 +26,7 @@ FEED_SCHEMAS: dict[str, StructType] = {
     "card_txn": schemas.RAW_TRANSACTION,
     "loan_page": schemas.RAW_LOAN_PAGE,
     "zip_change": schemas.RAW_ZIP_CHANGE,
+    "loan_submission": schemas.RAW_LOAN_SUBMISSION,
 }
 
 
@@ -102,3 +103,7 @@ def loan_page(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zip_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_feed(spark, data_dir, "zip_change")
+
+
+def loan_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_feed(spark, data_dir, "loan_submission")
