@@ -2,7 +2,7 @@
 
 ``data_dir`` holds the raw feeds as ``<feed>.parquet`` (see ``ledgerline.sources.feeds``). Each
 job reads the whole feeds it needs, so its work grows with them, and returns a DataFrame; jobs
-that publish write their tables under the session's shared checkpoint folder first.
+that publish write their tables into the folder that ``ledgerline.session.table_root`` gives first.
 
 Requests take their parameters as keyword arguments, which default to the examples below. The snapshot
 and ZIP jobs take ``stored``, the name of a catalog table that they build on and publish again; without
@@ -35,7 +35,7 @@ from ledgerline.plans import (
     snapshots,
     summary,
 )
-from ledgerline.session import work_path
+from ledgerline.session import table_root, work_path
 from ledgerline.sources import feeds
 from ledgerline.sources.catalog import check_name, publish_table, qualified_name
 
@@ -122,26 +122,26 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned branch feed (every row), published as table ``branches`` with a CSV copy."""
     out = work_path(spark, "branch_load")
-    return loads.branch_load(spark, feeds.branch_feed(spark, data_dir), f"{out}/tables", f"{out}/csv")
+    return loads.branch_load(spark, feeds.branch_feed(spark, data_dir), table_root(spark, "branch_load"), f"{out}/csv")
 
 
 def customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned customer feed (every row), published as table ``customers`` with a CSV copy."""
     out = work_path(spark, "customer_load")
-    return loads.customer_load(spark, feeds.customer_feed(spark, data_dir), f"{out}/tables", f"{out}/csv")
+    return loads.customer_load(spark, feeds.customer_feed(spark, data_dir), table_root(spark, "customer_load"), f"{out}/csv")
 
 
 def transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned card transactions (every row), published by year and month with a CSV copy."""
     out = work_path(spark, "transaction_load")
-    return loads.transaction_load(spark, feeds.card_txn(spark, data_dir), f"{out}/tables", f"{out}/csv")
+    return loads.transaction_load(spark, feeds.card_txn(spark, data_dir), table_root(spark, "transaction_load"), f"{out}/csv")
 
 
 def loan_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan applications from the usable fetched pages, published with a CSV copy and quarantine."""
     out = work_path(spark, "loan_load")
     return loads.loan_load(
-        spark, feeds.loan_page(spark, data_dir), f"{out}/tables", f"{out}/csv", f"{out}/quarantine"
+        spark, feeds.loan_page(spark, data_dir), table_root(spark, "loan_load"), f"{out}/csv", f"{out}/quarantine"
     )
 
 
@@ -159,7 +159,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.customer_feed(spark, data_dir),
         feeds.card_txn(spark, data_dir),
         feeds.loan_page(spark, data_dir),
-        f"{out}/tables",
+        table_root(spark, "full_refresh"),
         f"{out}/quarantine",
     )
 
@@ -168,7 +168,7 @@ def loan_service_refresh(spark: SparkSession, data_dir: str, attempts: int = 5)
     """Every page known from earlier fetches fetched again by its URL, and the loan table replaced."""
     out = work_path(spark, "loan_service_refresh")
     urls = feeds.loan_page(spark, data_dir).select("page_url")
-    return loads.loan_service_refresh(spark, urls, loads.ask_by_url(attempts), out, f"{out}/tables")
+    return loads.loan_service_refresh(spark, urls, loads.ask_by_url(attempts), out, table_root(spark, "loan_service_refresh"))
 
 
 # --- snapshots ---------------------------------------------------------------------------------
@@ -176,23 +176,20 @@ def loan_service_refresh(spark: SparkSession, data_dir: str, attempts: int = 5)
 
 def branch_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per branch, merged from the feed by latest update."""
-    out = work_path(spark, "branch_snapshot")
     merged = snapshots.branch_snapshot(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "branch_snapshot", merged, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, stored or "branch_snapshot", merged, table_root(spark, "branch_snapshot"))
 
 
 def branch_snapshot_history(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Every version of each branch with the period in which it was current, published as a table."""
-    out = work_path(spark, "branch_snapshot_history")
     merged = snapshots.branch_history(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "branch_snapshot_history", merged, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, stored or "branch_snapshot_history", merged, table_root(spark, "branch_snapshot_history"))
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per customer, merged from the feed by latest update."""
-    out = work_path(spark, "customer_snapshot")
     merged = snapshots.customer_snapshot(feeds.customer_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", merged, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", merged, table_root(spark, "customer_snapshot"))
 
 
 def customer_zip_batch_update(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
@@ -202,7 +199,7 @@ def customer_zip_batch_update(spark: SparkSession, data_dir: str, stored: str |
     requests_df = feeds.zip_change(spark, data_dir)
     snapshots.zip_change_rejects(customers, requests_df).write.parquet(f"{out}/rejects")
     updated = snapshots.customer_zip_batch_update(customers, requests_df)
-    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, f"{out}/tables")
+    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, table_root(spark, "customer_zip_batch_update"))
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +217,9 @@ def customer_zip_update(
     stored: str | None = None,
 ) -> DataFrame:
     """A customer's records after a ZIP change, read back from the saved snapshot."""
-    out = work_path(spark, "customer_zip_update")
     customers = _stored(spark, stored) or _customers(spark, data_dir)
     updated = requests.apply_zip_update(customers, first_name, ssn_last4, new_zip)
-    saved = snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, f"{out}/tables")
+    saved = snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, table_root(spark, "customer_zip_update"))
     return requests.customer_account_lookup(saved, first_name, ssn_last4)
 
 
@@ -456,9 +452,8 @@ def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_branch_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily branch totals corrected by late transactions, published as a table."""
-    out = work_path(spark, "daily_branch_restatement")
     totals = rollups.restated_daily_totals(_txn(spark, data_dir, *BRANCH_DAY_COLUMNS))
-    return publish_table(spark, "daily_branch_totals", totals, f"{out}/tables")
+    return publish_table(spark, "daily_branch_totals", totals, table_root(spark, "daily_branch_restatement"))
 
 
 # --- feed checks -------------------------------------------------------------------------------
@@ -573,7 +568,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.customer_feed(spark, data_dir),
         feeds.card_txn(spark, data_dir),
         feeds.loan_page(spark, data_dir),
-        f"{work_path(spark, 'dashboard_refresh')}/tables",
+        table_root(spark, "dashboard_refresh"),
     )
 
 
@@ -585,13 +580,12 @@ def analyst_extract(spark: SparkSession, data_dir: str, secret: str | None = Non
     """
     secret = secret or os.environ.get("LEDGERLINE_TOKEN_SECRET") or secrets.token_hex(32)
     customers = _customers(spark, data_dir, "credit_card_no", "cust_state")
-    root = f"{work_path(spark, 'analyst_extract')}/tables"
+    root = table_root(spark, "analyst_extract")
     return extracts.analyst_extract(spark, _txn(spark, data_dir), customers, secret, root)
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cleaned tables published into a catalog database, listed with counts."""
-    out = work_path(spark, "warehouse_publish")
     return publishing.warehouse_publish(
         spark,
         EXAMPLE_DATABASE,
@@ -599,5 +593,5 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.customer_feed(spark, data_dir),
         feeds.card_txn(spark, data_dir),
         feeds.loan_page(spark, data_dir),
-        f"{out}/tables",
+        table_root(spark, "warehouse_publish"),
     )

@@ -34,3 +34,11 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/ledgerline/{name}-{uuid.uuid4().hex[:12]}"
 
+
+def table_root(spark: SparkSession, name: str) -> str:
+    """The folder that published tables are kept in: the one that the setting ``ledgerline.table.dir`` names.
+
+    Without the setting it is a new folder under the shared checkpoint folder, so set it wherever that
+    folder is cleared from time to time.
+    """
+    return (spark.conf.get("ledgerline.table.dir", None) or f"{work_path(spark, name)}/tables").rstrip("/")

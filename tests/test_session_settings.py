@@ -33,3 +33,12 @@ def test_same_results_with_ansi_off(spark, odd_dir, name):
     want_cols, want = sql_rows(odd_dir, (SQL_DIR / f"{name}.sql").read_text())
     assert cols == want_cols
     assert same_multiset(got, want)
+
+
+def test_published_tables_have_their_own_folder(spark, sf0001, scratch):
+    spark.conf.set("ledgerline.table.dir", f"{scratch}/kept")
+    try:
+        files = jobs.branch_load(spark, sf0001).inputFiles()
+    finally:
+        spark.conf.unset("ledgerline.table.dir")
+    assert files and all(f"{scratch}/kept/branches/" in f for f in files)
