@@ -111,9 +111,11 @@ class TransactionStreamProcessor:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         first = distinct_transactions(batch.select(*schemas.RAW_TRANSACTION.fieldNames()))
+        lo, hi, latest = batch.agg(
+            F.min("transaction_id"), F.max("transaction_id"), F.max(F.unix_micros("received_at"))
+        ).first()
         seen = self._read(spark, self.path("first_arrivals"), before=batch_id)
         if seen is not None:
-            lo, hi = batch.agg(F.min("transaction_id"), F.max("transaction_id")).first()
             # Earlier batches are written sorted by id, so Parquet statistics skip every file
             # and row group outside this batch's id range.
             seen_ids = seen.select("transaction_id").filter(F.col("transaction_id").between(lo, hi))
@@ -130,7 +132,7 @@ class TransactionStreamProcessor:
                 self.path("late"),
                 batch_id,
             )
-            clock = batch.agg(F.max("received_at").alias("max_received_at"))
+            clock = spark.range(1).select(F.timestamp_micros(F.lit(latest).cast("long")).alias("max_received_at"))
             self._write(clock, self.path("clock"), batch_id)
         for rollup in self.rollups:
             self._update(spark, rollup, cleaned, batch_id)
@@ -147,7 +149,8 @@ class TransactionStreamProcessor:
         if log is None:
             merged = batch_totals
         else:
-            before = self.current(log, keys).select(*keys, *[F.col(m).alias(f"_old_{m}") for m in rollup.measures])
+            touched = self._touched(log, batch_totals, keys, "left_semi")
+            before = self.current(touched, keys).select(*keys, *[F.col(m).alias(f"_old_{m}") for m in rollup.measures])
             cond = [batch_totals[k].eqNullSafe(before[k]) for k in keys]
             joined = batch_totals.join(before, cond, "left")
             merged = joined.select(
@@ -160,10 +163,7 @@ class TransactionStreamProcessor:
         compact = log is not None and batch_id % self.compact_every == 0
         if compact:
             # Write the whole state, so later reads can start from this batch.
-            state = self.current(log, keys)
-            touched_keys = batch_totals.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
-            cond = [state[k].eqNullSafe(touched_keys[f"_touched_{k}"]) for k in keys]
-            untouched = state.join(touched_keys, cond, "left_anti")
+            untouched = self.current(self._touched(log, batch_totals, keys, "left_anti"), keys)
             merged = merged.unionByName(untouched.select(*keys, *rollup.measures))
         typed = merged.select(
             *keys,
@@ -174,6 +174,12 @@ class TransactionStreamProcessor:
             marker = spark.range(1).select(F.lit(batch_id).alias("complete_batch"))
             self._write(marker, self.path("rollups", f"{rollup.name}__complete"), batch_id)
 
+    @staticmethod
+    def _touched(log: DataFrame, batch_totals: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        """The rows of a rollup log whose keys a batch touches (``left_semi``) or doesn't (``left_anti``)."""
+        touched = batch_totals.select(*[F.col(k).alias(f"_touched_{k}") for k in keys])
+        return log.join(touched, [log[k].eqNullSafe(touched[f"_touched_{k}"]) for k in keys], how)
+
     def _log(self, spark: SparkSession, name: str, before: int | None = None) -> DataFrame | None:
         """A rollup's change log from its latest complete batch on (and before ``before``)."""
         log = self._read(spark, self.path("rollups", name), before=before)
