@@ -52,15 +52,16 @@ def order_statistics(
             return found
         intervals = sorted({(name, lo, hi) for (name, _), (lo, hi, _) in open_searches.items()})
         widths = {iv: max(1, -(-(iv[2] - iv[1] + 1) // buckets)) for iv in intervals}
-        cells = []
+        # The intervals of a column never overlap, so a value needs one cell at most.
+        cells: dict[str, list[Column]] = {}
         for i, (name, lo, hi) in enumerate(intervals):
-            w = widths[(name, lo, hi)]
-            bucket = F.when(F.col(name).between(lo, hi), _bucket(name, lo, hi, w))
-            cells.append(F.struct(F.lit(i).alias("iv"), bucket.cast("long").alias("bucket")))
+            bucket = _bucket(name, lo, hi, widths[(name, lo, hi)]).cast("long")
+            cell = F.struct(F.lit(i).alias("iv"), bucket.alias("bucket"))
+            cells.setdefault(name, []).append(F.when(F.col(name).between(lo, hi), cell))
         counts = (
-            values.select(F.explode(F.array(*cells)).alias("cell"))
+            values.select(F.explode(F.array(*[F.coalesce(*c) for c in cells.values()])).alias("cell"))
+            .filter(F.col("cell").isNotNull())
             .select("cell.iv", "cell.bucket")
-            .filter(F.col("bucket").isNotNull())
             .groupBy("iv", "bucket")
             .agg(F.count(F.lit(1)).alias("n"))
             .collect()

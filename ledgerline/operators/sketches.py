@@ -1,6 +1,6 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles the Greenwald-Khanna
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles the Greenwald-Khanna
 summary behind ``percentile_approx``; both aggregate partially in every task and merge small
 sketches, so no group is ever gathered into one place. Heavy hitters use a weighted Misra-Gries
 summary: every task keeps at most ``k`` counters, the summaries are merged by key, and the merged
@@ -24,9 +24,13 @@ from ledgerline.session import checkpoint_root
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def approx_distinct(col: str, relative_sd: float = 0.01) -> Column:
-    """HyperLogLog++ estimate of the distinct non-null values of ``col``."""
-    return F.approx_count_distinct(col, rsd=relative_sd)
+def approx_distinct(col: str, bits: int = 12) -> Column:
+    """HyperLogLog estimate of the distinct non-null values of ``col``, from ``2 ** bits`` registers.
+
+    The relative standard error is about ``1.04 / 2 ** (bits / 2)``. A group of few values keeps them in a
+    short list, so small groups stay small in the shuffle and are counted almost exactly.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(bits)))
 
 
 def approx_quantiles(col: Column | str, probabilities: Sequence[float], accuracy: int = 10000) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions import columns as C
 from ledgerline.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
 
-# HyperLogLog++ relative standard deviation: 1 % keeps nearly all estimates within 5 %.
-DISTINCT_RSD = 0.01
+# 4096 registers: a standard error of 1.6 % keeps nearly all estimates within 5 %.
+DISTINCT_BITS = 12
 # Greenwald-Khanna accuracy: rank error at most n / 10000, far inside 1 % of n.
 QUANTILE_ACCURACY = 10000
 # Misra-Gries counters: underestimates stay below total / 5001 < 0.0002 of total spend.
@@ -22,7 +22,7 @@ def approx_distinct_cards_by_branch(raw_txn: DataFrame) -> DataFrame:
     return (
         raw_txn.filter(F.col("branch_code").isNotNull())
         .groupBy("branch_code")
-        .agg(approx_distinct("credit_card_no", DISTINCT_RSD).alias("cards"))
+        .agg(approx_distinct("credit_card_no", DISTINCT_BITS).alias("cards"))
     )
 
 
@@ -31,7 +31,7 @@ def approx_distinct_cards_by_month(raw_txn: DataFrame) -> DataFrame:
     return (
         raw_txn.filter(F.col("month").isNotNull())
         .groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
-        .agg(approx_distinct("credit_card_no", DISTINCT_RSD).alias("active_cards"))
+        .agg(approx_distinct("credit_card_no", DISTINCT_BITS).alias("active_cards"))
     )
 
 

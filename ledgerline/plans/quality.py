@@ -58,18 +58,28 @@ def orphan_transactions(transactions: DataFrame, customer_feed: DataFrame, branc
 
 
 def duplicate_transaction_report(raw_txn: DataFrame) -> DataFrame:
-    """Transaction ids delivered more than once: deliveries, distinct versions, first and last arrival."""
+    """Transaction ids delivered more than once: deliveries, distinct versions, first and last arrival.
+
+    Ids are counted first, so only the rows of repeated ids are compared in full.
+    """
     others = [c for c in raw_txn.columns if c not in ("transaction_id", "received_at")]
-    return (
+    repeated = (
         raw_txn.groupBy("transaction_id")
         .agg(
             F.count(F.lit(1)).alias("deliveries"),
-            F.count_distinct(F.struct(*others)).alias("versions"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )
         .filter(F.col("deliveries") > 1)
     )
+    versions = (
+        raw_txn.join(repeated.select("transaction_id"), "transaction_id", "left_semi")
+        .groupBy("transaction_id")
+        .agg(F.count_distinct(F.struct(*others)).alias("versions"))
+    )
+    return repeated.join(versions, "transaction_id").select(
+        "transaction_id", "deliveries", "versions", "first_received_at", "last_received_at"
+    )
 
 
 def transaction_dedup(raw_txn: DataFrame) -> DataFrame:
