@@ -5,6 +5,7 @@
     python -m ledgerline monthly_bill /data/feeds --set credit_card_no=4210653310061055 month=3 year=2022
 
 ``--set`` gives the job's own parameters. ``--format json`` reads the feeds from JSON Lines.
+``--published DATABASE`` lets requests and reports read the tables published there, not the feeds.
 Without ``--out`` the first rows are printed; with it the whole result is written as Parquet.
 """
 
@@ -53,10 +54,13 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--set", nargs="+", default=[], metavar="NAME=VALUE", help="parameters of the job")
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet", help="format of the feeds")
+    parser.add_argument("--published", metavar="DATABASE", help="catalog database whose tables requests and reports read")
     args = parser.parse_args(argv)
     given = parameters(registry[args.job], args.set)
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
     spark.conf.set("ledgerline.feed.format", args.format)
+    if args.published:
+        spark.conf.set("ledgerline.published.database", args.published)
     result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -7,6 +7,9 @@ that publish write their tables into the folder that ``ledgerline.session.table_
 Requests take their parameters as keyword arguments, which default to the examples below. The snapshot
 and ZIP jobs take ``stored``, the name of a catalog table that they build on and publish again; without
 it they start from the feed alone.
+
+With the session setting ``ledgerline.published.database``, requests and reports read the tables that
+``full_refresh`` or ``warehouse_publish`` put into that catalog database, and not the feeds.
 """
 
 from __future__ import annotations
@@ -17,7 +20,9 @@ import secrets
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.functions.columns import calendar_date
+from ledgerline.operators.dedup import latest_version
 from ledgerline.plans import (
     cleaning,
     estimates,
@@ -79,9 +84,21 @@ DATE_PARTS = ("year", "month", "day")
 NUMERIC_COLUMNS = ("cust_ssn", "branch_code", "transaction_value", "year", "month", "day")
 
 
+def _published(spark: SparkSession, table: str) -> DataFrame | None:
+    """The published ``table``, if the session names a database to read instead of the feeds."""
+    database = spark.conf.get("ledgerline.published.database", None)
+    return spark.table(qualified_name(spark, table, check_name(database))) if database else None
+
+
+def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All deliveries of transactions, published or raw."""
+    stored = _published(spark, "transactions")
+    return feeds.card_txn(spark, data_dir) if stored is None else stored.select(*schemas.TRANSACTION_COLUMNS)
+
+
 def _txn(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Distinct cleaned transactions carrying only ``columns`` (all columns when none are named)."""
-    return cleaning.distinct_clean_transactions(feeds.card_txn(spark, data_dir), columns or None)
+    return cleaning.distinct_clean_transactions(_deliveries(spark, data_dir), columns or None)
 
 
 def _txn_matching(spark: SparkSession, data_dir: str, condition: Column, *columns: str) -> DataFrame:
@@ -90,7 +107,7 @@ def _txn_matching(spark: SparkSession, data_dir: str, condition: Column, *column
     The condition is pushed into a scan that finds their ids, and only deliveries of those are
     de-duplicated. The chosen delivery itself may fail the condition, so callers filter again.
     """
-    raw = feeds.card_txn(spark, data_dir)
+    raw = _deliveries(spark, data_dir)
     ids = raw.filter(condition).select("transaction_id").distinct()
     return cleaning.distinct_clean_transactions(raw.join(ids, "transaction_id", "left_semi"), columns or None)
 
@@ -104,16 +121,22 @@ def _stored(spark: SparkSession, table: str | None) -> DataFrame | None:
 
 def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current customers carrying only ``columns`` besides the SSN (all when none are named)."""
+    if (stored := _published(spark, "customers")) is not None:
+        return latest_version(stored, "ssn").select("ssn", *[c for c in columns or schemas.CUSTOMER_COLUMNS if c != "ssn"])
     return cleaning.current_customers(feeds.customer_feed(spark, data_dir), columns or None)
 
 
 def _branches(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current branches carrying only ``columns`` besides the code (all when none are named)."""
+    if (stored := _published(spark, "branches")) is not None:
+        wanted = [c for c in columns or schemas.BRANCH_COLUMNS if c != "branch_code"]
+        return latest_version(stored, "branch_code").select("branch_code", *wanted)
     return cleaning.current_branches(feeds.branch_feed(spark, data_dir), columns or None)
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loads.loan_table(feeds.loan_page(spark, data_dir))
+    stored = _published(spark, "loans")
+    return loads.loan_table(feeds.loan_page(spark, data_dir)) if stored is None else stored
 
 
 # --- loads -------------------------------------------------------------------------------------
