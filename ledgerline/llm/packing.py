@@ -76,10 +76,10 @@ def pack_documents(
     """A place in a training sequence for every position of every text.
 
     Positions are UTF-8 bytes, for models that read bytes. For other models, ``size_col`` names a column
-    with the number of tokens of each text. Each text is followed by ``marks`` end positions. A text longer than the largest length is cut into
-    pieces of that length and a rest. Returns ``id_col, piece, start, length, sequence_id, offset,
-    sequence_length``: ``piece`` counts from 0, ``start`` is the piece's first position in its text, and
-    ``offset`` its place in the sequence.
+    with the number of tokens of each text. Each text is followed by ``marks`` end positions. A text longer
+    than the largest length is cut into pieces of that length and a rest. Returns ``id_col, piece, start,
+    length, sequence_id, offset, sequence_length``: ``piece`` counts from 0, ``start`` is the piece's first
+    position in its text, and ``offset`` its place in the sequence.
 
     Null and empty texts consist of their end mark; with ``marks=0`` they take no room and aren't
     returned. Repeated rows and null ids are packed like any other; an empty table gives an empty result;
