@@ -4,7 +4,7 @@ Two histograms describe a text: its characters by class, and its words by the co
 language. The whole corpus gives the reference histograms of each language. A text whose
 Jensen-Shannon distance from the reference of its language is too large is not ordinary prose.
 Short texts give noisy histograms, so a minimum number of words guards both the references and
-the verdict.
+the verdict, and the limit for words falls with the length of the text, as the noise does.
 """
 
 from __future__ import annotations
@@ -49,12 +49,17 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits: fewest words, largest percentage of words in repeated windows, largest distances."""
+    """Limits: fewest words, largest percentage of words in repeated windows, largest distances.
+
+    The word distance may reach ``max_word_noise`` times what chance alone gives at the text's length, or
+    ``max_word_distance`` where that is more: long texts differ by subject and style, too.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     max_class_distance: float = 0.25
-    max_word_distance: float = 0.5
+    max_word_distance: float = 0.2
+    max_word_noise: float = 1.5
 
 
 def class_counts(text: bytes) -> np.ndarray:
@@ -81,6 +86,11 @@ def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     return math.sqrt(max(0.0, sum(both) / 2))
 
 
+def sampling_noise(n: int, reference: np.ndarray) -> float:
+    """The distance from ``reference`` to expect of ``n`` words drawn from it at random."""
+    return math.sqrt(max(0, np.count_nonzero(reference) - 1) / (8 * math.log(2) * max(1, n)))
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words inside windows of three words that occur at least twice."""
     windows = Counter(zip(words, words[1:], words[2:], strict=False))
@@ -132,7 +142,9 @@ def _measure(references: list[tuple[np.ndarray, np.ndarray]], rules: Rules):
         repeated = repeated_words(words)
         failed = len(words) < rules.min_words or 100 * repeated > rules.max_repeat_percent * len(words)
         by_class, by_word = (distance(c, r) for c, r in zip((classes, common), references[language], strict=True))
-        usual = by_class <= rules.max_class_distance and by_word <= rules.max_word_distance
+        noise = sampling_noise(int(common.sum()), references[language][1])
+        most = max(rules.max_word_distance, rules.max_word_noise * noise)
+        usual = by_class <= rules.max_class_distance and by_word <= most
         return (
             len(words),
             int(classes.sum() - classes[_SPACE]),

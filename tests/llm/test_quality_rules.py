@@ -1,10 +1,11 @@
+import random
 import re
 from collections import Counter
 
 import numpy as np
 
-from ledgerline.llm.quality_rules import Rules, distance, judge_quality, keep_good
-from tests.llm.conftest import prose
+from ledgerline.llm.quality_rules import COMMON_WORDS, Rules, distance, judge_quality, keep_good
+from tests.llm.conftest import WORDS, prose
 
 
 def plain(text):
@@ -38,6 +39,16 @@ def test_unusual_characters_and_words_are_rejected(make_docs):
     assert {r.doc_id for r in kept.collect()} == set(range(40))
 
 
+def test_long_tables_are_rejected_and_short_prose_stays(make_docs):
+    rare = [w for w in WORDS if w not in COMMON_WORDS["en"].split()]
+    pick = random.Random(5)
+    good = [(i, " ".join(pick.choices([*COMMON_WORDS["en"].split()[:20], *rare * 4], k=60 if i < 20 else 400))) for i in range(60)]
+    # Cells of a made-up menu, with few of the usual function words.
+    menu = (100, " | ".join(pick.choices([*rare * 4, "the", "of"], k=400)))
+    found = {r.doc_id: r for r in judge_quality(make_docs([*good, menu])).collect()}
+    assert {i for i, r in found.items() if r.kept} == set(range(60))
+
+
 def test_distance():
     assert distance(np.array([1, 1]), np.array([5, 5])) == 0
     assert distance(np.array([1, 0]), np.array([0, 9])) == 1
