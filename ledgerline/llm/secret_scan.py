@@ -1,4 +1,4 @@
-"""Secrets in texts: known forms, and strings near sensitive words that nothing around them explains.
+"""Secrets in texts: known forms, and private keys and strings near sensitive words that nothing around them explains.
 
 Zstandard compresses each candidate with a dictionary of common identifiers and of the text around
 it. The bytes it adds show how much of it is new. Names and words that the code repeats add few
@@ -22,10 +22,17 @@ ASSIGN = re.compile(r"(?i:(password|passwd|secret|token|api_?key))[\"']?\x20*[:=
 ACCESS, HEX = re.compile("AKIA[A-Z0-9]+"), re.compile("[0-9a-f]+")
 MIN_ASSIGN, MIN_ACCESS, MIN_HEX = 6, 20, 24
 
-#: A long string with a digit, up to 40 characters after a sensitive word in the same line.
+#: Words that a secret may follow, at most so many characters later.
 SENSITIVE = ("key", "secret", "token", "passw", "pwd", "auth", "credential", "bearer", "private", "signature")
-CANDIDATE = re.compile(
-    rf"(?i:{'|'.join(SENSITIVE)})[^\n]{{0,40}}?(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])([A-Za-z0-9+/_=-]{{20,}})", re.ASCII
+GAP = 40
+_SENSITIVE = re.compile("|".join(SENSITIVE), re.ASCII | re.IGNORECASE)
+#: A long string with a digit.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{20,}", re.ASCII)
+#: What stands between the BEGIN and END lines of a private key, or the full lines of a key that is cut off.
+PRIVATE_KEY = re.compile(
+    r"-----BEGIN (?:[A-Z0-9]+ )*PRIVATE KEY(?: BLOCK)?-----(?:\s|\\[nr])*"
+    r"((?:(?!-----).)*+(?=-----END )|[A-Za-z0-9+/=]{40,}(?:(?:\s|\\[nr])+[A-Za-z0-9+/=]{40,})*(?:\s+[A-Za-z0-9+/=]+\Z)?)",
+    re.ASCII | re.DOTALL,
 )
 #: Identifiers that are common in code and settings.
 IDENTIFIERS = (
@@ -34,8 +41,10 @@ IDENTIFIERS = (
     "development production staging localhost example default version response request connection database "
     "0123456789 abcdefghijklmnopqrstuvwxyz ABCDEFGHIJKLMNOPQRSTUVWXYZ https://www. .com .json sha256 base64 uuid"
 )
-#: Characters of text on either side in the dictionary, and the least share of new bytes of a secret.
-AROUND, NOVEL_SHARE = 256, 0.7
+#: Characters of text on either side in the dictionary.
+AROUND = 256
+#: The least share of new bytes of a secret.
+NOVEL_SHARE = 0.7
 
 _HEX_RUNS = bytes(104 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
@@ -50,13 +59,44 @@ class Finding(NamedTuple):
     value_end: int
 
 
-def novelty(candidate: str, before: str, after: str) -> float:
-    """Compressed bytes that ``candidate`` adds to its surroundings, as a share of its length."""
+def new_bytes(candidate: str, before: str, after: str) -> int:
+    """Compressed bytes that ``candidate`` adds to its surroundings."""
     known = zstandard.ZstdCompressionDict(
         f"{IDENTIFIERS}\n{after}\n{before}".encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT
     )
     packer = zstandard.ZstdCompressor(level=9, dict_data=known, write_content_size=False)
-    return (len(packer.compress(candidate.encode())) - len(packer.compress(b""))) / max(1, len(candidate.encode()))
+    return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
+
+
+def is_novel(text: str, start: int, end: int) -> bool:
+    """Whether the text around a candidate leaves it unexplained."""
+    candidate = text[start:end]
+    return new_bytes(candidate, text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= NOVEL_SHARE * len(candidate.encode())
+
+
+def is_sensitive(text: str, start: int) -> bool:
+    """Whether a sensitive word ends at most ``GAP`` characters before ``start``, in the same line or not."""
+    first = max(0, start - GAP - max(map(len, SENSITIVE)))
+    return any(m.end() >= start - GAP for m in _SENSITIVE.finditer(text, first, start))
+
+
+def find_novel(text: str) -> list[tuple[int, int]]:
+    """Spans of private keys and of strings after sensitive words that are novel."""
+    keys = []
+    for m in PRIVATE_KEY.finditer(text):
+        start, end = m.start(1), m.start(1) + len(m[1].rstrip())
+        if CANDIDATE.search(text, start, end) and is_novel(text, start, end):
+            keys.append((start, end))
+    strings, at = [], 0
+    for m in CANDIDATE.finditer(text):
+        start, end = m.span()
+        while at < len(keys) and keys[at][1] <= start:
+            at += 1
+        if at < len(keys) and keys[at][0] < end:
+            continue  # part of a private key
+        if is_sensitive(text, start) and is_novel(text, start, end):
+            strings.append((start, end))
+    return keys + strings
 
 
 def find_secrets(text: str | None) -> list[Finding]:
@@ -75,10 +115,7 @@ def find_secrets(text: str | None) -> list[Finding]:
     if b"h" * MIN_HEX in raw.translate(_HEX_RUNS):
         found += [Finding(m.start(), 2, m.end(), *m.span()) for m in HEX.finditer(text) if len(m[0]) >= MIN_HEX]
     if any(word.encode() in lowered for word in SENSITIVE):
-        for m in CANDIDATE.finditer(text):
-            start, end = m.span(1)
-            if novelty(m[1], text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= NOVEL_SHARE:
-                found.append(Finding(start, 3, end, start, end))
+        found += [Finding(start, 3, end, start, end) for start, end in find_novel(text)]
     return sorted(found)
 
 
