@@ -2,7 +2,8 @@
 
 Zstandard compresses each candidate with a dictionary of common identifiers and of the text around
 it. The bytes it adds show how much of it is new. Names and words that the code repeats add few
-bytes, and random keys add almost their whole length.
+bytes, and random keys add almost their whole length. Other copies of the candidate don't explain it,
+so they are left out of the dictionary.
 """
 
 from __future__ import annotations
@@ -69,9 +70,12 @@ def new_bytes(candidate: str, before: str, after: str) -> int:
 
 
 def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether the text around a candidate leaves it unexplained."""
-    candidate = text[start:end]
-    return new_bytes(candidate, text[max(0, start - AROUND) : start], text[end : end + AROUND]) >= NOVEL_SHARE * len(candidate.encode())
+    """Whether the text around a candidate, without other copies of it, leaves it unexplained."""
+    candidate, reach = text[start:end], AROUND + end - start  # a copy cut off at the edge lies outside AROUND
+    blank = " " * len(candidate)
+    before = text[max(0, start - reach) : start].replace(candidate, blank)[-AROUND:]
+    after = text[end : end + reach].replace(candidate, blank)[:AROUND]
+    return new_bytes(candidate, before, after) >= NOVEL_SHARE * len(candidate.encode())
 
 
 def is_sensitive(text: str, start: int) -> bool:
@@ -81,22 +85,23 @@ def is_sensitive(text: str, start: int) -> bool:
 
 
 def find_novel(text: str) -> list[tuple[int, int]]:
-    """Spans of private keys and of strings after sensitive words that are novel."""
+    """Spans of private keys and of strings after sensitive words that are novel, and of all copies of such strings."""
     keys = []
     for m in PRIVATE_KEY.finditer(text):
         start, end = m.start(1), m.start(1) + len(m[1].rstrip())
         if CANDIDATE.search(text, start, end) and is_novel(text, start, end):
             keys.append((start, end))
-    strings, at = [], 0
+    strings, secret, at = [], set(), 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
         while at < len(keys) and keys[at][1] <= start:
             at += 1
         if at < len(keys) and keys[at][0] < end:
             continue  # part of a private key
-        if is_sensitive(text, start) and is_novel(text, start, end):
-            strings.append((start, end))
-    return keys + strings
+        strings.append((start, end))
+        if m[0] not in secret and is_sensitive(text, start) and is_novel(text, start, end):
+            secret.add(m[0])
+    return keys + [(start, end) for start, end in strings if text[start:end] in secret]
 
 
 def find_secrets(text: str | None) -> list[Finding]:
