@@ -44,8 +44,9 @@ IDENTIFIERS = (
 )
 #: Characters of text on either side in the dictionary.
 AROUND = 256
-#: The least share of new bytes of a secret.
-NOVEL_SHARE = 0.7
+#: The least share of new bytes of a secret, and the number that is enough whatever the share: long strings
+#: of few different characters, such as hexadecimal keys, are packed to about half.
+NOVEL_SHARE, NOVEL_BYTES = 0.7, 48
 
 _HEX_RUNS = bytes(104 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
@@ -75,7 +76,8 @@ def is_novel(text: str, start: int, end: int) -> bool:
     blank = " " * len(candidate)
     before = text[max(0, start - reach) : start].replace(candidate, blank)[-AROUND:]
     after = text[end : end + reach].replace(candidate, blank)[:AROUND]
-    return new_bytes(candidate, before, after) >= NOVEL_SHARE * len(candidate.encode())
+    new = new_bytes(candidate, before, after)
+    return new >= NOVEL_BYTES or new >= NOVEL_SHARE * len(candidate.encode())
 
 
 def is_sensitive(text: str, start: int) -> bool:
