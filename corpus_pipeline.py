@@ -20,7 +20,7 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep one document, with the smallest id, of each near-duplicate group."""
     return simhash.keep_one_each(docs)
 
 

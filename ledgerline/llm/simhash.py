@@ -16,7 +16,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -131,11 +131,19 @@ def near_duplicates(
     empty result; other columns are ignored. Fingerprints are written once to the shared checkpoint
     folder, so that a lost executor doesn't cause texts to be hashed again.
     """
+    found = _grouped(docs, shingle_words, max_distance, id_col, [id_col], text_col)
+    return found.select(id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def _grouped(
+    docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, keys: list[str], text_col: str
+) -> DataFrame:
+    """The ``keys`` of every row, with its ``fp``, its ``component`` and the smallest id in that, ``component_id``."""
     spark = docs.sparkSession
     path = work_path(spark, "fingerprints")
     fields = StructType([StructField("fp", LongType())])
     per_text(
-        docs, [id_col], text_col, lambda: lambda text: (signed(fingerprint(text, shingle_words)),), fields, raw=True
+        docs, keys, text_col, lambda: lambda text: (signed(fingerprint(text, shingle_words)),), fields, raw=True
     ).write.parquet(path)
     marked = spark.read.parquet(path)
 
@@ -145,17 +153,29 @@ def near_duplicates(
     groups = connected_components(linked, pairs).withColumnRenamed("node", "fp")
     named = smallest.join(groups, "fp", "left").withColumn("component", F.coalesce("component", "fp"))
     reached = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    labels = named.join(reached, "component").select("fp", "component_id")
-    return marked.join(labels, "fp").select(id_col, F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+    labels = named.join(reached, "component").select("fp", "component", "component_id")
+    return marked.join(labels, "fp").select(*keys, "fp", "component", "component_id")
 
 
 def keep_one_each(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """``docs``, with all their columns, without the documents whose group holds a smaller id.
+    """One row of ``docs``, with all its columns, for each group of near duplicates.
 
-    Rows without an id always stay, as do all rows that carry a group's smallest id.
+    It is a row with the group's smallest id, or any row if none has an id. Of several such rows, the
+    one whose text has the smallest hash stays.
     """
-    found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
-    extra = found.where(F.col(id_col) > F.col("component_id")).select(F.col(id_col).alias("_extra")).distinct()
-    return docs.join(extra, docs[id_col] == F.col("_extra"), "left_anti")
+    keyed = docs.select(docs[id_col].alias("_id"), docs[text_col].alias("_text"), F.xxhash64(docs[text_col]).alias("_hash"))
+    found = _grouped(keyed, shingle_words, max_distance, "_id", ["_id", "_hash"], "_text").checkpoint()
+    first = F.col("_id").eqNullSafe(F.col("component_id"))
+    several = found.where(first).groupBy("component").count().where("count > 1").select("component")
+    tied = found.where(first).join(several, "component").select("_id", "_hash", F.col("component").alias("_group")).distinct()
+    extra = found.where(~first).select("_id", "_hash").union(tied.select("_id", "_hash")).distinct()
+
+    def same(keys: DataFrame):
+        return docs[id_col].eqNullSafe(keys["_id"]) & (F.xxhash64(docs[text_col]) == keys["_hash"])
+
+    by_hash = Window.partitionBy("_group").orderBy("_hash")
+    rows = docs.join(tied, same(tied)).select(*[docs[c] for c in docs.columns], "_group", "_hash")
+    one_each = rows.withColumn("_rank", F.row_number().over(by_hash)).where("_rank = 1").select(*docs.columns)
+    return docs.join(extra, same(extra), "left_anti").union(one_each)

@@ -49,6 +49,16 @@ def test_groups_equal_brute_force(make_docs, odd_rows):
     found = near_duplicates(make_docs(rows)).collect()
     assert sorted(map(repr, map(tuple, found))) == sorted(map(repr, expected))
     kept = keep_one_each(make_docs(rows))
-    smallest = {(i, t) for (i, t), (_, _, c) in zip(rows, expected, strict=True) if i is None or i == c}
-    assert {(r.doc_id, r.text) for r in kept.collect()} == smallest
+    smallest = {(i, t) for (i, t), (_, _, c) in zip(rows, expected, strict=True) if i == c}
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, smallest))
     assert near_duplicates(make_docs([])).count() == 0
+
+
+def test_one_row_of_each_group_stays(make_docs):
+    texts = [prose(k, 60) for k in range(6)]
+    once = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[0]), (5, texts[4]), (6, texts[4])]
+    docs = make_docs(once * 2)
+    kept = keep_one_each(docs)
+    assert kept.columns == docs.columns
+    expected = [(1, texts[0]), (2, texts[1]), (2, texts[2]), (None, texts[3]), (5, texts[4])]
+    assert sorted(map(repr, ((r.doc_id, r.text) for r in kept.collect()))) == sorted(map(repr, expected))
