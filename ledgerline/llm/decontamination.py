@@ -80,11 +80,11 @@ def original_spans(text: bytes, ranges: list[list[int]]) -> list[tuple[int, int]
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str, block_bytes: int) -> list[DataFrame]:
-    """The benchmark in parts of about ``block_bytes`` of text."""
+    """The benchmark in parts of about ``block_bytes`` of text; items with equal texts are spread by their ids."""
     size = benchmark.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     n = max(1, math.ceil(size / block_bytes))
     items = benchmark.select(item_col, text_col)
-    return [items.where(F.pmod(F.xxhash64(text_col), F.lit(n)) == k) for k in range(n)]
+    return [items.where(F.pmod(F.xxhash64(item_col, text_col), F.lit(n)) == k) for k in range(n)]
 
 
 def find_contamination(

@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from ledgerline.llm.decontamination import drop_contaminated, find_contamination
+from ledgerline.llm.decontamination import _blocks, drop_contaminated, find_contamination
 from tests.llm.conftest import prose
 
 
@@ -48,3 +48,12 @@ def test_clean_rows_stay_and_empty_tables_are_fine(spark, make_docs):
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {2, 3}
     assert find_contamination(docs, benchmark.limit(0)).where("n_hit > 0").count() == 0
     assert find_contamination(make_docs([]), benchmark).count() == 0
+
+
+def test_items_with_equal_texts_are_spread_over_the_blocks(spark, make_docs):
+    copies = spark.createDataFrame([(i, prose(50, 30)) for i in range(200)], "item_id long, text string")
+    size = len(prose(50, 30)) * 50
+    counts = [block.count() for block in _blocks(copies, "item_id", "text", size)]
+    assert sum(counts) == 200 and max(counts) < 100
+    found = find_contamination(make_docs([(1, prose(50, 30))]), copies, block_bytes=size).first()
+    assert (found.n_words, found.n_hit, found.n_items) == (30, 30, 200)
