@@ -35,10 +35,14 @@ URL_RULES = (
 )
 
 
+def tokenizer_path() -> str:
+    """The vocabulary in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and tokens of every document, by the vocabulary in the folder ``TOKENIZER_DIR``."""
-    model = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+    """Bytes and tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path())
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +63,8 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A place in a training sequence for every part of every document."""
-    return packing.pack_documents(read_table(spark, data_dir, "documents"))
+    """A place in a training sequence for every token of every document."""
+    return packing.pack_documents(document_tokens(spark, data_dir), size_col="n_tokens")
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

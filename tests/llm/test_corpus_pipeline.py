@@ -1,4 +1,7 @@
+import sentencepiece
+
 import corpus_pipeline
+from ledgerline.llm.jobs import document_packing, tokenizer_path
 from tests.llm.conftest import prose
 
 
@@ -20,4 +23,7 @@ def test_stages_take_effect(spark, scratch):
     assert secret not in kept[33].text and kept[33].n_chars == len(kept[33].text)
     placed = corpus_pipeline.run(spark, scratch).collect()
     assert {r.doc_id for r in placed} == set(kept)
-    assert sum(r.length for r in placed) == sum(len(r.text) + 1 for r in kept.values())
+    tokenizer = sentencepiece.SentencePieceProcessor(model_file=tokenizer_path())
+    assert sum(r.length for r in placed) == sum(len(tokenizer.encode(r.text)) + 1 for r in kept.values())
+    every = [len(tokenizer.encode(t or "")) + 1 for t in texts.values()]
+    assert sum(r.length for r in document_packing(spark, scratch).collect()) == sum(every)
