@@ -17,6 +17,7 @@ from ledgerline.llm import (
     quality_rules,
     secret_scan,
     simhash,
+    token_alignment,
     token_counts,
     toxicity,
     url_rules,
@@ -25,7 +26,7 @@ from ledgerline.llm import (
 from ledgerline.llm.texts import read_table
 from ledgerline.session import work_path
 
-TOKENIZER_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE, BYTE_LEVEL_FILE = "piece_bpe_32k.model", "byte_bpe_50k.json"
 #: Verdict, host and path of the rules for page URLs.
 URL_RULES = (
     ("block", "net", "/"),
@@ -35,9 +36,9 @@ URL_RULES = (
 )
 
 
-def tokenizer_path() -> str:
-    """The vocabulary in the folder ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary in the folder ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +101,9 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.learn(docs, labels.where(~held_out(labels)))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out(scored).alias("held_out"), "score", "predicted", "offending")
+
+
+def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies align in every document."""
+    docs = read_table(spark, data_dir, "documents")
+    return token_alignment.align_tokenizers(docs, tokenizer_path(BYTE_LEVEL_FILE), tokenizer_path())
