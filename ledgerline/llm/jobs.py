@@ -14,6 +14,7 @@ from ledgerline.llm import (
     decontamination,
     language_model,
     packing,
+    prefix_trie,
     quality_rules,
     secret_scan,
     simhash,
@@ -107,3 +108,8 @@ def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of two vocabularies align in every document."""
     docs = read_table(spark, data_dir, "documents")
     return token_alignment.align_tokenizers(docs, tokenizer_path(BYTE_LEVEL_FILE), tokenizer_path())
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trie of conversations that begin alike, each rebuilt on the first turns of its block."""
+    return prefix_trie.prefix_trie(*prefix_trie.rebuild(read_table(spark, data_dir, "conversations")))
