@@ -1,6 +1,6 @@
 """Runnable jobs: each applies one corpus operator to a whole table, as a function of ``(spark, data_dir)``.
 
-``data_dir`` holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as Parquet.
+``data_dir`` holds ``documents``, ``benchmark``, ``labels``, ``pages``, ``embeddings`` and ``conversations`` as Parquet.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm import (
     decontamination,
     language_model,
+    nearest,
     packing,
     prefix_trie,
     quality_rules,
@@ -113,3 +114,9 @@ def document_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trie of conversations that begin alike, each rebuilt on the first turns of its block."""
     return prefix_trie.prefix_trie(*prefix_trie.rebuild(read_table(spark, data_dir, "conversations")))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every vector whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
