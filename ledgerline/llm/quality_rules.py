@@ -5,6 +5,7 @@ language. The whole corpus gives the reference histograms of each language. A te
 Jensen-Shannon distance from the reference of its language is too large is not ordinary prose.
 Short texts give noisy histograms, so a minimum number of words guards both the references and
 the verdict, and the limit for words falls with the length of the text, as the noise does.
+Texts with hardly any common word are in no known language. They enter no reference, and are rejected.
 """
 
 from __future__ import annotations
@@ -49,13 +50,15 @@ _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 else
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits: fewest words, largest percentage of words in repeated windows, largest distances.
+    """Limits: fewest words, smallest percentage of them that are common words of the language, largest
+    percentage of words in repeated windows, largest distances.
 
     The word distance may reach ``max_word_noise`` times what chance alone gives at the text's length, or
     ``max_word_distance`` where that is more: long texts differ by subject and style, too.
     """
 
     min_words: int = 50
+    min_common_percent: int = 5
     max_repeat_percent: int = 50
     max_class_distance: float = 0.25
     max_word_distance: float = 0.2
@@ -76,6 +79,11 @@ def common_counts(text: bytes) -> tuple[int, np.ndarray]:
     return language, np.array([*found[language], len(words) - sum(found[language])])
 
 
+def is_known(common: np.ndarray, rules: Rules) -> bool:
+    """Whether enough of a text's words are common ones to tell its language."""
+    return 100 * common[:-1].sum() >= max(1, rules.min_common_percent * common.sum())
+
+
 def distance(counts: np.ndarray, reference: np.ndarray) -> float:
     """Jensen-Shannon distance (0 to 1) between two histograms; 1 if either is empty."""
     if not counts.sum() or not reference.sum():
@@ -104,8 +112,8 @@ def repeated_words(words: list[bytes]) -> int:
     return inside
 
 
-def learn_references(docs: DataFrame, text_col: str = "text", min_words: int = 50) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Per language, the class and common-word counts of all texts of at least ``min_words`` words.
+def learn_references(docs: DataFrame, text_col: str = "text", rules: Rules = Rules()) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per language, the class and common-word counts of all texts in it that have enough words.
 
     Each task sums its own texts, so a few numbers per task reach the final sum.
     """
@@ -116,7 +124,7 @@ def learn_references(docs: DataFrame, text_col: str = "text", min_words: int = 5
         for part in slices(batches):
             for text in as_bytes(part.column(0)):
                 language, words = common_counts(text or b"")
-                if words.sum() >= min_words:
+                if words.sum() >= rules.min_words and is_known(words, rules):
                     for kind, counts in enumerate((class_counts(text), words)):
                         sums[language, kind] = sums.get((language, kind), 0) + counts
         rows = [(*key, i, int(n)) for key, counts in sums.items() for i, n in enumerate(counts)]
@@ -144,7 +152,8 @@ def _measure(references: list[tuple[np.ndarray, np.ndarray]], rules: Rules):
         by_class, by_word = (distance(c, r) for c, r in zip((classes, common), references[language], strict=True))
         noise = sampling_noise(int(common.sum()), references[language][1])
         most = max(rules.max_word_distance, rules.max_word_noise * noise)
-        usual = by_class <= rules.max_class_distance and by_word <= most
+        known = is_known(common, rules)
+        usual = known and by_class <= rules.max_class_distance and by_word <= most
         return (
             len(words),
             int(classes.sum() - classes[_SPACE]),
@@ -153,7 +162,7 @@ def _measure(references: list[tuple[np.ndarray, np.ndarray]], rules: Rules):
             repeated,
             failed,
             not failed and usual,
-            LANGUAGES[language] if common[:-1].any() else None,
+            LANGUAGES[language] if known else None,
             by_class,
             by_word,
         )
@@ -166,10 +175,10 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id
 
     Returns ``id_col, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, language, class_distance, word_distance``, one row per row of ``docs``. A null text has no
-    words, so it fails. Repeated rows and null ids stay; an empty table gives an empty result; other
+    words, so it fails. ``language`` is null for texts in no known language. Repeated rows and null ids stay; an empty table gives an empty result; other
     columns are ignored.
     """
-    references = learn_references(docs, text_col, rules.min_words)
+    references = learn_references(docs, text_col, rules)
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     fields = StructType(
         [StructField(c, LongType()) for c in counts]
@@ -182,7 +191,7 @@ def judge_quality(docs: DataFrame, rules: Rules = Rules(), id_col: str = "doc_id
 
 def keep_good(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns."""
-    references = learn_references(docs, text_col, rules.min_words)
+    references = learn_references(docs, text_col, rules)
 
     def judge():
         of_text = _measure(references, rules)

@@ -49,6 +49,19 @@ def test_long_tables_are_rejected_and_short_prose_stays(make_docs):
     assert {i for i, r in found.items() if r.kept} == set(range(60))
 
 
+def test_texts_in_other_languages_do_not_change_verdicts(make_docs):
+    """Made-up German, with its usual function words, next to three times as many texts in Russian letters."""
+    pick = random.Random(6)
+    words = [*COMMON_WORDS["de"].split(), *"Haus Wasser Brücke Garten Straße Fenster Morgen Zeitung Wagen Stein".split() * 5]
+    german = [(i, " ".join(pick.choices(words, k=150))) for i in range(50)]
+    russian = [(1000 + i, " ".join(pick.choices("дом вода мост сад улица окно утро газета камень и в на de".split(), k=150))) for i in range(150)]
+    alone = {r.doc_id for r in keep_good(make_docs(german)).collect()}
+    assert alone == set(range(50))
+    found = judge_quality(make_docs(german + [(i, t.replace("de", "где")) for i, t in russian])).collect()
+    assert {r.doc_id for r in found if r.kept} == alone
+    assert {r.language for r in found} == {"de", None}
+
+
 def test_distance():
     assert distance(np.array([1, 1]), np.array([5, 5])) == 0
     assert distance(np.array([1, 0]), np.array([0, 9])) == 1
