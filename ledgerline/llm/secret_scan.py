@@ -3,7 +3,8 @@
 Zstandard compresses each candidate with a dictionary of common identifiers and of the text around
 it. The bytes it adds show how much of it is new. Names and words that the code repeats add few
 bytes, and random keys add almost their whole length. Other copies of the candidate don't explain it,
-so they are left out of the dictionary.
+so they are left out of the dictionary. URLs, paths and slugs are long, too, so the parts between their
+separators that look like words or short numbers don't count as new.
 """
 
 from __future__ import annotations
@@ -44,9 +45,13 @@ IDENTIFIERS = (
 )
 #: Characters of text on either side in the dictionary.
 AROUND = 256
-#: The least share of new bytes of a secret, and the number that is enough whatever the share: long strings
-#: of few different characters, such as hexadecimal keys, are packed to about half.
-NOVEL_SHARE, NOVEL_BYTES = 0.7, 48
+#: The least share of new bytes of a secret, and the number that is enough whatever the share for strings of
+#: few different characters, such as hexadecimal keys, which are packed to about half.
+NOVEL_SHARE, NOVEL_BYTES, FEW_CHARACTERS = 0.7, 48, 22
+#: Words, also joined as in ``camelCase``, and numbers of at most four digits; and the fewest characters of
+#: other parts that a secret has.
+_WORDLIKE, MIN_OTHER = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|(?<![0-9])[0-9]{1,4}(?![0-9]))*"), 16
+_PARTS = re.compile("[/_=+-]")
 
 _HEX_RUNS = bytes(104 if chr(c) in "0123456789abcdef" else 32 for c in range(256))
 
@@ -70,14 +75,26 @@ def new_bytes(candidate: str, before: str, after: str) -> int:
     return len(packer.compress(candidate.encode())) - len(packer.compress(b""))
 
 
-def is_novel(text: str, start: int, end: int) -> bool:
-    """Whether the text around a candidate, without other copies of it, leaves it unexplained."""
+def unlike_words(candidate: str) -> str:
+    """The parts of a candidate that are neither words nor short numbers, in a row."""
+    return "".join([p for p in _PARTS.split(candidate) if not _WORDLIKE.fullmatch(p)])
+
+
+def is_novel(text: str, start: int, end: int, whole: bool = False) -> bool:
+    """Whether the text around a candidate, without other copies of it, leaves it unexplained.
+
+    Only its parts unlike words are judged, or the ``whole`` of it.
+    """
     candidate, reach = text[start:end], AROUND + end - start  # a copy cut off at the edge lies outside AROUND
     blank = " " * len(candidate)
     before = text[max(0, start - reach) : start].replace(candidate, blank)[-AROUND:]
     after = text[end : end + reach].replace(candidate, blank)[:AROUND]
-    new = new_bytes(candidate, before, after)
-    return new >= NOVEL_BYTES or new >= NOVEL_SHARE * len(candidate.encode())
+    judged = candidate if whole else unlike_words(candidate)
+    if len(judged) < MIN_OTHER:
+        return False
+    new = new_bytes(judged, before, after)
+    few = whole or len(set(judged)) <= FEW_CHARACTERS
+    return few and new >= NOVEL_BYTES or new >= NOVEL_SHARE * len(judged.encode())
 
 
 def is_sensitive(text: str, start: int) -> bool:
@@ -91,7 +108,7 @@ def find_novel(text: str) -> list[tuple[int, int]]:
     keys = []
     for m in PRIVATE_KEY.finditer(text):
         start, end = m.start(1), m.start(1) + len(m[1].rstrip())
-        if CANDIDATE.search(text, start, end) and is_novel(text, start, end):
+        if CANDIDATE.search(text, start, end) and is_novel(text, start, end, whole=True):
             keys.append((start, end))
     strings, secret, at = [], set(), 0
     for m in CANDIDATE.finditer(text):
