@@ -67,7 +67,8 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A place in a training sequence for every token of every document."""
-    return packing.pack_documents(document_tokens(spark, data_dir), size_col="n_tokens")
+    sized = packing.measure_documents(read_table(spark, data_dir, "documents"), tokenizer_path())
+    return packing.pack_documents(sized, size_col="n_tokens")
 
 
 def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:

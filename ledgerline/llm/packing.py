@@ -7,17 +7,22 @@ filled with. In the end each sequence shrinks to the shortest permitted length t
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
+import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from ledgerline.llm.texts import slices
+from ledgerline.llm.token_counts import REMEMBERED, SPACE
+
 #: Permitted sequence lengths, and the length at which attention costs as much as all else.
 LENGTHS, ATTENTION_EVEN_AT = (2048, 4096, 8192, 16384), 32768
 #: Pieces packed together; this bounds a task's memory and hardly changes the padding.
@@ -65,6 +70,40 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[i
     return bins, offsets, [min(length for length in lengths if length >= u) for u in used]
 
 
+def _words(text: str) -> list[str]:
+    """The words of a text, each with any further spaces before it."""
+    words = text.split(" ")
+    if "" in words or SPACE in text:
+        words = [w[1:] for w in re.findall(" +[^ ]*", " " + text.replace(SPACE, " "))]
+    return words
+
+
+def measure_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``n_tokens`` of every text, as the SentencePiece model in ``model_path`` cuts it.
+
+    For models whose pieces hold no space after another character. Each task has the library count the words
+    that are new to it, and remembers them. Null texts have no tokens.
+    """
+    with open(model_path, "rb") as file:
+        model = docs.sparkSession.sparkContext.broadcast(file.read())
+    subject = docs.select(docs[id_col], docs[text_col].alias("_text"))
+    schema = StructType([subject.schema[0], StructField("n_tokens", LongType())])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = sentencepiece.SentencePieceProcessor(model_proto=model.value).encode
+        known = {"": 1}  # a space that ends a text
+        for part in slices(batches):
+            cut = [_words(text) if text else [] for text in part.column(1).to_pylist()]
+            if len(known) > REMEMBERED:
+                known = {"": 1}
+            new = list(set().union(*cut).difference(known))
+            known.update(zip(new, map(len, encode(new, num_threads=1)), strict=True))
+            sizes = pa.array([sum(map(known.__getitem__, words)) for words in cut], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.column(0), sizes], [id_col, "n_tokens"])
+
+    return subject.mapInArrow(run, schema)
+
+
 def pack_documents(
     docs: DataFrame,
     lengths: Sequence[int] = LENGTHS,
