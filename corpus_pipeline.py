@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm import decontamination, packing, quality_rules, secret_scan, simhash, token_counts
+from ledgerline.llm import decontamination, packing, quality_rules, secret_scan, simhash
 from ledgerline.llm.jobs import tokenizer_path
 from ledgerline.llm.texts import read_table
 from ledgerline.session import work_path
@@ -38,7 +38,7 @@ def secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give every token of every document its place in a training sequence."""
-    return packing.pack_documents(token_counts.count_tokens(docs, tokenizer_path()), size_col="n_tokens")
+    return packing.pack_documents(packing.measure_documents(docs, tokenizer_path()), size_col="n_tokens")
 
 
 STAGES = [
