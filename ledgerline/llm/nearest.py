@@ -26,7 +26,7 @@ from ledgerline.session import work_path
 
 #: Vectors that a bucket holds on average, which sets the number of directions; and the most vectors, or
 #: queries, of a bucket that one group of a task compares.
-BUCKET_ROWS, BLOCK_ROWS = 4096, 8192
+BUCKET_ROWS, BLOCK_ROWS = 4096, 2048
 #: Queries whose neighbours are found exactly, to learn how far away neighbours are.
 SAMPLE = 64
 #: Slots are this many times as wide as the deviation of the projections.
@@ -246,8 +246,8 @@ def _visits(queries: DataFrame, hashes: Hashes) -> DataFrame:
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, BLOCK_ROWS // 8):
-                part = batch.slice(at, BLOCK_ROWS // 8)
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                part = batch.slice(at, BLOCK_ROWS)
                 query, bucket = zip(*hashes.visits(matrix(part.column(1))), strict=True)
                 for start in range(0, len(query), BLOCK_ROWS):
                     taken = part.take(pa.array(query[start : start + BLOCK_ROWS]))

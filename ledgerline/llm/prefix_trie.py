@@ -224,7 +224,7 @@ def prefix_trie(turns: DataFrame, lengths: DataFrame, task_weight: int = TASK_WE
     named = prefixes.groupBy("node").agg(*sized, weight, *[F.max(c).alias(c) for c in ("depth", "parent", "chars")])
     nodes = named.unionByName(root)
     children = nodes.groupBy(F.col("parent").alias("node")).agg(F.count("*").alias("n_children"))
-    nodes = nodes.join(children, "node", "left").fillna(0, ["n_children"]).checkpoint()
+    nodes = nodes.join(children, "node", "left").fillna(0, ["n_children"]).withColumn("top", F.lit(ROOT)).checkpoint()
 
     start = nodes.select(
         "node",
@@ -232,7 +232,7 @@ def prefix_trie(turns: DataFrame, lengths: DataFrame, task_weight: int = TASK_WE
         "conv_id",
         "depth",
         "weight",
-        F.lit(ROOT).alias("top"),
+        "top",
         (F.col("n_children") == 0).cast("long").alias("leaf"),
         ((F.col("n_convs") - 1) * F.col("chars")).alias("saved"),
         F.lit(0).cast("long").alias("leaves"),
