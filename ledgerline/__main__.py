@@ -23,6 +23,17 @@ from ledgerline.plans import building_blocks
 from ledgerline.streaming import jobs as stream_jobs
 
 
+#: Tables that jobs build on when run from the command line, unless ``--set stored=`` names another.
+STORED = {
+    "branch_snapshot": "branch_snapshot",
+    "branch_snapshot_history": "branch_snapshot_history",
+    "customer_snapshot": "customer_snapshot",
+    "customer_zip_update": "customer_snapshot",
+    "customer_zip_batch_update": "customer_snapshot",
+    "transaction_incremental_load": "transactions",
+}
+
+
 def available_jobs() -> dict:
     found = {}
     for module in (jobs, stream_jobs, building_blocks):
@@ -56,7 +67,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", choices=("parquet", "json"), default="parquet", help="format of the feeds")
     parser.add_argument("--published", metavar="DATABASE", help="catalog database whose tables requests and reports read")
     args = parser.parse_args(argv)
-    given = parameters(registry[args.job], args.set)
+    given = {"stored": STORED[args.job]} if args.job in STORED else {}
+    given |= parameters(registry[args.job], args.set)
     spark = SparkSession.builder.appName(f"ledgerline-{args.job}").getOrCreate()
     spark.conf.set("ledgerline.feed.format", args.format)
     if args.published:

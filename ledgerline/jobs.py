@@ -5,8 +5,8 @@ job reads the whole feeds it needs, so its work grows with them, and returns a D
 that publish write their tables into the folder that ``ledgerline.session.table_root`` gives first.
 
 Requests take their parameters as keyword arguments, which default to the examples below. The snapshot
-and ZIP jobs take ``stored``, the name of a catalog table that they build on and publish again; without
-it they start from the feed alone.
+and ZIP jobs take ``stored``, the name of a catalog table that they build on and publish again. Without
+it they start from the feed alone and publish a table of their own, so stored data is never lost.
 
 With the session setting ``ledgerline.published.database``, requests and reports read the tables that
 ``full_refresh`` or ``warehouse_publish`` put into that catalog database, and not the feeds.
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 import secrets
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ from ledgerline.plans import (
     previews,
     publishing,
     quality,
+    refresh,
     reports,
     requests,
     rollups,
@@ -119,6 +121,11 @@ def _stored(spark: SparkSession, table: str | None) -> DataFrame | None:
     return spark.table(qualified_name(spark, table))
 
 
+def _own_table(name: str) -> str:
+    """A table name for a run that builds on no stored table, so that it replaces none either."""
+    return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
 def _customers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """Current customers carrying only ``columns`` besides the SSN (all when none are named)."""
     if (stored := _published(spark, "customers")) is not None:
@@ -160,6 +167,22 @@ def transaction_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.transaction_load(spark, feeds.card_txn(spark, data_dir), table_root(spark, "transaction_load"), f"{out}/csv")
 
 
+def transaction_month_refresh(
+    spark: SparkSession, data_dir: str, cutoff: str = "2022-12-01", versions: int = 2, stored: str | None = None
+) -> DataFrame:
+    """A late delivery added to the transaction table by rewriting only the months it adds to.
+
+    The delivery is what arrived at or after ``cutoff`` (UTC). It goes into the table ``stored``, or, without
+    one, into a new table that starts with everything before.
+    """
+    raw, root = feeds.card_txn(spark, data_dir), table_root(spark, "transaction_month_refresh")
+    late = F.unix_micros("received_at") >= F.unix_micros(F.to_timestamp(F.lit(f"{cutoff} 00:00:00+00:00")))
+    table = stored or _own_table("transactions")
+    if not stored:
+        refresh.add_transactions(spark, table, cleaning.distinct_clean_transactions(raw.where(~late)), root, versions)
+    return refresh.add_transactions(spark, table, cleaning.distinct_clean_transactions(raw.where(late)), root, versions)
+
+
 def loan_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loan applications from the usable fetched pages, published with a CSV copy and quarantine."""
     out = work_path(spark, "loan_load")
@@ -200,19 +223,19 @@ def loan_service_refresh(spark: SparkSession, data_dir: str, attempts: int = 5)
 def branch_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per branch, merged from the feed by latest update."""
     merged = snapshots.branch_snapshot(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "branch_snapshot", merged, table_root(spark, "branch_snapshot"))
+    return snapshots.publish_snapshot(spark, stored or _own_table("branch_snapshot"), merged, table_root(spark, "branch_snapshot"))
 
 
 def branch_snapshot_history(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """Every version of each branch with the period in which it was current, published as a table."""
     merged = snapshots.branch_history(feeds.branch_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "branch_snapshot_history", merged, table_root(spark, "branch_snapshot_history"))
+    return snapshots.publish_snapshot(spark, stored or _own_table("branch_snapshot_history"), merged, table_root(spark, "branch_snapshot_history"))
 
 
 def customer_snapshot(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
     """One current row per customer, merged from the feed by latest update."""
     merged = snapshots.customer_snapshot(feeds.customer_feed(spark, data_dir), _stored(spark, stored))
-    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", merged, table_root(spark, "customer_snapshot"))
+    return snapshots.publish_snapshot(spark, stored or _own_table("customer_snapshot"), merged, table_root(spark, "customer_snapshot"))
 
 
 def customer_zip_batch_update(spark: SparkSession, data_dir: str, stored: str | None = None) -> DataFrame:
@@ -222,7 +245,7 @@ def customer_zip_batch_update(spark: SparkSession, data_dir: str, stored: str |
     requests_df = feeds.zip_change(spark, data_dir)
     snapshots.zip_change_rejects(customers, requests_df).write.parquet(f"{out}/rejects")
     updated = snapshots.customer_zip_batch_update(customers, requests_df)
-    return snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, table_root(spark, "customer_zip_batch_update"))
+    return snapshots.publish_snapshot(spark, stored or _own_table("customer_snapshot"), updated, table_root(spark, "customer_zip_batch_update"))
 
 
 def zip_change_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,7 +265,7 @@ def customer_zip_update(
     """A customer's records after a ZIP change, read back from the saved snapshot."""
     customers = _stored(spark, stored) or _customers(spark, data_dir)
     updated = requests.apply_zip_update(customers, first_name, ssn_last4, new_zip)
-    saved = snapshots.publish_snapshot(spark, stored or "customer_snapshot", updated, table_root(spark, "customer_zip_update"))
+    saved = snapshots.publish_snapshot(spark, stored or _own_table("customer_snapshot"), updated, table_root(spark, "customer_zip_update"))
     return requests.customer_account_lookup(saved, first_name, ssn_last4)
 
 
@@ -551,6 +574,11 @@ def shared_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.shared_identity_groups(feeds.customer_feed(spark, data_dir))
 
 
+def loan_approval_parity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approvals per gender, marital status and self-employment, against those of comparable applications."""
+    return loans.approval_parity(_loans(spark, data_dir))
+
+
 def loan_approval_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approval predictions for held-out applications from a trained classifier."""
     return loans.loan_approval_model(_loans(spark, data_dir))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions import columns as C
 from ledgerline.plans.cleaning import current_branches
-from ledgerline.session import checkpoint_root, work_path
+from ledgerline.plans.refresh import add_transactions
+from ledgerline.session import checkpoint_root, table_root, work_path
 from ledgerline.sources import feeds
 from ledgerline.streaming.incremental import Rollup, TransactionStreamProcessor
 from ledgerline.streaming.sources import feed_stream
@@ -57,6 +58,27 @@ def card_month_rollup() -> Rollup:
     )
 
 
+def card_window_rollup(minutes: int = 60, every: int = 10) -> Rollup:
+    """Running totals per card and sliding window of arrival time; windows start every ``every`` minutes from 00:00 UTC."""
+    step = every * 60_000_000
+
+    def prepare(df: DataFrame) -> DataFrame:
+        last = F.floor(F.unix_micros("received_at") / step) * step
+        starts = F.array(*[F.timestamp_micros((last - back * step).cast("long")) for back in range(minutes // every)])
+        return df.withColumn("window_start", F.explode(starts))
+
+    return Rollup(
+        "card_windows",
+        ("credit_card_no", "window_start"),
+        {
+            "transaction_count": ("count", F.count(F.lit(1))),
+            "total_value": ("sum", F.sum("transaction_value")),
+        },
+        prepare,
+        {"transaction_count": "long", "total_value": MONEY_SUM},
+    )
+
+
 def state_totals_rollup(branches: DataFrame) -> Rollup:
     """Running totals per upper-cased branch state; ``branches`` is a static current snapshot.
 
@@ -92,10 +114,18 @@ def _run(
     return processor
 
 
-def transaction_incremental_load(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
-    """The cleaned transaction table built from the stream: first arrival of every id."""
+def transaction_incremental_load(
+    spark: SparkSession, data_dir: str, state_dir: str | None = None, stored: str | None = None
+) -> DataFrame:
+    """The cleaned transaction table built from the stream: first arrival of every id.
+
+    What isn't in the catalog table ``stored`` yet is added to it. Only the months it belongs to are rewritten.
+    """
     processor = _run(spark, data_dir, "transaction_incremental_load", state_dir, keep_cleaned=True)
-    return processor.table(spark, "transactions").select(*schemas.TRANSACTION_COLUMNS)
+    loaded = processor.table(spark, "transactions").select(*schemas.TRANSACTION_COLUMNS)
+    if stored:
+        add_transactions(spark, stored, loaded, table_root(spark, "transaction_incremental_load"))
+    return loaded
 
 
 def stream_dedup_transactions(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -116,6 +146,17 @@ def stream_card_month_totals(spark: SparkSession, data_dir: str, state_dir: str
     return processor.totals(spark, "card_month")
 
 
+def stream_card_bursts(spark: SparkSession, data_dir: str, state_dir: str | None = None, min_count: int = 5) -> DataFrame:
+    """Cards charged at least ``min_count`` times within an hour, per window of arrival time.
+
+    Windows last an hour and start every ten minutes, so a burst shows in each window that holds enough of it.
+    """
+    processor = _run(spark, data_dir, "stream_card_bursts", state_dir, rollups=[card_window_rollup()])
+    bursts = processor.totals(spark, "card_windows").where(F.col("transaction_count") >= min_count)
+    window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return bursts.select("credit_card_no", "window_start", window_end.alias("window_end"), "transaction_count", "total_value")
+
+
 def stream_state_totals(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Running count and total per branch state from the stream."""
     branches = current_branches(feeds.branch_feed(spark, data_dir), ["branch_state"])
