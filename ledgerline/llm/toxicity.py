@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, StructField, StructType
 
@@ -25,6 +25,8 @@ _SENTENCES = bytes(
 )
 #: Labelled documents that the model learns from at most, and in how many of them a word must occur.
 SAMPLE, MIN_DOCUMENTS = 10_000, 8
+#: Bytes of text that it learns from at most.
+SAMPLE_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -89,13 +91,28 @@ def score(text: bytes | None, model: Model) -> tuple[float, list[tuple[int, int,
     return 1 - math.exp(-none), offending
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
-    """Learn from at most ``SAMPLE`` labelled documents, those whose ids have the smallest hashes."""
+def learn(
+    docs: DataFrame,
+    labels: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    label_col: str = "toxic",
+    sample: int = SAMPLE,
+    sample_bytes: int = SAMPLE_BYTES,
+) -> Model:
+    """Learn from at most ``sample`` labelled documents, those whose ids have the smallest hashes.
+
+    Once their texts add up to ``sample_bytes``, those that follow are left out.
+    """
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
     known = known.groupBy(id_col).agg(F.max(label_col).alias("_label"))
-    known = known.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE)
-    sample = docs.select(docs[id_col], docs[text_col].cast("binary").alias("_text")).join(F.broadcast(known), id_col)
-    rows = sample.select(id_col, "_text", "_label").toArrow().sort_by(id_col)  # bounded by SAMPLE
+    known = known.orderBy(F.xxhash64(id_col), id_col).limit(sample)
+    texts = docs.select(docs[id_col], docs[text_col].cast("binary").alias("_text"))
+    sizes = texts.join(F.broadcast(known), id_col).select(id_col, "_label", F.octet_length("_text").alias("_size"))
+    so_far = F.sum("_size").over(Window.orderBy(F.xxhash64(id_col), id_col))  # over the sample's sizes alone
+    taken = sizes.withColumn("_upto", so_far).where(F.coalesce("_upto", F.lit(0)) <= sample_bytes)
+    rows = texts.join(F.broadcast(taken.select(id_col, "_label").distinct()), id_col)
+    rows = rows.select(id_col, "_text", "_label").toArrow().sort_by(id_col)  # bounded by both limits
     return train(rows.column("_text").to_pylist(), rows.column("_label").to_pylist())
 
 
