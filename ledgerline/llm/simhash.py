@@ -114,6 +114,9 @@ def close_pairs(fingerprints: DataFrame, max_distance: int = 4) -> DataFrame:
 
     A larger distance widens the radius of the copies, so their number grows steeply with it.
     """
+    # Few bytes of fingerprints make many copies, so they are spread over all tasks by number, not by size.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprints = fingerprints.repartition(tasks, "fp")
     homes = _meetings(fingerprints, max_distance, copies=False).withColumnRenamed("fp", "u")
     copies = _meetings(fingerprints, max_distance, copies=True).withColumnRenamed("fp", "v")
     near = (F.col("u") < F.col("v")) & (F.bit_count(F.col("u").bitwiseXOR(F.col("v"))) <= max_distance)
@@ -171,11 +174,13 @@ def keep_one_each(
     several = found.where(first).groupBy("component").count().where("count > 1").select("component")
     tied = found.where(first).join(several, "component").select("_id", "_hash", F.col("component").alias("_group")).distinct()
     extra = found.where(~first).select("_id", "_hash").union(tied.select("_id", "_hash")).distinct()
+    own, text_hash, group, rank = (name + "_" * max(map(len, docs.columns)) for name in ("id", "hash", "group", "rank"))
+    tied, extra = tied.toDF(own, text_hash, group), extra.toDF(own, text_hash)  # names that no column of docs has
 
     def same(keys: DataFrame):
-        return docs[id_col].eqNullSafe(keys["_id"]) & (F.xxhash64(docs[text_col]) == keys["_hash"])
+        return docs[id_col].eqNullSafe(keys[own]) & (F.xxhash64(docs[text_col]) == keys[text_hash])
 
-    by_hash = Window.partitionBy("_group").orderBy("_hash")
-    rows = docs.join(tied, same(tied)).select(*[docs[c] for c in docs.columns], "_group", "_hash")
-    one_each = rows.withColumn("_rank", F.row_number().over(by_hash)).where("_rank = 1").select(*docs.columns)
+    by_hash = Window.partitionBy(group).orderBy(text_hash)
+    rows = docs.join(tied, same(tied)).select(*[docs[c] for c in docs.columns], group, text_hash)
+    one_each = rows.withColumn(rank, F.row_number().over(by_hash)).where(F.col(rank) == 1).select(*docs.columns)
     return docs.join(extra, same(extra), "left_anti").union(one_each)
