@@ -131,11 +131,12 @@ def _ask(blocks: DataFrame, shares: int) -> DataFrame:
                 for order, keys in enumerate(block.keys):
                     share = ((keys >> np.uint64(32)) * np.uint64(shares) >> np.uint64(32)).astype(np.int64)
                     cuts, counts = np.searchsorted(share, np.arange(shares + 1)).tolist(), block.counts(order)
-                    spans = list(zip(cuts, cuts[1:], strict=False))
+                    held = [k for k in range(shares) if cuts[k] < cuts[k + 1]]
+                    spans = [(cuts[k], cuts[k + 1]) for k in held]
                     columns = [
-                        pa.array([order * shares + k for k in range(shares)], pa.int32()),
-                        pa.array([number] * shares),
-                        pa.array([tuning] * shares),
+                        pa.array([order * shares + k for k in held], pa.int32()),
+                        pa.array([number] * len(held), pa.int64()),
+                        pa.array([tuning] * len(held), pa.bool_()),
                         pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
                         pa.array([counts[a:b].tobytes() for a, b in spans], pa.binary()),
                     ]
