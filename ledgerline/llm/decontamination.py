@@ -13,7 +13,7 @@ import re
 from itertools import repeat
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -23,8 +23,10 @@ from ledgerline.llm.texts import per_text, rows_where
 _NORMAL = bytes(c + 32 if 65 <= c <= 90 else c if c >= 128 or 97 <= c <= 122 or 48 <= c <= 57 else 32 for c in range(256))
 _WORD = re.compile(rb"[^ ]+")
 
-#: Benchmark text held by one automaton; more text is scanned for in further passes.
-BLOCK_BYTES = 8 << 20
+#: Benchmark text held by one automaton, which takes about 150 times as much memory; more text is scanned
+#: for in further passes.
+BLOCK_BYTES = 1 << 20
+_PASSAGES = "array<struct<start: bigint, end: bigint, first: bigint, last: bigint>>"
 
 
 class Passages:
@@ -107,7 +109,7 @@ def find_contamination(
     Null texts have no words. An item without an id still makes words hit, but is not counted. Repeated
     items count once. Repeated documents and null ids stay; empty tables are fine; other columns are
     ignored. A benchmark larger than ``block_bytes`` is looked for in several passes, which are joined
-    by id and text; ``passages`` then lists what each pass found, so its ranges may overlap.
+    by id and text; the result is the same.
     """
     blocks = _blocks(benchmark, item_col, item_text_col, block_bytes)
     if len(blocks) == 1:
@@ -121,7 +123,7 @@ def find_contamination(
         merged = hits.groupBy(F.col(id_col).alias("_id"), F.col("_hash").alias("_h")).agg(
             F.array_distinct(F.flatten(F.collect_list("hits"))).alias("all_hits"),
             F.array_distinct(F.flatten(F.collect_list("items"))).alias("all_items"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("passages")))).alias("all_passages"),
+            _joined(F.array_sort(F.flatten(F.collect_list("passages")))).alias("all_passages"),
         )
         none = F.array().cast("array<string>")
         found = scans[0].join(merged, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_hash") == F.col("_h")), "left").select(
@@ -139,26 +141,53 @@ def find_contamination(
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
         ((n_hit > 0) & (20 * n_hit >= F.col("n_words"))).alias("contaminated"),
-        "passages",
+        F.transform("passages", lambda p: F.struct(p["start"], p["end"])).alias("passages"),
     )
 
 
+def _joined(passages: Column) -> Column:
+    """Sorted passages, with those that overlap or follow each other word by word made one."""
+
+    def add(done: Column, p: Column) -> Column:
+        last, rest = F.element_at(done, -1), F.slice(done, 1, F.size(done) - 1)
+        both = F.struct(
+            last["start"].alias("start"),
+            F.greatest(last["end"], p["end"]).alias("end"),
+            last["first"].alias("first"),
+            F.greatest(last["last"], p["last"]).alias("last"),
+        )
+        joins = (F.size(done) > 0) & (F.try_element_at(done, F.lit(-1))["last"] >= p["first"])
+        return F.when(joins, F.concat(rest, F.array(both))).otherwise(F.concat(done, F.array(p)))
+
+    return F.aggregate(passages, F.array().cast(_PASSAGES), add)
+
+
+def _once(shared, window: int) -> Passages:
+    """The automaton for broadcast items, built by the first task of a worker that needs it and kept for the others."""
+    known = shared.value
+    if "passages" not in known:
+        known["passages"] = Passages(known.pop("items"), window)
+    return known["passages"]
+
+
 def _scan(docs: DataFrame, keys: list[str], text_col: str, items: DataFrame, window: int) -> DataFrame:
     """Word count, places of hit words, items and original ranges, for one block of the benchmark."""
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in items.distinct().collect()])  # one block
+    shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(r) for r in items.distinct().collect()]})  # one block
 
     def measure():
-        passages = Passages(shared.value, window)
+        passages = _once(shared, window)
 
         def of_text(text: bytes | None) -> tuple:
             words = words_of(text)
             ranges, found = passages.find(words)
             hits = [i for start, end in ranges for i in range(start, end)]
-            return len(words), hits, list(found), [{"start": s, "end": e} for s, e in original_spans(text or b"", ranges)]
+            spans = original_spans(text or b"", ranges)
+            placed = [{"start": s, "end": e, "first": a, "last": b} for (s, e), (a, b) in zip(spans, ranges, strict=True)]
+            return len(words), hits, list(found), placed
 
         return of_text
 
-    span = StructType([StructField("start", LongType()), StructField("end", LongType())])
+    span = StructType([StructField(c, LongType()) for c in ("start", "end", "first", "last")])
     fields = StructType(
         [
             StructField("n_words", LongType()),
@@ -171,16 +200,21 @@ def _scan(docs: DataFrame, keys: list[str], text_col: str, items: DataFrame, win
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 13, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs``, with all their columns, that ``find_contamination`` calls clean."""
+    """The rows of ``docs``, with all their columns, that ``find_contamination`` calls clean.
+
+    Null and empty texts are clean. Without a benchmark all rows stay.
+    """
     blocks = _blocks(benchmark, "item_id", "text", BLOCK_BYTES)
     if len(blocks) > 1:
-        keyed = docs.withColumn("_text_hash", F.xxhash64(docs[text_col]))
-        dirty = find_contamination(keyed, benchmark, window, "_text_hash", text_col).where("contaminated")
-        return keyed.join(dirty.select("_text_hash").distinct(), "_text_hash", "left_anti").select(*docs.columns)
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in blocks[0].distinct().collect()])  # one block
+        hashed = F.xxhash64(docs[text_col])
+        keyed = docs.select(hashed.alias("_id"), docs[text_col].alias("_text"))
+        dirty = find_contamination(keyed, benchmark, window, "_id", "_text").where("contaminated").select("_id").distinct()
+        unused = "_" * (1 + max(map(len, docs.columns)))  # no column of docs has this name
+        return docs.join(dirty.toDF(unused), hashed == F.col(unused), "left_anti")
+    shared = docs.sparkSession.sparkContext.broadcast({"items": [tuple(r) for r in blocks[0].distinct().collect()]})  # one block
 
     def judge():
-        passages = Passages(shared.value, window)
+        passages = _once(shared, window)
 
         def clean(text: bytes | None) -> bool:
             words = words_of(text)

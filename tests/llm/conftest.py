@@ -20,9 +20,10 @@ def prose(seed: int, n: int) -> str:
 def make_docs(spark):
     """Build documents from (id, text) rows, with more columns whose names the operators use themselves."""
     extra = "text_ string, fp long, anchor long, block long, score double, n_words long, kept boolean, start long, id long, _text string"
+    extra += ", _hash long, _group long, _text_hash long"
 
     def make(rows):
-        filled = [(i, t, "x", 1, 2, 3, 0.5, 4, True, 5, 6, "y") for i, t in rows]
+        filled = [(i, t, "x", 1, 2, 3, 0.5, 4, True, 5, 6, "y", 7, 8, 9) for i, t in rows]
         return spark.createDataFrame(filled, f"doc_id long, text string, {extra}").repartition(3)
 
     return make

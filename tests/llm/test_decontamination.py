@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from ledgerline.llm import decontamination
 from ledgerline.llm.decontamination import _blocks, drop_contaminated, find_contamination
 from tests.llm.conftest import prose
 
@@ -39,10 +40,12 @@ def test_equals_brute_force(spark, make_docs, odd_rows, block_bytes):
     assert all(r.contaminated == (r.n_hit > 0 and 20 * r.n_hit >= r.n_words) for r in found)
     spans = {r.doc_id: r.passages for r in found}
     found_in_20 = [dict(rows)[20][s.start : s.end] for s in spans[20]]
-    assert found_in_20 == [inside.removesuffix(".")] if block_bytes > 1000 else inside.startswith(found_in_20[0])
+    assert found_in_20 == [inside.removesuffix(".")]
 
 
-def test_clean_rows_stay_and_empty_tables_are_fine(spark, make_docs):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 100])
+def test_clean_rows_stay_and_empty_tables_are_fine(spark, make_docs, monkeypatch, block_bytes):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)
     docs = make_docs([(1, prose(50, 30)), (2, prose(7, 30)), (3, None)])
     benchmark = spark.createDataFrame(ITEMS, "item_id long, text string")
     assert {r.doc_id for r in drop_contaminated(docs, benchmark).collect()} == {2, 3}
