@@ -103,18 +103,24 @@ def write_archives(
     members.write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
 
 
-def inflate(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and where it ends; ValueError if it is damaged."""
-    packed, out, at = zlib.decompressobj(31), [], start
-    try:
-        while not packed.eof and at < len(data):
-            out.append(packed.decompress(data[at : at + AT_ONCE]))
-            at += AT_ONCE
-    except zlib.error as e:
-        raise ValueError(f"gzip: {e}") from None
+def inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:
+    """The content of the gzip member at ``start``, where it ends, and its problem.
+
+    A damaged member ends at the damage, and its content is what could be unpacked before.
+    """
+    packed, out, at, step = zlib.decompressobj(31), [], start, AT_ONCE
+    while not packed.eof and at < len(data):
+        before = packed.copy()
+        try:
+            out.append(packed.decompress(data[at : at + step]))
+            at += step
+        except zlib.error as e:
+            if step == 1:
+                return b"".join(out), at, f"gzip: {e}"
+            packed, step = before, max(1, step // 16)  # come closer to the damage
     if not packed.eof:
-        raise ValueError("gzip: the member is cut off")
-    return b"".join(out), min(at, len(data)) - len(packed.unused_data)
+        return b"".join(out), len(data), "gzip: the member is cut off"
+    return b"".join(out), min(at, len(data)) - len(packed.unused_data), None
 
 
 def parse_record(data: bytes | memoryview, start: int) -> tuple[dict[str, str], bytes, int]:
@@ -162,10 +168,18 @@ def salvage(data: bytes | memoryview) -> Iterator[Part]:
             continue
         try:
             if view[at : at + 3] == MEMBER:
-                content, end = inflate(view, at)
+                content, end, damage = inflate(view, at)
                 parts = [p._replace(start=at, end=end) for p in salvage(content)]
                 if not any(p.problem is None for p in parts):
-                    raise ValueError(parts[0].problem if parts else "gzip: the member is empty")
+                    raise ValueError(damage or (parts[0].problem if parts else "gzip: the member is empty"))
+                if damage:  # the records before it are whole
+                    if gap is not None:
+                        yield Part(min(gap, at), at, {}, b"", problem)
+                    yield from [p for p in parts if p.problem is None]
+                    gap, problem = end, damage
+                    following = _NEXT.search(raw, at + 1)
+                    at = following.start() if following else len(view)
+                    continue
             elif view[at : at + 5] == VERSION:
                 headers, block, end = parse_record(view, at)
                 parts = [Part(at, end, headers, block, None)]
@@ -176,8 +190,8 @@ def salvage(data: bytes | memoryview) -> Iterator[Part]:
             following = _NEXT.search(raw, at + 1)
             at = following.start() if following else len(view)
             continue
-        if gap is not None:
-            yield Part(gap, at, {}, b"", problem)
+        if gap is not None:  # damage may show only after the next member has begun
+            yield Part(min(gap, at), at, {}, b"", problem)
             gap = None
         yield from parts
         at = end

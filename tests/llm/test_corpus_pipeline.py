@@ -27,3 +27,9 @@ def test_stages_take_effect(spark, scratch):
     assert sum(r.length for r in placed) == sum(len(tokenizer.encode(r.text)) + 1 for r in kept.values())
     every = [len(tokenizer.encode(t or "")) + 1 for t in texts.values()]
     assert sum(r.length for r in document_packing(spark, scratch).collect()) == sum(every)
+
+
+def test_no_documents_give_no_sequences(spark, scratch):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    assert corpus_pipeline.run(spark, scratch).count() == 0

@@ -1,4 +1,5 @@
 import gzip
+import random
 
 from ledgerline.llm.warc import page_records, payload_digest, read_archives, salvage, to_record, write_archives
 
@@ -32,6 +33,19 @@ def test_records_after_damage_are_recovered():
     assert ids(salvage(junk)) == list("01234") and gaps(salvage(junk)) == [(0, 4), (4 + len(whole), 54 + len(whole))]
 
 
+def test_records_before_damage_in_one_member_are_kept():
+    noise = random.Random(1)
+    many = [to_record(i, None, noise.randbytes(900), None, DATE) for i in range(50)]
+    whole = gzip.compress(b"".join(many))
+    # Damage made up for the test: changed bytes near the end, and an end that is missing.
+    changed = bytearray(whole)
+    changed[-3000:-2990] = b"\xff" * 10
+    for data in (bytes(changed), whole[:-3000]):
+        found = list(salvage(data + gzip.compress(many[0])))
+        assert ids(found)[:45] == [str(i) for i in range(45)] and ids(found)[-1] == "0" and len(gaps(found)) == 1
+        assert len(ids(list(salvage(data)))) >= 45
+
+
 def test_plain_archives_are_salvaged_too():
     plain = records(4)
     data = plain[0] + plain[1].replace(b"page 1", b"page X") + plain[2][:-90] + b"\n" + plain[3]
