@@ -103,14 +103,19 @@ def _txn(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return cleaning.distinct_clean_transactions(_deliveries(spark, data_dir), columns or None)
 
 
-def _txn_matching(spark: SparkSession, data_dir: str, condition: Column, *columns: str) -> DataFrame:
-    """Distinct cleaned transactions of which some delivery meets ``condition``.
+def _txn_matching(
+    spark: SparkSession, data_dir: str, condition: Column, *columns: str, cards: DataFrame | None = None
+) -> DataFrame:
+    """Distinct cleaned transactions of which some delivery meets ``condition`` and is on one of the ``cards``.
 
     The condition is pushed into a scan that finds their ids, and only deliveries of those are
     de-duplicated. The chosen delivery itself may fail the condition, so callers filter again.
     """
     raw = _deliveries(spark, data_dir)
-    ids = raw.filter(condition).select("transaction_id").distinct()
+    matching = raw.filter(condition)
+    if cards is not None:
+        matching = matching.join(cards, "credit_card_no", "left_semi")
+    ids = matching.select("transaction_id").distinct()
     return cleaning.distinct_clean_transactions(raw.join(ids, "transaction_id", "left_semi"), columns or None)
 
 
@@ -322,9 +327,12 @@ def transactions_by_zip(
     year: int = EXAMPLE_ZIP_YEAR,
 ) -> DataFrame:
     """A month's transactions by residents of one ZIP code, latest day first."""
+    customers = _customers(spark, data_dir, "credit_card_no", "cust_zip")
+    cards = requests.residents(customers, zip_code).select("credit_card_no").distinct()
+    in_month = (F.col("year") == year) & (F.col("month") == month)
     return requests.transactions_by_zip(
-        _txn_matching(spark, data_dir, (F.col("year") == year) & (F.col("month") == month), *CARD_DAY_COLUMNS),
-        _customers(spark, data_dir, "credit_card_no", "cust_zip"),
+        _txn_matching(spark, data_dir, in_month, *CARD_DAY_COLUMNS, cards=cards),
+        customers,
         zip_code,
         month,
         year,

@@ -108,17 +108,19 @@ def transactions_between_dates(
     )
 
 
+def residents(customers: DataFrame, zip_code: str) -> DataFrame:
+    """``credit_card_no, cust_zip`` of the customers living in a ZIP."""
+    normal = customers.select("credit_card_no", C.normalize_zip("cust_zip").alias("cust_zip"))
+    return normal.filter(F.col("cust_zip") == C.normalize_zip(F.lit(zip_code)))
+
+
 def transactions_by_zip(
     transactions: DataFrame, customers: DataFrame, zip_code: str, month: int, year: int
 ) -> DataFrame:
     """A month's transactions by customers living in a ZIP, latest day first."""
-    wanted = C.normalize_zip(F.lit(zip_code))
-    residents = customers.select("credit_card_no", C.normalize_zip("cust_zip").alias("cust_zip")).filter(
-        F.col("cust_zip") == wanted
-    )
     txn = transactions.filter((F.col("year") == F.lit(int(year))) & (F.col("month") == F.lit(int(month))))
     return (
-        txn.join(residents, "credit_card_no", "inner")
+        txn.join(residents(customers, zip_code), "credit_card_no", "inner")
         .orderBy(F.desc("day"), F.asc("transaction_id"))
         .select("transaction_value", "cust_zip", "month", "year", "day", "transaction_id")
     )
