@@ -29,6 +29,7 @@ from ledgerline.plans import (
     estimates,
     extracts,
     identity,
+    lapse,
     loads,
     loans,
     previews,
@@ -39,6 +40,7 @@ from ledgerline.plans import (
     requests,
     rollups,
     segments,
+    sequences,
     snapshots,
     summary,
 )
@@ -83,6 +85,7 @@ BRANCH_MONTH_AMOUNT = ("branch_code", "transaction_value", "year", "month")
 TYPE_MONTH_AMOUNT = ("transaction_type", "transaction_value", "year", "month")
 CARD_BRANCH = ("credit_card_no", "branch_code")
 DATE_PARTS = ("year", "month", "day")
+CARD_DAYS = ("credit_card_no", *DATE_PARTS)
 NUMERIC_COLUMNS = ("cust_ssn", "branch_code", "transaction_value", "year", "month", "day")
 
 
@@ -603,6 +606,17 @@ def card_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return segments.card_segments(_txn(spark, data_dir, *CARD_AMOUNT), work_path(spark, "card_segments"), k)
 
 
+def card_lapse_model(spark: SparkSession, data_dir: str, cutoff: str = "2022-10-01") -> DataFrame:
+    """The chance that each card goes unused for three months from a date, and whether it did."""
+    work = work_path(spark, "card_lapse_model")
+    return lapse.card_lapse_model(_txn(spark, data_dir, *CARD_DAYS), feeds.customer_feed(spark, data_dir), work, cutoff)
+
+
+def type_sequences(spark: SparkSession, data_dir: str, days: int = 14, min_pct: float = 5) -> DataFrame:
+    """Sequences of transaction types that many cards show within two weeks."""
+    return sequences.type_sequences(_txn(spark, data_dir, *CARD_DAYS, "transaction_type"), work_path(spark, "type_sequences"), days, min_pct)
+
+
 def transaction_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and exact quartiles of each numeric column."""
     return summary.transaction_value_summary(_txn(spark, data_dir, *NUMERIC_COLUMNS))
