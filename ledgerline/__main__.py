@@ -75,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         spark.conf.set("ledgerline.published.database", args.published)
     result = registry[args.job](spark, args.data_dir, **given)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
     return 0

@@ -103,7 +103,7 @@ def loan_load(
 ) -> DataFrame:
     """Parse fetched loan pages strictly, quarantine unusable ones, replace ``loans``, CSV copy."""
     if quarantine_dir:
-        cleaning.loan_page_quarantine(pages).write.mode("overwrite").parquet(quarantine_dir)
+        cleaning.loan_page_quarantine(pages).write.parquet(quarantine_dir)
     return _publish_one(spark, "loans", load_specs(pages=pages)["loans"], root, csv_dir)
 
 
@@ -118,7 +118,7 @@ def full_refresh(
 ) -> DataFrame:
     """Run the four loads and publish all four tables together, or none; report rows per table."""
     if quarantine_dir:
-        cleaning.loan_page_quarantine(pages).write.mode("overwrite").parquet(quarantine_dir)
+        cleaning.loan_page_quarantine(pages).write.parquet(quarantine_dir)
     specs = load_specs(raw_branches, raw_customers, raw_txn, pages)
     publish_tables(spark, specs, root)
     counts = [

@@ -16,6 +16,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerline.sources.written import remember
+
 _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 
@@ -63,6 +65,7 @@ def write_snapshot(spec: TableSpec, path: str) -> str:
     if spec.partition_by:
         writer = writer.partitionBy(*spec.partition_by)
     writer.save(path)
+    remember(df.sparkSession, [path])
     return path
 
 

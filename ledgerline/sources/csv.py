@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.sources.written import remember
+
 _OPTIONS = {
     "header": "true",
     "sep": ",",
@@ -46,8 +48,9 @@ def as_text(df: DataFrame) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header into ``path``, replacing earlier contents."""
-    as_text(df).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as CSV part files with a header into the new folder ``path``."""
+    as_text(df).write.options(**_OPTIONS).csv(path)
+    remember(df.sparkSession, [path])
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

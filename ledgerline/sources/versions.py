@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ledgerline.sources.catalog import TableSpec, check_name, new_version, qualified_name, write_snapshot
+from ledgerline.sources.written import remember, remove
 
 _NULL = "__HIVE_DEFAULT_PARTITION__"
-_written: set[str] = set()
 
 
 def folders(table: DataFrame, depth: int) -> dict[str, str]:
@@ -61,7 +61,7 @@ def publish_partitions(
     schema = StructType([f for f in changed.schema if f.name not in partition_by] + [changed.schema[c] for c in partition_by])
     write_snapshot(TableSpec(changed, tuple(partition_by)), path)
     new = folders(spark.read.schema(schema).parquet(path), len(partition_by))
-    _written.update(new.values())
+    remember(spark, new.values())
 
     if exists and not versions(spark, table):  # so that the state before the first replacement can be read, too
         _create(spark, f"{table}__v0", schema, partition_by, before, root)
@@ -81,9 +81,4 @@ def _drop_old(spark: SparkSession, table: str, depth: int, keep: int) -> list[st
     unused = set().union(*[of[name] for name in old]) - set().union(*[of[name] for name in stored if name not in old])
     for name in old:
         spark.sql(f"DROP TABLE {qualified_name(spark, name)}")
-    own = unused & _written
-    for folder in own:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-    _written.difference_update(own)
-    return sorted(unused - own)
+    return remove(spark, unused)
