@@ -642,6 +642,7 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         feeds.card_txn(spark, data_dir),
         feeds.loan_page(spark, data_dir),
         table_root(spark, "dashboard_refresh"),
+        work_path(spark, "dashboard_refresh"),
     )
 
 

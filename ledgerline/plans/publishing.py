@@ -79,27 +79,57 @@ def _rate_rows(report: str, rates: DataFrame, outcomes: tuple[str, str]) -> Data
     return rates.select(F.lit(report).alias("report"), F.inline(F.array(*rows)))
 
 
+#: The transaction columns of each chart, in the order of the table, which decides between deliveries that tie.
+_CHARTS = {
+    "transaction_type_counts": ("transaction_type",),
+    "top_customers": ("cust_ssn", "transaction_value"),
+    "top_months": ("transaction_value", "month"),
+    "top_branches_by_type": ("branch_code", "transaction_type", "transaction_value"),
+}
+
+
+def chart_totals(deliveries: DataFrame) -> DataFrame:
+    """Number and value of the distinct transactions behind every chart, de-duplicated once for all of them.
+
+    Returns ``report``, the columns that its chart groups by (null in the others), ``transaction_count`` and
+    ``transaction_value``. Among deliveries that arrived at the same time, each chart takes the one with the
+    smallest values of its own columns, as its report does when run by itself.
+    """
+    arrived = [F.col("received_at").isNull().alias("_late"), F.col("received_at")]
+    chosen = deliveries.groupBy("transaction_id").agg(*[F.min(F.struct(*arrived, *own)).alias(name) for name, own in _CHARTS.items()])
+    columns = sorted({c for own in _CHARTS.values() for c in own})
+    types = {c: schemas.TRANSACTION[c].dataType for c in columns}
+    rows = [
+        F.struct(F.lit(name).alias("report"), *[(F.col(name)[c] if c in own else F.lit(None).cast(types[c])).alias(c) for c in columns])
+        for name, own in _CHARTS.items()
+    ]
+    keys = ["report", *[c for c in columns if c != "transaction_value"]]
+    counted = chosen.select(F.inline(F.array(*rows))).groupBy(*keys)
+    return counted.agg(F.count("*").alias("transaction_count"), F.sum("transaction_value").alias("transaction_value"))
+
+
 def dashboard_refresh(
-    spark: SparkSession, raw_customers: DataFrame, raw_txn: DataFrame, pages: DataFrame, root: str
+    spark: SparkSession, raw_customers: DataFrame, raw_txn: DataFrame, pages: DataFrame, root: str, work: str
 ) -> DataFrame:
     """Publish customers, transactions and loans, then the figures of every chart as table ``dashboard``.
 
-    The figures come from the published tables. Each report picks the columns that it picks when run by
-    itself, so both choose alike among deliveries that arrived at the same time.
+    The figures come from the published tables. Totals of the transactions are written once to the folder
+    ``work``, and each report ranks its own.
     """
     publish_tables(spark, load_specs(raw_customers=raw_customers, raw_txn=raw_txn, pages=pages), root)
-    stored = spark.table(qualified_name(spark, "transactions")).select(*schemas.TRANSACTION_COLUMNS)
     customers = cleaning.current_customers(spark.table(qualified_name(spark, "customers")), ["cust_state"])
     loan_rows = spark.table(qualified_name(spark, "loans"))
+    chart_totals(spark.table(qualified_name(spark, "transactions"))).write.parquet(f"{work}/totals")
+    totals = spark.read.parquet(f"{work}/totals")
 
-    def transactions(*columns: str) -> DataFrame:
-        return cleaning.distinct_clean_transactions(stored, columns)
+    def of(report: str) -> DataFrame:
+        return totals.where(F.col("report") == report)
 
-    types = reports.transaction_type_counts(transactions("transaction_type"))
+    types = of("transaction_type_counts").where("transaction_type IS NOT NULL")
     states = reports.customers_per_state(customers)
-    spenders = reports.top_customers(transactions("cust_ssn", "transaction_value"))
-    months = reports.top_months(transactions("month", "transaction_value"))
-    branches = reports.top_branches(transactions("branch_code", "transaction_type", "transaction_value"))
+    spenders = reports.top_customers(of("top_customers"))
+    months = reports.top_months(of("top_months"))
+    branches = reports.top_branches(of("top_branches_by_type"))
     by_count = [F.desc("transaction_count"), F.asc("transaction_type")]
     by_people = [F.desc("customer_count"), F.asc("cust_state")]
     rank = [F.asc("rank")]

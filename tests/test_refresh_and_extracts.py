@@ -9,6 +9,7 @@ import datetime as dt
 import itertools
 import json
 import math
+import random
 import re
 from decimal import Decimal
 
@@ -16,7 +17,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline import jobs, schemas
-from ledgerline.plans import extracts, loads, loans, rollups, segments
+from ledgerline.plans import extracts, loads, loans, reports, rollups, segments
+from ledgerline.plans.cleaning import distinct_clean_transactions
+from ledgerline.plans.publishing import chart_totals
 
 
 def _at(text: str) -> dt.datetime:
@@ -65,6 +68,32 @@ def test_dashboard_equals_each_report(spark, sf0001):
     assert not shown
 
 
+def test_charts_choose_among_tied_deliveries_as_their_reports_do(spark):
+    rng, noon = random.Random(3), dt.datetime(2022, 1, 1, 12)
+    fields = {f.name: None for f in schemas.TRANSACTION}
+    rows = []
+    for _ in range(800):
+        own = {
+            "transaction_id": rng.randint(1, 200), "cust_ssn": rng.choice([None, 1, 2, 3]), "branch_code": rng.choice([None, 7, 8]),
+            "transaction_type": rng.choice([None, "Healthcare", "HEALTHCARE", "Fuel"]), "month": rng.choice([None, 1, 2, 12]),
+            "transaction_value": rng.choice([None, Decimal("1.10"), Decimal("-3.00"), Decimal("20.05")]),
+            "received_at": rng.choice([None, noon, noon + dt.timedelta(hours=1)]),
+        }
+        rows.append(tuple((fields | own).values()))
+    deliveries = spark.createDataFrame(rows, schemas.TRANSACTION)
+    totals = chart_totals(deliveries)
+    for name, report, columns in (
+        ("top_customers", reports.top_customers, ["cust_ssn", "transaction_value"]),
+        ("top_months", reports.top_months, ["month", "transaction_value"]),
+        ("top_branches_by_type", reports.top_branches, ["branch_code", "transaction_type", "transaction_value"]),
+    ):
+        alone = report(distinct_clean_transactions(deliveries, columns)).collect()
+        assert report(totals.where(F.col("report") == name)).collect() == alone and len(alone) > 1
+    types = reports.transaction_type_counts(distinct_clean_transactions(deliveries, ["transaction_type"])).collect()
+    counted = totals.where("report = 'transaction_type_counts' and transaction_type is not null")
+    assert {(r.transaction_type, r.transaction_count) for r in counted.collect()} == {tuple(r) for r in types}
+
+
 def test_tokens_join_tables_and_hide_numbers(spark, scratch):
     txn = [(1, "4000", 111223333), (2, "4000", None), (3, "4001", 111223333), (4, "111223333", 4000)]
     fields = {f.name: None for f in schemas.TRANSACTION}
