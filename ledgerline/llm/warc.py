@@ -23,8 +23,8 @@ MEMBER, VERSION = b"\x1f\x8b\x08", b"WARC/"
 _NEXT = re.compile(rb"\x1f\x8b\x08|(?<=\n)WARC/")
 _CONTROL = re.compile(r"[\x00-\x20\x7f]")
 IDENTITY = "<urn:page:{}>"
-#: Records of an archive; the reader holds one whole archive at a time.
-RECORDS_PER_ARCHIVE = 5000
+#: Compressed bytes after which a new archive starts; the reader holds one whole archive at a time.
+ARCHIVE_BYTES = 1 << 26
 #: Compressed bytes given to the decompressor at once.
 AT_ONCE = 1 << 16
 
@@ -67,10 +67,19 @@ def to_record(identity: object, url: str | None, payload: bytes, refers_to: obje
 
 
 def write_archives(
-    pages: DataFrame, path: str, min_revisit_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    path: str,
+    min_revisit_bytes: int = 0,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per row of ``pages`` to new archives in the folder ``path``.
 
+    A record that would take an archive past ``archive_bytes`` starts the next one, so only an archive of a
+    single record can be larger.
+
     Of records with equal payloads of at least ``min_revisit_bytes``, the one with the smallest id is a
     response, and the others revisit it. Rows that repeat that id are responses as well. A null text is
     an empty payload. A row without an id has an empty one, and is a response if no equal row has an id.
@@ -88,19 +97,25 @@ def write_archives(
     records = rows.join(shared, "digest", "left").select("id", "url", "payload", other.alias("refers_to"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        volume, filled = 0, 0
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 columns = [c.slice(at, 256).to_pylist() for c in batch.columns]
-                members = []
+                members, volumes = [], []
                 for identity, url, body, refers_to in zip(*columns, strict=True):
                     member = zlib.compress(to_record(identity, url, body, refers_to, date), 6, wbits=31)
                     # The writer puts a zero byte after each member. Nearly every member ends in one, which it
                     # gives up for that; after any other the zero is padding, which gzip readers skip.
+                    size = len(member) + (member[-1:] != b"\0")
+                    if filled and filled + size > archive_bytes:
+                        volume, filled = volume + 1, 0
+                    filled += size
                     members.append(member.removesuffix(b"\0") if member[-1:] == b"\0" else member)
-                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary())], ["member"])
+                    volumes.append(volume)
+                yield pa.RecordBatch.from_arrays([pa.array(members, pa.binary()), pa.array(volumes, pa.int32())], ["member", "volume"])
 
-    members = records.mapInArrow(run, "member binary").select(F.col("member").cast("string").alias("value"))
-    members.write.option("lineSep", "\0").option("compression", "none").option("maxRecordsPerFile", RECORDS_PER_ARCHIVE).text(path)
+    members = records.mapInArrow(run, "member binary, volume int").select(F.col("member").cast("string").alias("value"), "volume")
+    members.write.partitionBy("volume").option("lineSep", "\0").option("compression", "none").text(path)
 
 
 def inflate(data: memoryview, start: int) -> tuple[bytes, int, str | None]:

@@ -1,4 +1,5 @@
 import gzip
+import pathlib
 import random
 
 from ledgerline.llm.warc import page_records, payload_digest, read_archives, salvage, to_record, write_archives
@@ -80,3 +81,16 @@ def test_small_payloads_and_empty_tables(spark, scratch):
     assert page_records(read_archives(spark, f"{scratch}/b")).where("record_type = 'response'").count() == 2
     write_archives(table.limit(0), f"{scratch}/c")
     assert read_archives(spark, f"{scratch}/c").count() == 0
+
+
+def test_archives_are_limited_by_size(spark, scratch):
+    noise = random.Random(2)
+    bodies = [noise.randbytes(noise.choice([10, 900, 9000])).hex() for _ in range(200)]
+    bodies[50] = noise.randbytes(40_000).hex()
+    table = spark.createDataFrame([(i, "u", b) for i, b in enumerate(bodies)], "page_id long, url string, html string").coalesce(2)
+    write_archives(table, f"{scratch}/d", archive_bytes=30_000)
+    sizes = {str(p): p.stat().st_size for p in pathlib.Path(f"{scratch}/d").rglob("part-*")}
+    held = {r.archive.removeprefix("file:"): r["count"] for r in read_archives(spark, f"{scratch}/d").groupBy("archive").count().collect()}
+    assert sum(held.values()) == len(bodies) and set(held) == set(sizes)
+    assert [held[path] for path, size in sizes.items() if size > 30_000] == [1]
+    assert len(sizes) < 2 + sum(sizes.values()) / 15_000
