@@ -19,20 +19,22 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import work_path
 
 #: Vectors that a bucket holds on average, which sets the number of directions; and the most vectors, or
-#: queries, of a bucket that one group of a task compares.
+#: queries, of a bucket that one group of a task compares. Both grow with the table, up to the next two
+#: numbers, since every visit sends a query and brings back its neighbours.
 BUCKET_ROWS, BLOCK_ROWS = 4096, 2048
+MOST_BUCKET_ROWS, MOST_BLOCK_ROWS = 2**18, 2**15
 #: Queries whose neighbours are found exactly, to learn how far away neighbours are.
 SAMPLE = 64
 #: Slots are this many times as wide as the deviation of the projections.
 SLOT_WIDTH = 2.5
-#: Queries compared with a block at once.
-_AT_ONCE = 32
+#: Queries compared with a block at once, and scores of which only the best is looked at first.
+_AT_ONCE, _STRIDE = 32, 16
 
 
 def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -43,6 +45,20 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
 
 
+def _grown(least: int, rows: int, most: int) -> int:
+    """A size that grows with the number of rows once there are more than 16 times ``least``."""
+    return max(least, min(rows // 16, most))
+
+
+def _bound(scores: np.ndarray, k: int) -> np.ndarray:
+    """For each row, a number that its ``k`` best scores reach and few others do."""
+    groups = scores.shape[1] // _STRIDE
+    if groups >= 4 * k:  # the k-th of the groups' best scores can't exceed the k-th of all
+        scores = scores[:, : groups * _STRIDE].reshape(len(scores), _STRIDE, groups).max(axis=1)
+    last = max(0, scores.shape[1] - k)
+    return np.partition(scores, last, axis=1)[:, last]
+
+
 def best_of(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> Iterator[tuple]:
     """For each query, the scores and ids of its ``k`` best vectors but itself; ties go to the smaller id.
 
@@ -58,8 +74,7 @@ def best_of(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.n
         place = np.minimum(np.searchsorted(ids, mine), len(ids) - 1)
         itself = np.flatnonzero(ids[place] == mine)
         rough[itself, place[itself]] = -np.inf
-        last = max(0, len(ids) - k)
-        least = np.partition(rough, last, axis=1)[:, last] - slack * np.linalg.norm(some, axis=1)
+        least = _bound(rough, k) - slack * np.linalg.norm(some, axis=1)
         row, column = np.nonzero((rough >= least[:, None]) & (rough > -np.inf))
         score = (some[row] * vectors[column]).sum(axis=1)
         order = np.lexsort((column, -score, row))
@@ -82,7 +97,7 @@ class Hashes:
 
     @classmethod
     def drawn(cls, dims: int, rows: int, longest: float, distance: float, tables: int, recall: float, seed: int) -> Hashes:
-        functions = max(0, math.ceil(math.log2(max(1, rows) / BUCKET_ROWS)))
+        functions = max(0, math.ceil(math.log2(max(1, rows) / _grown(BUCKET_ROWS, rows, MOST_BUCKET_ROWS))))
         rng = np.random.default_rng(seed)
         directions = rng.standard_normal((tables, dims + 1, functions))
         mixers = rng.integers(-(2**62), 2**62, (tables, functions)) * 2 + 1
@@ -148,7 +163,7 @@ def _as_found(results: Iterable[tuple]) -> pa.Array:
 
 
 def exact_nearest(vectors: DataFrame, queries: list[tuple[int, list[float]]], k: int) -> DataFrame:
-    """``query, found`` for a few queries held by the caller, compared with all of ``id, vector``."""
+    """``query, rank, id, away`` for a few queries held by the caller, compared with all of ``id, vector``."""
     own, sought = np.array([q for q, _ in queries]), np.array([v for _, v in queries], np.float64)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,9 +177,10 @@ def exact_nearest(vectors: DataFrame, queries: list[tuple[int, list[float]]], k:
 
 
 def _merged(found: DataFrame, k: int) -> DataFrame:
-    """The ``k`` nearest of all that was found for each query, each once."""
-    every = F.array_sort(F.array_distinct(F.flatten(F.collect_list("found"))))
-    return found.groupBy("query").agg(F.slice(every, 1, k).alias("found"))
+    """``query, rank, id, away`` for the ``k`` nearest of all that was found for each query, each once."""
+    nearest_first = Window.partitionBy("query").orderBy("away", "id")
+    ranked = found.select("query", F.inline("found")).withColumn("rank", F.dense_rank().over(nearest_first))
+    return ranked.where(F.col("rank") <= k).select("query", "rank", "id", "away").distinct()
 
 
 def _taking_part(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -180,7 +196,7 @@ def nearest(
     queries: DataFrame,
     k: int = 20,
     recall: float = 0.95,
-    tables: int = 2,
+    tables: int = 1,
     seed: int = 11,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -210,12 +226,8 @@ def nearest(
     distance = _usual_distance(stored, sought, k, usual.longest)
     hashes = Hashes.drawn(usual.dims, usual.n, usual.longest, distance, tables, recall, seed)
     homes, visits = _homes(stored, hashes), _visits(sought, hashes)
-    found = _compared(homes, visits, k)
-    return (
-        _merged(found, k)
-        .select(F.col("query").alias("query_id"), F.posexplode("found").alias("rank", "near"))
-        .select("query_id", (F.col("rank") + 1).alias("rank"), F.col("near.id").alias(id_col), (0 - F.col("near.away")).alias("score"))
-    )
+    found = _merged(_compared(homes, visits, k, _grown(BLOCK_ROWS, usual.n, MOST_BLOCK_ROWS)), k)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), (0 - F.col("away")).alias("score"))
 
 
 def _usual_distance(vectors: DataFrame, queries: DataFrame, k: int, longest: float) -> float:
@@ -224,8 +236,8 @@ def _usual_distance(vectors: DataFrame, queries: DataFrame, k: int, longest: flo
     if not sample:
         return 1.0
     lengths = {q: np.linalg.norm(np.array(v, np.float64)) for q, v in sample}
-    last = exact_nearest(vectors, sample, k).select("query", F.try_element_at("found", F.lit(-1))["away"].alias("away")).collect()
-    away = [math.sqrt(max(0.0, 2 + 2 * r.away / lengths[r.query] / longest)) for r in last if r.away is not None]
+    last = exact_nearest(vectors, sample, k).groupBy("query").agg(F.max("away").alias("away")).collect()
+    away = [math.sqrt(max(0.0, 2 + 2 * r.away / lengths[r.query] / longest)) for r in last]
     return float(np.median(away)) if away else 1.0
 
 
@@ -256,11 +268,11 @@ def _visits(queries: DataFrame, hashes: Hashes) -> DataFrame:
     return queries.select("id", "vector").mapInArrow(run, f"bucket long, id long, vector {queries.schema['vector'].dataType.simpleString()}")
 
 
-def _compared(homes: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+def _compared(homes: DataFrame, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
     """``query, found`` for every visited bucket. Large buckets are compared block by block."""
 
     def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias(name)).where(F.col(name) > 1)
+        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name)).where(F.col(name) > 1)
 
     of_homes, of_visits = blocks(homes, "_homes"), blocks(visits, "_visits")
 

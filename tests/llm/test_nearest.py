@@ -70,3 +70,15 @@ def test_buckets_are_visited_in_order_of_their_chances():
     chances = [np.prod([slots[f][1][r] for f, r in enumerate(ranks)]) for ranks in hashes._likely(slots)]
     assert chances == sorted(chances, reverse=True)
     assert 0.9999 <= sum(chances) <= 1.0001
+
+
+def test_large_tables_have_few_buckets_and_so_few_visits():
+    """A query sends its vector to every bucket it visits, and brings its neighbours back from each."""
+    hashes = ann.Hashes.drawn(8, 4_000_000, 1.0, 1.1, 1, 0.95, 3)
+    queries = np.random.default_rng(5).normal(size=(20, 8))
+    assert len(list(hashes.visits(queries))) / len(queries) < 100
+
+
+def test_neighbours_found_twice_count_once(spark):
+    found = spark.createDataFrame([(7, [(-0.9, 1), (-0.5, 2)]), (7, [(-0.9, 1), (-0.9, 3)])], f"query long, found {ann._FOUND}")
+    assert sorted(map(tuple, ann._merged(found, 2).collect())) == [(7, 1, 1, -0.9), (7, 2, 3, -0.9)]
