@@ -69,3 +69,10 @@ def test_copy_check_counts_repeats_nulls_and_empty_text(spark):
     assert multiset_equal(a, spark.createDataFrame([(3, ""), (2, None), (1, "x"), (1, "x")], schema))
     assert not multiset_equal(a, spark.createDataFrame([(1, "x"), (2, None), (3, "")], schema))
     assert not multiset_equal(a, spark.createDataFrame([(1, "x"), (1, "x"), (2, ""), (3, "")], schema))
+
+
+def test_a_json_line_is_parsed_once_for_all_columns(spark, scratch):
+    path = os.path.join(scratch, "lines")
+    spark.createDataFrame([('{"BRANCH_CODE": 1}',)], "value string").write.text(path)
+    plan = feeds.json_rows(spark, path, RAW_BRANCH)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1 and plan.count("lambdafunction") == 1
