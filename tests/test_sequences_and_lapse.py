@@ -10,7 +10,7 @@ import pytest
 
 from ledgerline import jobs
 from ledgerline.plans.lapse import card_lapse_model
-from ledgerline.plans.sequences import type_sequences
+from ledgerline.plans.sequences import _candidates, type_sequences
 from ledgerline.session import work_path
 
 DAY = dt.date(2022, 1, 1)
@@ -85,3 +85,9 @@ def test_cards_without_a_past_get_the_same_chance(spark):
     new = spark.createDataFrame([("a", dt.date(2022, 9, 30)), ("b", None), ("x", DAY)], DATED)
     assert [tuple(r) for r in card_lapse_model(new, cards, work_path(spark, "test")).collect()] == [("a", 0.5, True)]
     assert card_lapse_model(new.limit(0), cards, work_path(spark, "test")).isEmpty()
+
+
+def test_candidates_are_common_without_their_first_type(spark):
+    common = spark.createDataFrame([(0, ["a", "b"]), (1, ["b", "a"]), (2, ["b", "b"])], "id long, sequence array<string>")
+    found = sorted(r.sequence for r in _candidates(common).collect())
+    assert found == [["a", "b", "a"], ["a", "b", "b"], ["b", "a", "b"], ["b", "b", "a"], ["b", "b", "b"]]
