@@ -7,7 +7,7 @@ same processors run continuously with ``TransactionStreamProcessor.start(..., av
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
@@ -58,18 +58,17 @@ def card_month_rollup() -> Rollup:
     )
 
 
-def card_window_rollup(minutes: int = 60, every: int = 10) -> Rollup:
-    """Running totals per card and sliding window of arrival time; windows start every ``every`` minutes from 00:00 UTC."""
+def card_slot_rollup(every: int = 10) -> Rollup:
+    """Running totals per card and slot of arrival time; slots last ``every`` minutes and start from 00:00 UTC."""
     step = every * 60_000_000
 
     def prepare(df: DataFrame) -> DataFrame:
-        last = F.floor(F.unix_micros("received_at") / step) * step
-        starts = F.array(*[F.timestamp_micros((last - back * step).cast("long")) for back in range(minutes // every)])
-        return df.withColumn("window_start", F.explode(starts))
+        start = F.floor(F.unix_micros("received_at") / step) * step
+        return df.withColumn("slot", F.timestamp_micros(start.cast("long")))
 
     return Rollup(
-        "card_windows",
-        ("credit_card_no", "window_start"),
+        "card_slots",
+        ("credit_card_no", "slot"),
         {
             "transaction_count": ("count", F.count(F.lit(1))),
             "total_value": ("sum", F.sum("transaction_value")),
@@ -79,6 +78,21 @@ def card_window_rollup(minutes: int = 60, every: int = 10) -> Rollup:
     )
 
 
+def busy_windows(slots: DataFrame, min_count: int, minutes: int = 60, every: int = 10) -> DataFrame:
+    """Sliding windows of ``minutes`` with at least ``min_count`` transactions of a card, from its totals per slot.
+
+    Only slots with enough transactions around them are copied into all windows that hold them.
+    """
+    reach = (minutes - every) * 60
+    around = Window.partitionBy("credit_card_no").orderBy(F.unix_seconds("slot")).rangeBetween(-reach, reach)
+    busy = slots.withColumn("_around", F.sum("transaction_count").over(around)).where(F.col("_around") >= min_count)
+    starts = F.array(*[F.col("slot") - F.make_dt_interval(mins=F.lit(back)) for back in range(0, minutes, every)])
+    totals = busy.withColumn("window_start", F.explode(starts)).groupBy("credit_card_no", "window_start").agg(
+        F.sum("transaction_count").alias("transaction_count"), F.sum("total_value").cast(MONEY_SUM).alias("total_value")
+    )
+    return totals.where(F.col("transaction_count") >= min_count)
+
+
 def state_totals_rollup(branches: DataFrame) -> Rollup:
     """Running totals per upper-cased branch state; ``branches`` is a static current snapshot.
 
@@ -151,8 +165,8 @@ def stream_card_bursts(spark: SparkSession, data_dir: str, state_dir: str | None
 
     Windows last an hour and start every ten minutes, so a burst shows in each window that holds enough of it.
     """
-    processor = _run(spark, data_dir, "stream_card_bursts", state_dir, rollups=[card_window_rollup()])
-    bursts = processor.totals(spark, "card_windows").where(F.col("transaction_count") >= min_count)
+    processor = _run(spark, data_dir, "stream_card_bursts", state_dir, rollups=[card_slot_rollup()])
+    bursts = busy_windows(processor.totals(spark, "card_slots"), min_count)
     window_end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
     return bursts.select("credit_card_no", "window_start", window_end.alias("window_end"), "transaction_count", "total_value")
 

@@ -3,6 +3,7 @@ replays, and a closed day never changes afterwards."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -13,7 +14,7 @@ from ledgerline import jobs
 from ledgerline.plans import cleaning, requests, rollups
 from ledgerline.sources import feeds
 from ledgerline.streaming.incremental import TransactionStreamProcessor, late_flag
-from ledgerline.streaming.jobs import card_month_rollup, state_totals_rollup, type_totals_rollup
+from ledgerline.streaming.jobs import busy_windows, card_month_rollup, state_totals_rollup, type_totals_rollup
 from ledgerline.streaming.sources import transaction_file_stream
 from tests.compare import rows_of, same_multiset
 
@@ -149,3 +150,13 @@ def test_batch_failing_midway_is_replayed_exactly(spark, sf0001, scratch):
     txn = cleaning.distinct_clean_transactions(raw)
     _same(proc.totals(spark, "type_totals"), rollups.totals_by_type_all(txn))
     assert proc.table(spark, "first_arrivals").count() == raw.select("transaction_id").distinct().count()
+
+
+def test_only_busy_slots_are_copied_into_windows(spark):
+    """Windows count all of their slots, also where they begin in an empty one."""
+    at = dt.datetime(2022, 1, 1, 12)
+    slots = [("a", 0, 2, 1), ("a", 50, 3, None), ("a", 60, 1, 2), ("b", 0, 4, 1), ("b", 60, 4, 1), ("c", 0, 5, None)]
+    rows = [(card, at + dt.timedelta(minutes=m), n, value) for card, m, n, value in slots]
+    totals = spark.createDataFrame(rows, "credit_card_no string, slot timestamp, transaction_count long, total_value int")
+    found = {(r[0], int((r[1] - at).total_seconds() / 60)): (r[2], r[3]) for r in busy_windows(totals, 5).collect()}
+    assert found == {("a", 0): (5, 1)} | {("c", -back): (5, None) for back in range(0, 60, 10)}
