@@ -9,11 +9,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.loads import TRANSACTION_PARTITIONS
+from ledgerline.plans.loads import CSV_COMPRESSION, TRANSACTION_PARTITIONS
+from ledgerline.session import work_path
 from ledgerline.sources.catalog import TableSpec, publish_tables, qualified_name
 from ledgerline.sources.csv import export_csv
 from ledgerline.sources.versions import folders, versions
-from ledgerline.sources.written import remove, subfolders
+from ledgerline.sources.written import remember, remove, subfolders
 
 _NAMES = {"customers": "ssn", "transactions": "cust_ssn"}
 _SNAPSHOT = re.compile(r"v[0-9]+-[0-9a-f]{8}$")
@@ -24,14 +25,26 @@ def without_people(customers: DataFrame, people: DataFrame) -> DataFrame:
     return customers.join(people.select("ssn"), "ssn", "left_anti").select(*customers.columns)
 
 
-def without_names(transactions: DataFrame, customers: DataFrame, people: DataFrame) -> DataFrame:
+def cards_of(customers: DataFrame, people: DataFrame) -> DataFrame:
+    """The ``credit_card_no`` that ``customers`` knows as cards of ``people`` alone."""
+    gone = people.select("ssn", F.lit(True).alias("_gone")).distinct()
+    owned = customers.join(gone, "ssn", "left").groupBy("credit_card_no")
+    return owned.agg(F.bool_and(F.coalesce("_gone", F.lit(False))).alias("_gone")).where("_gone").select("credit_card_no")
+
+
+def without_names(transactions: DataFrame, customers: DataFrame, people: DataFrame, work: str | None = None) -> DataFrame:
     """All transactions, with neither SSN nor card number where they belong to one of ``people``.
 
-    A transaction without an SSN belongs to them if ``customers`` knows its card as theirs alone.
+    A transaction without an SSN belongs to them if ``customers`` knows its card as theirs alone. With a
+    folder ``work``, the SSNs and cards to erase are first written there. Their size is then known, and as
+    long as they are few, the transactions needn't be shuffled to find them.
     """
-    gone = people.select("ssn", F.lit(True).alias("_gone")).distinct()
-    owned = customers.join(gone, "ssn", "left").groupBy("credit_card_no")
-    cards = owned.agg(F.bool_and(F.coalesce("_gone", F.lit(False))).alias("_gone")).where("_gone")
+    found = {"ssn": people.select("ssn").distinct(), "credit_card_no": cards_of(customers, people)}
+    if work:
+        for name, keys in found.items():
+            keys.write.parquet(f"{work}/{name}")
+            found[name] = people.sparkSession.read.parquet(f"{work}/{name}")
+    gone, cards = (keys.withColumn("_gone", F.lit(True)) for keys in found.values())
     named = transactions.where("cust_ssn IS NOT NULL").join(gone.withColumnRenamed("ssn", "cust_ssn"), "cust_ssn", "left")
     unnamed = transactions.where("cust_ssn IS NULL").join(cards, "credit_card_no", "left")
     kept = {c: F.when(F.col("_gone").isNull(), F.col(c)).alias(c) for c in ("cust_ssn", "credit_card_no")}
@@ -55,11 +68,15 @@ def _outdated(spark: SparkSession, name: str, before: set[str]) -> set[str]:
     return {path for path in beside if (found := _SNAPSHOT.search(path)) and found[0] not in kept}
 
 
-def _counts(table: DataFrame, ssn: str) -> tuple[int, int, int, int]:
-    """Rows, rows that name someone, different SSNs and different cards."""
+def _rows(table: DataFrame, ssn: str) -> tuple[int, int]:
+    """Rows, and rows that name someone."""
     named = F.count_if(F.col(ssn).isNotNull() | F.col("credit_card_no").isNotNull())
-    rows = table.agg(F.count("*"), named).first()
-    return (*rows, *[table.select(c).where(F.col(c).isNotNull()).distinct().count() for c in (ssn, "credit_card_no")])
+    return tuple(table.agg(F.count("*"), named).first())
+
+
+def _different(table: DataFrame, column: str) -> int:
+    """Different values of a column, without null."""
+    return table.select(column).where(F.col(column).isNotNull()).distinct().count()
 
 
 def erase_people(
@@ -77,24 +94,28 @@ def erase_people(
     Returns ``table_name, rows_before, rows_after, rows_changed, ssns_left, cards_left`` for both tables.
     """
     tables = {name: spark.table(qualified_name(spark, name)) for name in _NAMES}
-    before = {name: _counts(table, _NAMES[name]) for name, table in tables.items()}
+    before = {name: _rows(table, _NAMES[name]) for name, table in tables.items()}
+    work = work_path(spark, "erasure")
+    cleared = without_names(tables["transactions"], tables["customers"], people, work)
+    remember(spark, [work])
     stored = {name: _snapshots(spark, qualified_name(spark, name), name) for name in tables}
     publish_tables(
         spark,
         {
             "customers": TableSpec(without_people(tables["customers"], people)),
-            "transactions": TableSpec(without_names(tables["transactions"], tables["customers"], people), TRANSACTION_PARTITIONS),
+            "transactions": TableSpec(cleared, TRANSACTION_PARTITIONS),
         },
         root,
     )
+    remove(spark, [work])
     report, outdated = [], set((copies or {}).values())
     for name, ssn in _NAMES.items():
         table = spark.table(qualified_name(spark, name))
-        after = _counts(table, ssn)
+        after = _rows(table, ssn)
         changed = before[name][1] - after[1] if name == "transactions" else 0
-        report.append((name, before[name][0], after[0], changed, after[2], after[3]))
+        report.append((name, before[name][0], after[0], changed, _different(table, ssn), _different(table, "credit_card_no")))
         if name in (copies or {}):
-            export_csv(table, f"{new_copies}/{name}")
+            export_csv(table, f"{new_copies}/{name}", CSV_COMPRESSION.get(name, "none"))
         for version in versions(spark, name):
             spark.sql(f"DROP TABLE {qualified_name(spark, version)}")
         outdated |= _outdated(spark, name, stored[name])

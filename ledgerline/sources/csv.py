@@ -47,9 +47,9 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast("string").alias(c) for c in df.columns])
 
 
-def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV part files with a header into the new folder ``path``."""
-    as_text(df).write.options(**_OPTIONS).csv(path)
+def export_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as CSV part files with a header into the new folder ``path``; ``gzip`` compresses them."""
+    as_text(df).write.options(**_OPTIONS).csv(path, compression=compression)
     remember(df.sparkSession, [path])
 
 

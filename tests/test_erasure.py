@@ -46,6 +46,8 @@ def test_erased_people_leave_no_files(spark, sf0001, scratch, caplog):
         assert len(glob.glob(f"{root}/{name}/*")) == 1 and not glob.glob(copies[name])
         assert spark.read.option("header", True).csv(f"{scratch}/new/{name}").count() == first[name].rows_after
 
+    assert glob.glob(f"{scratch}/new/transactions/*.csv.gz") and not glob.glob(f"{scratch}/new/transactions/*.csv")
+
     again = {r.table_name: r for r in erase_people(spark, people, root).collect()}
     for name, row in again.items():
         assert (row.rows_before, row.rows_after, row.rows_changed) == (first[name].rows_after, first[name].rows_after, 0)
