@@ -1,8 +1,7 @@
 """Alignment of two tokenizers over the same texts: which tokens of one stand where tokens of the other do.
 
-One tokenizer is a byte-level BPE that gives character offsets, the other a SentencePiece model that
-gives byte spans. Both serve as coarse cuts. Where a token ends inside a character, or a character falls
-back to bytes, the spans say only which character it is, and the bytes of the tokens give the exact place.
+One tokenizer is a byte-level BPE, the other a SentencePiece model. The bytes of a text's tokens, one after
+the other, are the text again, so the lengths of the tokens tell where each ends, also inside a character.
 Bytes where tokens of both end cut the tokens into groups. Tokens of one group are linked.
 
 Neither tokenizer joins a space to what stands before it. So each batch of texts is cut at single
@@ -14,9 +13,10 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import chain
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -45,20 +45,6 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def byte_ends(ids: np.ndarray, begins: np.ndarray, ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The exact byte where each token ends, from spans that are exact only between characters.
-
-    A token starts where its span does if the one before it has a span of its own that ends there. Any
-    other starts as many bytes after the last such token as the tokens between them have.
-    """
-    size = sizes[ids]
-    before = np.cumsum(size) - size
-    exact = np.ones(len(ids), bool)
-    exact[1:] = (begins[1:] == ends[:-1]) & (ends[:-1] > begins[:-1])
-    since = np.maximum.accumulate(np.where(exact, np.arange(len(ids)), 0))
-    return begins[since] + before - before[since] + size
-
-
 @dataclass
 class Words:
     """What is known of each of some words, in arrays; the links of word ``i`` start at ``link_at[i]``."""
@@ -91,23 +77,12 @@ class Aligner:
         """Ids and ends of the tokens of a space and ``text``; None if the tokens' bytes are not the text's."""
         spaced = " " + text
         raw = spaced.encode()
-        found = self.a.encode(spaced, add_special_tokens=False)
-        pieces = list(self.b.encode(text, return_type="proto", num_threads=1).pieces)
-        a_ids, b_ids = found.ids, [p.id for p in pieces]
-        if b"".join([self.a_bytes[i] for i in a_ids]) != raw or b"".join([self.b_bytes[i] for i in b_ids]) != raw:
+        a_ids = self.a.encode(spaced, add_special_tokens=False).ids
+        b_ids = self.b.encode(text)
+        if b"".join(map(self.a_bytes.__getitem__, a_ids)) != raw or b"".join(map(self.b_bytes.__getitem__, b_ids)) != raw:
             return None
         a_ids, b_ids = np.array(a_ids), np.array(b_ids)
-        spans = np.fromiter(chain.from_iterable(found.offsets), np.int64, 2 * len(a_ids)).reshape(-1, 2)
-        if len(raw) > len(spaced):
-            points = np.frombuffer(spaced.encode("utf-32-le"), "<u4")
-            widths = 1 + (points > 0x7F).astype(int) + (points > 0x7FF) + (points > 0xFFFF)
-            spans = np.concatenate([[0], np.cumsum(widths)])[spans]
-        a_ends = byte_ends(a_ids, spans[:, 0], spans[:, 1], self.sizes[0])
-        begins, ends = np.array([p.begin for p in pieces]) + 1, np.array([p.end for p in pieces]) + 1
-        begins[0] = 0  # the space before the text is in no span
-        if ends[0] == 1:
-            ends[0] = 0
-        return a_ids, a_ends, b_ids, byte_ends(b_ids, begins, ends, self.sizes[1])
+        return a_ids, np.cumsum(self.sizes[0][a_ids]), b_ids, np.cumsum(self.sizes[1][b_ids])
 
     def words(self, words: Sequence[str]) -> Words:
         """Align each word, as it stands after a space. Words with bytes that a tokenizer changes are unsound."""
@@ -168,8 +143,8 @@ class Aligner:
 
 def _measured(aligner: Aligner, texts: list[str | None]) -> Iterator[tuple]:
     """Of each text: its counts, the hash of its groups, and its different links with how often each occurs."""
-    numbers: dict[str, int] = {}
-    cut = [[numbers.setdefault(w, len(numbers)) for w in _BETWEEN_WORDS.split(t)] if t else [] for t in texts]
+    numbers: dict[str, int] = defaultdict(count().__next__)
+    cut = [list(map(numbers.__getitem__, _BETWEEN_WORDS.split(t))) if t else [] for t in texts]
     known = aligner.words(list(numbers))
     for ids in cut:
         if not ids or not known.sound[ids].all():

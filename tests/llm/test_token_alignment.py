@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from types import SimpleNamespace
 
 from ledgerline.llm.jobs import BYTE_LEVEL_FILE, tokenizer_path
 from ledgerline.llm.token_alignment import Aligner, align_tokenizers
@@ -62,5 +63,18 @@ def test_alignment_matches_whole_texts(spark):
     assert {tuple(r) for r in align_tokenizers(df, *PATHS, sent_pairs=40).collect()} == want
 
 
+def test_token_ids_alone_give_the_ends():
+    """Neither tokenizer has to work out where its tokens stand, which takes longer than finding them."""
+    aligner = Aligner(open(PATHS[0]).read(), open(PATHS[1], "rb").read())
+    text = "鿃鿃 two words"
+    a_ids, b_ids = aligner.a.encode(" " + text, add_special_tokens=False).ids, aligner.b.encode(text)
+    aligner.a = SimpleNamespace(encode=lambda *_, **__: SimpleNamespace(ids=a_ids))
+    aligner.b = SimpleNamespace(encode=lambda *_, **__: b_ids)
+    found = aligner.line(text)
+    assert found[0].tolist() == a_ids and found[2].tolist() == b_ids
+    for ids, ends, known in ((a_ids, found[1], aligner.a_bytes), (b_ids, found[3], aligner.b_bytes)):
+        assert ends.tolist() == [len(b"".join(known[i] for i in ids[: n + 1])) for n in range(len(ids))]
+
+
 def test_no_texts_give_no_rows(spark):
     assert align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *PATHS).collect() == []
