@@ -5,6 +5,8 @@ width. The slots of one table's directions form a bucket. The projections of a q
 distance d differ by a normal variable of deviation d. This gives the chance that a neighbour lies in any
 bucket. A query visits buckets in the order of that chance until the chances add up to what the wanted
 recall needs. The distance that counts is that of the k-th neighbour, measured on a sample of queries.
+The farther neighbours are, the fewer directions are used, so that a query visits few buckets in a table of
+any size. The vectors of a bucket pass by its queries, which keep only the best.
 
 The largest inner product becomes the smallest distance once all vectors are scaled into the unit ball and
 lifted onto the sphere by one more coordinate. Candidates are compared by their original vectors.
@@ -24,11 +26,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.session import work_path
 
-#: Vectors that a bucket holds on average, which sets the number of directions; and the most vectors, or
-#: queries, of a bucket that one group of a task compares. Both grow with the table, up to the next two
-#: numbers, since every visit sends a query and brings back its neighbours.
-BUCKET_ROWS, BLOCK_ROWS = 4096, 2048
-MOST_BUCKET_ROWS, MOST_BLOCK_ROWS = 2**18, 2**15
+#: Vectors that a bucket holds on average, if a query then visits at most so many buckets on average. Every
+#: visit sends a query and brings back its neighbours, so their number must not grow with the table.
+BUCKET_ROWS, MOST_VISITS = 4096, 6
+#: Vectors compared at once with all queries that a task holds.
+BLOCK_ROWS = 2048
+#: The queries of a bucket are dealt into ``PARTS`` parts if these have enough queries, and into more if they
+#: have too many. Each part needs all vectors of the bucket.
+PARTS, FEWEST_QUERIES, MOST_QUERIES = 4, 256, 2**15
 #: Queries whose neighbours are found exactly, to learn how far away neighbours are.
 SAMPLE = 64
 #: Slots are this many times as wide as the deviation of the projections.
@@ -45,11 +50,6 @@ def matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return values.reshape(len(column), -1) if len(column) else values.reshape(0, 0)
 
 
-def _grown(least: int, rows: int, most: int) -> int:
-    """A size that grows with the number of rows once there are more than 16 times ``least``."""
-    return max(least, min(rows // 16, most))
-
-
 def _bound(scores: np.ndarray, k: int) -> np.ndarray:
     """For each row, a number that its ``k`` best scores reach and few others do."""
     groups = scores.shape[1] // _STRIDE
@@ -97,11 +97,25 @@ class Hashes:
 
     @classmethod
     def drawn(cls, dims: int, rows: int, longest: float, distance: float, tables: int, recall: float, seed: int) -> Hashes:
-        functions = max(0, math.ceil(math.log2(max(1, rows) / _grown(BUCKET_ROWS, rows, MOST_BUCKET_ROWS))))
+        chance = 1 - (1 - recall) ** (1 / tables)
         rng = np.random.default_rng(seed)
+        functions = cls._affordable(math.ceil(math.log2(max(1, rows) / BUCKET_ROWS)), distance, chance, rng)
         directions = rng.standard_normal((tables, dims + 1, functions))
         mixers = rng.integers(-(2**62), 2**62, (tables, functions)) * 2 + 1
-        return cls(directions, rng.uniform(size=(tables, functions)), mixers, longest, distance, 1 - (1 - recall) ** (1 / tables))
+        return cls(directions, rng.uniform(size=(tables, functions)), mixers, longest, distance, chance)
+
+    @classmethod
+    def _affordable(cls, most: int, distance: float, chance: float, rng: np.random.Generator) -> int:
+        """The number of functions, up to ``most``, with which queries visit at most ``MOST_VISITS`` buckets of a table."""
+        none = np.zeros(0)
+        trial = cls(none, none, none, 1.0, distance, chance)
+        slots = [[] for _ in range(SAMPLE)]
+        for functions in range(most):
+            for known, place in zip(slots, rng.standard_normal(SAMPLE) / SLOT_WIDTH + rng.uniform(size=SAMPLE), strict=True):
+                known.append(trial._slots(place))
+            if sum(1 for known in slots for _ in trial._likely(known)) > MOST_VISITS * SAMPLE:
+                return functions
+        return max(0, most)
 
     def _projected(self, vectors: np.ndarray, lift: np.ndarray) -> np.ndarray:
         points = np.column_stack([vectors, lift])
@@ -226,7 +240,7 @@ def nearest(
     distance = _usual_distance(stored, sought, k, usual.longest)
     hashes = Hashes.drawn(usual.dims, usual.n, usual.longest, distance, tables, recall, seed)
     homes, visits = _homes(stored, hashes), _visits(sought, hashes)
-    found = _merged(_compared(homes, visits, k, _grown(BLOCK_ROWS, usual.n, MOST_BLOCK_ROWS)), k)
+    found = _merged(_compared(homes, visits, k), k)
     return found.select(F.col("query").alias("query_id"), "rank", F.col("id").alias(id_col), (0 - F.col("away")).alias("score"))
 
 
@@ -268,27 +282,66 @@ def _visits(queries: DataFrame, hashes: Hashes) -> DataFrame:
     return queries.select("id", "vector").mapInArrow(run, f"bucket long, id long, vector {queries.schema['vector'].dataType.simpleString()}")
 
 
-def _compared(homes: DataFrame, visits: DataFrame, k: int, block_rows: int) -> DataFrame:
-    """``query, found`` for every visited bucket. Large buckets are compared block by block."""
+class Search:
+    """The ``k`` best vectors of some queries, among all that have passed by."""
+
+    def __init__(self, own: np.ndarray, queries: np.ndarray, k: int):
+        self.own, self.queries, self.k = own, queries, k
+        self.scores, self.ids = np.full((len(own), k), -np.inf), np.zeros((len(own), k), np.int64)
 
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).cast("int").alias(name)).where(F.col(name) > 1)
+    def compare(self, vectors: np.ndarray, ids: np.ndarray) -> None:
+        scores, found = zip(*best_of(self.queries, self.own, vectors, ids, self.k), strict=True)
+        filled = np.arange(self.k) < np.array([len(x) for x in found])[:, None]
+        more, which = np.full(filled.shape, -np.inf), np.zeros(filled.shape, np.int64)
+        more[filled], which[filled] = np.concatenate(scores), np.concatenate(found)
+        scores, ids = np.hstack([self.scores, more]), np.hstack([self.ids, which])
+        best = np.lexsort((ids, -scores), axis=1)[:, : self.k]
+        self.scores, self.ids = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
 
-    of_homes, of_visits = blocks(homes, "_homes"), blocks(visits, "_visits")
+    def found(self) -> pa.RecordBatch:
+        ends = (self.scores > -np.inf).sum(axis=1)
+        best = ((s[:n], i[:n]) for s, i, n in zip(self.scores, self.ids, ends, strict=True))
+        return pa.RecordBatch.from_arrays([pa.array(self.own), _as_found(best)], ["query", "found"])
 
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        """Each row in one block of its own side, for every block of the other."""
-        sized = rows.join(of_homes, "bucket", "left").join(of_visits, "bucket", "left").fillna(1, ["_homes", "_visits"])
-        mine = F.pmod(F.xxhash64("id"), F.col(own)).cast("int").alias(own[1:])
-        return sized.select("bucket", "id", "vector", mine, F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other[1:]))
 
-    def compare(near: pa.Table, seeking: pa.Table) -> pa.Table:
-        own = seeking["id"].to_numpy()
-        if not near.num_rows or not len(own):
-            return pa.table({"query": pa.array([], pa.int64()), "found": _as_found([(np.zeros(0), np.zeros(0, np.int64))])[:0]})
-        found = best_of(matrix(seeking["vector"]), own, matrix(near["vector"]), near["id"].to_numpy(), k)
-        return pa.table({"query": own, "found": _as_found(found)})
+def _alike(batch: pa.RecordBatch, columns: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``BLOCK_ROWS`` neighbouring rows that agree in the first ``columns``."""
+    keys = [batch.column(i).to_numpy(zero_copy_only=False) for i in range(columns)]
+    changes = np.flatnonzero(np.any([k[1:] != k[:-1] for k in keys], axis=0)) + 1
+    for start, end in zip([0, *changes], [*changes, batch.num_rows], strict=True):
+        for at in range(start, end, BLOCK_ROWS):
+            yield batch.slice(at, min(BLOCK_ROWS, end - at))
 
-    cell = ["bucket", "homes", "visits"]
-    near, seeking = dealt(homes, "_homes", "_visits").groupBy(*cell), dealt(visits, "_visits", "_homes").groupBy(*cell)
-    return near.cogroup(seeking).applyInArrow(compare, f"query long, found {_FOUND}")
+
+def _compared(homes: DataFrame, visits: DataFrame, k: int) -> DataFrame:
+    """``query, found`` for every visited bucket."""
+    n = F.count("*")
+    parts = F.greatest(F.ceil(n / MOST_QUERIES), F.least(F.lit(PARTS), F.ceil(n / FEWEST_QUERIES))).cast("int")
+    dealt = F.broadcast(visits.groupBy("bucket").agg(parts.alias("parts")))
+    mine, each = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    seeking = visits.join(dealt, "bucket").select("bucket", mine.alias("part"), F.lit(False).alias("home"), "id", "vector")
+    near = homes.join(dealt, "bucket").select("bucket", each.alias("part"), F.lit(True).alias("home"), "id", "vector")
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Queries come before the vectors of their bucket."""
+        cell, waiting, search = None, [], None
+        for batch in batches:
+            for rows in _alike(batch, 3) if batch.num_rows else ():
+                bucket, part, home = (rows.column(i)[0].as_py() for i in range(3))
+                if cell != (bucket, part):
+                    if search:
+                        yield search.found()
+                    cell, waiting, search = (bucket, part), [], None
+                if not home:
+                    waiting.append(rows)
+                    continue
+                if waiting:
+                    held = pa.Table.from_batches(waiting)
+                    waiting, search = [], Search(held["id"].to_numpy(), matrix(held["vector"]), k)
+                if search:
+                    search.compare(matrix(rows.column(4)), rows.column(3).to_numpy())
+        if search:
+            yield search.found()
+
+    cells = seeking.unionByName(near).repartition("bucket", "part").sortWithinPartitions("bucket", "part", "home")
+    return cells.mapInArrow(run, f"query long, found {_FOUND}")

@@ -79,6 +79,25 @@ def test_large_tables_have_few_buckets_and_so_few_visits():
     assert len(list(hashes.visits(queries))) / len(queries) < 100
 
 
+def test_visits_do_not_grow_with_the_table():
+    """Far neighbours may lie in most buckets, so there must be few."""
+    queries = np.random.default_rng(5).normal(size=(100, 8))
+    small, large = (len(list(ann.Hashes.drawn(8, n, 1.0, 1.1, 1, 0.95, 3).visits(queries))) for n in (10_000, 500_000))
+    assert large <= 1.5 * small
+
+
+def test_a_visit_brings_back_one_list_however_large_the_bucket(spark, monkeypatch):
+    monkeypatch.setattr(ann, "BLOCK_ROWS", 50)
+    monkeypatch.setattr(ann, "FEWEST_QUERIES", 4)
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=4).astype(np.float32).tolist(), None) for i in range(900)]
+    homes = spark.createDataFrame([(i % 2, i, v) for i, v, _ in rows], "bucket long, id long, vector array<float>")
+    found = ann._compared(homes, homes.where("id % 90 = 0"), 5).collect()
+    want = exhaustive([r for r in rows if r[0] % 2 == 0], range(0, 900, 90), 5)
+    assert len(found) == 10
+    assert {r.query: [n.id for n in r.found] for r in found} == {q: [i for i, _ in near] for q, near in want.items()}
+
+
 def test_neighbours_found_twice_count_once(spark):
     found = spark.createDataFrame([(7, [(-0.9, 1), (-0.5, 2)]), (7, [(-0.9, 1), (-0.9, 3)])], f"query long, found {ann._FOUND}")
     assert sorted(map(tuple, ann._merged(found, 2).collect())) == [(7, 1, 1, -0.9), (7, 2, 3, -0.9)]
